@@ -258,3 +258,58 @@ def pivot_matrix(matrix: DataFrame, labels: list[str] | None = None) -> DataFram
         seen.add(name.lower())
         names.append(name)
     return wide.toDF(*names).orderBy("id")
+
+
+def select_wave(responses: DataFrame, wave="modal") -> DataFrame:
+    """Rows of each table's modal (or requested) wave, all columns unchanged.
+
+    A table without a non-null wave keeps every row; otherwise rows of other
+    waves and rows without a wave go.
+    """
+    plan = table_plan(prepared(responses), wave, refuse_dated=False)
+    facts = plan.frame.select(TABLE, F.col("target_wave").alias("_target"))
+    joined = join_measured(responses, facts, TABLE, rows=plan.tables)
+    wave_col = F.col("wave") if "wave" in responses.columns else F.lit(None).cast("int")
+    keep = F.col("_target").isNull() | (wave_col == F.col("_target"))
+    return joined.where(keep).select(*responses.columns)
+
+
+def filter_sparse_ids(responses: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Rows of respondents whose density reaches ``threshold``, all columns unchanged.
+
+    Rows are those of the modal wave with an item and an id. Kept respondents
+    are found by a partially aggregated count and applied with a semi join, so
+    a respondent with very many rows is split across tasks by skew handling.
+    """
+    rows = prepared(responses)
+    plan = table_plan(rows, "modal", refuse_dated=False)
+    counts = (kept_rows(rows, plan).groupBy(TABLE, "n_labels", "id")
+              .agg(F.count("num").alias("_answered")))
+    kept_ids = counts.where(F.col("_answered") / F.col("n_labels") >= F.lit(float(threshold))) \
+        .select(TABLE, "id")
+    facts = plan.frame.select(TABLE, F.col("target_wave").alias("_target"))
+    joined = join_measured(responses, facts, TABLE, rows=plan.tables)
+    in_wave = F.col("_target").isNull() | (F.col("wave") == F.col("_target")) \
+        if "wave" in responses.columns else F.lit(True)
+    base = joined.where(in_wave & F.col("item").isNotNull() & F.col("id").isNotNull())
+    return base.join(kept_ids, [TABLE, "id"], "left_semi").select(*responses.columns)
+
+
+def collapse_cells(responses: DataFrame, method: str = "mean",
+                   order_col: str | None = "row_no") -> DataFrame:
+    """Cells of all rows with an id and an item, without wave or density filters."""
+    rows = prepared(responses, order_col)
+    rows = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull())
+    cells = collapse(rows, method, keys=[TABLE, "id", "label"])
+    return cells.select(TABLE, "id", F.col("label").alias("item"), "value")
+
+
+def project_responses(responses: DataFrame) -> DataFrame:
+    """The reshape columns (table_name, id, item, resp, wave) of tables not refused."""
+    check_columns(responses)
+    wave = F.col("wave") if "wave" in responses.columns else F.lit(None).cast("int")
+    cols = [F.col(TABLE), F.col("id"), F.col("item"), F.col("resp"), wave.alias("wave")]
+    if "date" not in responses.columns:
+        return responses.select(*cols)
+    refused = responses.where(F.col("date").isNotNull()).select(TABLE).distinct()
+    return join_measured(responses, refused, TABLE, "left_anti").select(*cols)

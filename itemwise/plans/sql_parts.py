@@ -1,21 +1,51 @@
 """SQL fragments shared by the reference queries that state results in DuckDB.
 
-They mirror the Spark expressions: the number pattern, white-space stripping
-and the item label rule.
+They mirror the Spark expressions: the number pattern, white-space stripping,
+the item label rule and the modal-wave steps of the reshape.
 """
 
-from itemwise.functions.numbers import NUMBER_PATTERN
+from itemwise.functions.numbers import MISSING_MARKERS, NUMBER_PATTERN
 
 STRIP = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 
+RESPONSE_COLUMNS = "row_no, table_name, id, item, resp, wave, rater, date, rt, cov_age, cov_group"
+
+
+def strip_sql(c: str) -> str:
+    return STRIP.format(c=c)
+
 
 def num_sql(c: str = "resp") -> str:
     """DuckDB expression reading ``c`` as a number the way ``to_number`` does."""
-    stripped = STRIP.format(c=c)
+    stripped = strip_sql(c)
     return (f"CASE WHEN regexp_matches({stripped}, '{NUMBER_PATTERN}') "
             f"THEN TRY_CAST({stripped} AS DOUBLE) END")
 
 
+def missing_sql(c: str = "resp") -> str:
+    """DuckDB test for null or a missing-answer marker."""
+    markers = ", ".join(f"'{m}'" for m in MISSING_MARKERS)
+    return f"({c} IS NULL OR upper({strip_sql(c)}) IN ({markers}))"
+
+
 def label_sql(c: str = "item") -> str:
     """DuckDB expression for the matrix label of an item."""
     return f"CASE WHEN starts_with({c}, 'item_') THEN substr({c}, 6) ELSE {c} END"
+
+
+def modal_rows_sql(refuse_dated: bool = False) -> str:
+    """CTE chain: r (all rows + label, num), tw (modal wave), f (wave rows with an item),
+    L (distinct labels per table), g (f with an id)."""
+    refuse = ("\n    AND r.table_name NOT IN (SELECT table_name FROM r WHERE date IS NOT NULL)"
+              if refuse_dated else "")
+    return f"""WITH r AS (SELECT *, {label_sql()} AS label, {num_sql()} AS num FROM responses),
+wc AS (SELECT table_name, wave, count(*) AS n FROM r WHERE wave IS NOT NULL GROUP BY ALL),
+tw AS (SELECT table_name, wave AS target, n FROM (
+         SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY n DESC, wave) AS rn FROM wc)
+       WHERE rn = 1),
+f AS (SELECT r.* FROM r LEFT JOIN tw USING (table_name)
+      WHERE r.item IS NOT NULL AND (tw.target IS NULL OR r.wave = tw.target){refuse}),
+L AS (SELECT table_name, count(DISTINCT label) AS nl FROM f GROUP BY 1),
+g AS (SELECT * FROM f WHERE id IS NOT NULL),
+d AS (SELECT g.table_name, g.id, count(g.num) AS response_count, count(g.num) / L.nl AS density
+      FROM g JOIN L USING (table_name) GROUP BY g.table_name, g.id, L.nl)"""
