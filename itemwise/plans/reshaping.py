@@ -61,7 +61,7 @@ def pivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.pivot_matrix(matrix)
 
 
-def _cells_sql(value: str) -> str:
+def cells_sql(value: str) -> str:
     return f"cells AS (SELECT table_name, id, label, {value} AS value FROM k GROUP BY table_name, id, label),"
 
 
@@ -73,7 +73,8 @@ vr AS (SELECT *, row_number() OVER (PARTITION BY table_name, id, label ORDER BY
 cells AS (SELECT table_name, id, label, num AS value FROM vr WHERE rn = 1),"""
 
 
-def _matrix_sql(cells: str, wave_rule="modal", threshold: float | None = 0.1) -> str:
+def matrix_sql(cells: str, wave_rule="modal", threshold: float | None = 0.1,
+               source: str = "responses") -> str:
     """DuckDB statement of the long matrix; ``cells`` defines one value per kept cell."""
     if wave_rule == "modal":
         target = """
@@ -89,7 +90,7 @@ tw AS (SELECT DISTINCT table_name, {int(wave_rule)} AS target FROM r
     return f"""
 WITH r AS (
   SELECT row_no, table_name, id, item, wave, date, {label_sql()} AS label, {num_sql()} AS num
-  FROM responses),{target}
+  FROM {source}),{target}
 f AS (
   SELECT r.* FROM r LEFT JOIN tw USING (table_name)
   WHERE r.item IS NOT NULL AND (tw.target IS NULL OR r.wave = tw.target)
@@ -107,9 +108,9 @@ FROM ids JOIN labs USING (table_name) LEFT JOIN cells USING (table_name, id, lab
 """
 
 
-MEAN_MATRIX_SQL = _matrix_sql(_cells_sql("avg(num)"))
-MEDIAN_MATRIX_SQL = _matrix_sql(_cells_sql("median(num)"))
-FIRST_MATRIX_SQL = _matrix_sql(_cells_sql("first(num ORDER BY row_no)"))
-MODE_MATRIX_SQL = _matrix_sql(MODE_CELLS_SQL)
-WAVE2_MATRIX_SQL = _matrix_sql(_cells_sql("avg(num)"), wave_rule=2)
-UNFILTERED_MATRIX_SQL = _matrix_sql(_cells_sql("avg(num)"), threshold=None)
+MEAN_MATRIX_SQL = matrix_sql(cells_sql("avg(num)"))
+MEDIAN_MATRIX_SQL = matrix_sql(cells_sql("median(num)"))
+FIRST_MATRIX_SQL = matrix_sql(cells_sql("first(num ORDER BY row_no)"))
+MODE_MATRIX_SQL = matrix_sql(MODE_CELLS_SQL)
+WAVE2_MATRIX_SQL = matrix_sql(cells_sql("avg(num)"), wave_rule=2)
+UNFILTERED_MATRIX_SQL = matrix_sql(cells_sql("avg(num)"), threshold=None)

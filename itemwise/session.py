@@ -7,6 +7,8 @@ epoch conversions and timestamps print the same everywhere.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -45,3 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, object store) that every executor can reach")
     return value.rstrip("/")
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, not yet existing folder below the shared folder, for one run's output."""
+    return f"{shared_dir(spark)}/itemwise-runs/{name}-{uuid.uuid4().hex}"
