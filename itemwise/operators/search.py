@@ -68,7 +68,7 @@ def variable_predicate(c: Column, terms, strict_prefix: bool = False) -> Column:
         t = term.lower()
         if "_" in t:
             prefix = t if strict_prefix else t.rstrip("_")
-            preds.append(F.exists(tokens, lambda v, p=prefix: v.startswith(p)))
+            preds.append(F.exists(tokens, _starts_with(prefix)))
         else:
             preds.append(F.array_contains(tokens, t))
     return reduce(lambda a, b: a & b, preds)
@@ -79,6 +79,10 @@ def longitudinal_predicate(c: Column, flag: bool) -> Column:
     return c.isNotNull() & (c == F.lit(bool(flag)))
 
 
+def _starts_with(prefix: str):
+    return lambda v: v.startswith(prefix)
+
+
 def criteria_predicate(density=DEFAULT_DENSITY, var=None, longitudinal=None,
                        strict_prefix: bool = False, **criteria) -> Column:
     """The conjunction of all given criteria, as one column expression."""

@@ -110,5 +110,5 @@ cat AS (SELECT lm.name, lm.source_dataset, st.n_responses, st.n_participants, st
 def tokens_sql(c: str, sep: str = ",", lower: bool = False) -> str:
     """DuckDB list of stripped, non-empty tokens of ``c`` split on regex ``sep``."""
     item = "lower(" + strip_sql("x") + ")" if lower else strip_sql("x")
-    return (f"list_filter(list_transform(string_split_regex({c}, '{sep}'), x -> {item}), "
-            f"x -> x <> '')")
+    return (f"list_filter(list_transform(string_split_regex({c}, '{sep}'), lambda x: {item}), "
+            f"lambda x: x <> '')")
