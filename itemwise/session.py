@@ -7,6 +7,7 @@ epoch conversions and timestamps print the same everywhere.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,11 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or store intermediate tables write there, so the
-    data survives the loss of any executor. Raises when the session names none.
+    data survives the loss of any executor. A local session without one gets a
+    new folder of its own; on a cluster a missing setting is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # One machine: its own disk is shared by every executor thread.
+        value = tempfile.mkdtemp(prefix="itemwise-")
+        spark.sparkContext.setCheckpointDir(value)
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
