@@ -24,9 +24,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around responses: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and line breaks too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def nan_to_null(c: Column | str) -> Column:

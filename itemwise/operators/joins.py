@@ -52,16 +52,18 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def join_measured(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                  rows: int | None = None) -> DataFrame:
+                  rows: int | None = None, size_bytes: int | None = None) -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting it only when measured small enough.
 
-    ``rows`` is a known upper bound on the rows of ``small``; without it the
-    frame is persisted and counted first.
+    ``rows`` is a known upper bound on the rows of ``small`` and ``size_bytes``
+    one on its size; without either the frame is persisted and counted first.
     """
     spark = big.sparkSession
-    if rows is None:
-        small, rows = materialize(small)
+    if size_bytes is None:
+        if rows is None:
+            small, rows = materialize(small)
+        size_bytes = estimated_bytes(small, rows)
     limit = broadcast_limit(spark)
-    if 0 <= limit and estimated_bytes(small, rows) <= limit:
+    if 0 <= limit and size_bytes <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -109,7 +109,8 @@ def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> Tabl
     ``wave="modal"`` keeps the modal wave; an integer keeps that wave where a
     row with an item has it and pools all waves elsewhere; ``None`` pools all.
     """
-    profile = shape(rows)
+    # Small (tables x waves x labels) and read by several steps: computed once.
+    profile, _ = materialize(shape(rows))
     modal = modal_waves(profile)
     dated = profile.groupBy(TABLE).agg(F.max("dated").alias("dated"))
     facts = modal.join(dated, TABLE)
@@ -135,6 +136,7 @@ def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> Tabl
                      "modal_wave", "rows_in_wave"))
     frame, n = materialize(frame)
     total_labels = frame.agg(F.sum("n_labels")).first()[0] or 0
+    profile.unpersist()
     return TablePlan(frame, n, int(total_labels))
 
 
@@ -200,13 +202,19 @@ def dense_cells(cells: DataFrame, threshold: float | None) -> DataFrame:
 
 
 def layout(cells: DataFrame, label_bound: int) -> DataFrame:
-    """Every kept respondent times every label used by kept respondents of its table."""
-    ids = cells.select(TABLE, "id").distinct()
-    labels = cells.select(TABLE, "label").distinct()
-    grid = join_measured(ids, labels, TABLE, rows=label_bound)
-    values = cells.select(TABLE, "id", "label", "value")
-    return (grid.join(values, [TABLE, "id", "label"], "left")
-            .select(TABLE, "id", F.col("label").alias("item"), "value"))
+    """Every kept respondent times every label used by kept respondents of its table.
+
+    Each respondent's cells become one ``label -> value`` map (at most the
+    table's width), grouped on the ``(table, id)`` partitioning the density
+    step already produced; the map is then read at every label of the table's
+    sorted label list, broadcast after its size is bounded by the label count.
+    """
+    per_id = cells.groupBy(TABLE, "id").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("_cells"))
+    labels = cells.groupBy(TABLE).agg(F.array_sort(F.collect_set("label")).alias("_labels"))
+    spread = join_measured(per_id, labels, TABLE, size_bytes=64 * max(label_bound, 1))
+    return spread.select(TABLE, "id", F.explode("_labels").alias("item"), "_cells") \
+        .select(TABLE, "id", "item", F.col("_cells")[F.col("item")].alias("value"))
 
 
 def response_matrix(responses: DataFrame, method: str = "mean", wave="modal",
