@@ -81,9 +81,13 @@ def write_text_file(entries: DataFrame, column: str, order_col: str, path: str,
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+    # On a checksummed file system (local disk) move the bare file, so no checksum
+    # sidecar lands next to the target; the part's own one goes with the folder.
+    checksummed = jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs)
+    mover = fs.getRawFileSystem() if checksummed else fs
     if fs.exists(target):
         fs.delete(target, False)
-    if not fs.rename(parts[0], target):
+    if not mover.rename(parts[0], target):
         raise OSError(f"could not move {parts[0]} to {path}")
     fs.delete(staged, True)
     return True
