@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +102,7 @@ class TablePlan:
     frame: DataFrame   # table_name, target_wave, refused, n_labels, modal_wave, rows_in_wave
     tables: int        # number of tables, an upper bound for per-table frames
     labels: int        # sum of n_labels, an upper bound for (table, label) frames
+    label_bytes: int   # bytes of all distinct (table, label) texts, a size bound for label lists
 
 
 def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> TablePlan:
@@ -134,10 +136,12 @@ def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> Tabl
              .select(TABLE, "target_wave", "refused",
                      F.coalesce(F.col("n_labels"), F.lit(0)).cast("long").alias("n_labels"),
                      "modal_wave", "rows_in_wave"))
-    frame, n = materialize(frame)
-    total_labels = frame.agg(F.sum("n_labels")).first()[0] or 0
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    n, total_labels = frame.agg(F.count(F.lit(1)), F.sum("n_labels")).first()
+    text = (profile.where(F.col("label").isNotNull()).select(TABLE, "label").distinct()
+            .agg(F.sum(F.octet_length("label") + F.octet_length(TABLE) + 32)).first()[0])
     profile.unpersist()
-    return TablePlan(frame, n, int(total_labels))
+    return TablePlan(frame, int(n), int(total_labels or 0), int(text or 0))
 
 
 def kept_rows(rows: DataFrame, plan: TablePlan, drop_null_ids: bool = True) -> DataFrame:
@@ -201,18 +205,18 @@ def dense_cells(cells: DataFrame, threshold: float | None) -> DataFrame:
         .drop("_density")
 
 
-def layout(cells: DataFrame, label_bound: int) -> DataFrame:
+def layout(cells: DataFrame, label_bytes: int) -> DataFrame:
     """Every kept respondent times every label used by kept respondents of its table.
 
     Each respondent's cells become one ``label -> value`` map (at most the
     table's width), grouped on the ``(table, id)`` partitioning the density
     step already produced; the map is then read at every label of the table's
-    sorted label list, broadcast after its size is bounded by the label count.
+    sorted label list, broadcast only when the labels' measured bytes allow it.
     """
     per_id = cells.groupBy(TABLE, "id").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("_cells"))
     labels = cells.groupBy(TABLE).agg(F.array_sort(F.collect_set("label")).alias("_labels"))
-    spread = join_measured(per_id, labels, TABLE, size_bytes=64 * max(label_bound, 1))
+    spread = join_measured(per_id, labels, TABLE, size_bytes=label_bytes)
     return spread.select(TABLE, "id", F.explode("_labels").alias("item"), "_cells") \
         .select(TABLE, "id", "item", F.col("_cells")[F.col("item")].alias("value"))
 
@@ -231,7 +235,7 @@ def response_matrix(responses: DataFrame, method: str = "mean", wave="modal",
     rows = prepared(responses, order_col)
     plan = table_plan(rows, wave)
     cells = collapse(kept_rows(rows, plan), method)
-    return layout(dense_cells(cells, density_threshold), plan.labels)
+    return layout(dense_cells(cells, density_threshold), plan.label_bytes)
 
 
 def refused_tables(responses: DataFrame) -> DataFrame:

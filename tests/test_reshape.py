@@ -174,3 +174,15 @@ def test_dropped_keys(spark):
         .withColumn("table_name", F.lit("t"))
     row = diagnostics.dropped_keys_report(df).first()
     assert (row["null_item_rows"], row["null_id_rows"]) == (1, 1)
+
+
+def test_same_results_without_broadcast(spark, responses):
+    stacked = responses.unionByName(responses.withColumn("table_name", F.lit("u")))
+    expected = {m: matrix(reshape.response_matrix(stacked, m)) for m in reshape.METHODS}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for method in reshape.METHODS:
+            assert matrix(reshape.response_matrix(stacked, method)) == expected[method]
+        assert reshape.filter_sparse_ids(stacked).count() == 2 * 9
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
