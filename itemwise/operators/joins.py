@@ -17,16 +17,17 @@ from pyspark.sql import types as T
 _FALLBACK_LIMIT = 10 * 1024 * 1024
 
 
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30}
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """Bytes below which a measured side may be broadcast (``-1`` disables it)."""
+    """Bytes below which a measured side may be broadcast (negative: never)."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(_FALLBACK_LIMIT))
-    raw = raw.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-             "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(raw[: -len(suffix)]) * units[suffix]
-    return int(raw)
+    number = raw.strip().lower()
+    unit = number.lstrip("-0123456789").strip()
+    digits = number[: len(number) - len(unit)].strip() if unit else number
+    return int(digits) * _UNITS.get(unit, 1)
 
 
 def _width(data_type: T.DataType) -> int:

@@ -53,6 +53,21 @@ def fetch_table(responses: DataFrame, listing: DataFrame, name: str,
     return coerce(rows.join(F.broadcast(listed), TABLE, "left_semi").select(*responses.columns))
 
 
+def name_frame(spark, names) -> DataFrame:
+    """A one-column (``name``) frame of requested table names, repeats collapsed.
+
+    Accepts any iterable of strings, such as a search result turned into a list.
+    Raises ``ValueError`` when it is empty and ``TypeError`` for a non-string.
+    """
+    names = [names] if isinstance(names, str) else list(names)
+    if not names:
+        raise ValueError("no table names were given")
+    bad = [n for n in names if not isinstance(n, str)]
+    if bad:
+        raise TypeError(f"table names must be strings, got {bad[0]!r}")
+    return spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string")
+
+
 def requested_tables(requested: DataFrame, listing: DataFrame, source: str = MAIN) -> DataFrame:
     """Requested names (column ``name``) that ``source`` lists exactly; repeats collapse."""
     return requested.select("name").distinct().join(listed_names(listing, source), "name",

@@ -118,3 +118,29 @@ def test_fetch_by_listing(spark, responses):
     req = spark.createDataFrame([("a",), ("a",), ("b",), ("zz",)], "name string")
     assert fetch_many(responses, listing, req).count() == 2
     assert sorted(r["name"] for r in missing_tables(req, listing).collect()) == ["b", "zz"]
+
+
+def test_export_json_round_trip(spark, scratch, responses):
+    listing = spark.createDataFrame([("main", 1, "m", "a")],
+                                    "source string, dataset_pos int, dataset string, name string")
+    path = os.path.join(scratch, "a_json")
+    export_table(responses, listing, "a", path, fmt="json")
+    back = spark.read.schema(responses.schema).json(path)
+    assert sorted(r["row_no"] for r in back.collect()) == [1, 2]
+
+
+def test_name_frame_checks_input(spark):
+    from itemwise.sources.loading import name_frame
+    assert [r["name"] for r in name_frame(spark, ["a", "b", "a"]).collect()] == ["a", "b"]
+    with pytest.raises(ValueError):
+        name_frame(spark, [])
+    with pytest.raises(TypeError):
+        name_frame(spark, ["a", 3])
+
+
+def test_broadcast_limit_parsing(spark):
+    from itemwise.operators.joins import broadcast_limit
+    for value, expected in [("10MB", 10 << 20), ("1048576", 1 << 20), ("-1", -1), ("2g", 2 << 30)]:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
+        assert broadcast_limit(spark) == expected
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
