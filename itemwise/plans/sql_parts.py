@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries that state results in DuckDB.
+"""SQL fragments shared by the DuckDB statements of the named queries' results.
 
 They mirror the Spark expressions: the number pattern, white-space stripping,
 the item label rule and the modal-wave steps of the reshape.
