@@ -9,11 +9,12 @@ skewed table across tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itemwise.session import shared_dir
+
 _FALLBACK_LIMIT = 10 * 1024 * 1024
 
 
@@ -47,11 +48,23 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a small derived frame and count it, so its size is known."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write a small derived frame to the shared checkpoint folder and count it.
+
+    The checkpoint cuts the lineage, so losing an executor never forces the
+    scan that produced the frame to run again, and its size becomes known.
+    """
+    kept = checkpointed(df)
     return kept, kept.count()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the session's checkpoint folder."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def join_measured(big: DataFrame, small: DataFrame, on, how: str = "inner",
                   rows: int | None = None, size_bytes: int | None = None) -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting it only when measured small enough.

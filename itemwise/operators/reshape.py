@@ -29,12 +29,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemwise.functions import item_label, to_number
-from itemwise.operators.joins import join_measured, materialize
+from itemwise.operators.joins import checkpointed, join_measured
 
 TABLE = "table_name"
 REQUIRED = ("id", "item", "resp")
@@ -97,7 +96,7 @@ def modal_waves(profile: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TablePlan:
-    """Per-table facts that steer the reshape, materialized and counted."""
+    """Per-table facts that steer the reshape, checkpointed and measured."""
 
     frame: DataFrame   # table_name, target_wave, refused, n_labels, modal_wave, rows_in_wave
     tables: int        # number of tables, an upper bound for per-table frames
@@ -112,7 +111,7 @@ def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> Tabl
     row with an item has it and pools all waves elsewhere; ``None`` pools all.
     """
     # Small (tables x waves x labels) and read by several steps: computed once.
-    profile, _ = materialize(shape(rows))
+    profile = checkpointed(shape(rows))
     modal = modal_waves(profile)
     dated = profile.groupBy(TABLE).agg(F.max("dated").alias("dated"))
     facts = modal.join(dated, TABLE)
@@ -136,11 +135,10 @@ def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> Tabl
              .select(TABLE, "target_wave", "refused",
                      F.coalesce(F.col("n_labels"), F.lit(0)).cast("long").alias("n_labels"),
                      "modal_wave", "rows_in_wave"))
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame = checkpointed(frame)
     n, total_labels = frame.agg(F.count(F.lit(1)), F.sum("n_labels")).first()
     text = (profile.where(F.col("label").isNotNull()).select(TABLE, "label").distinct()
             .agg(F.sum(F.octet_length("label") + F.octet_length(TABLE) + 32)).first()[0])
-    profile.unpersist()
     return TablePlan(frame, int(n), int(total_labels or 0), int(text or 0))
 
 
