@@ -131,9 +131,17 @@ def _ranked_counts(values: DataFrame, value_col: str = "value") -> DataFrame:
     return global_rank(counts, [F.col("count").desc(), F.col(value_col).asc()])
 
 
-def describe_tags(catalog: DataFrame, column: str) -> DataFrame:
-    """Counts of whole non-null cells of ``column``, most frequent first (``rank``)."""
-    values = catalog.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+def describe_tags(catalog: DataFrame, column: str, split: bool = False) -> DataFrame:
+    """Counts of whole non-null cells of ``column``, most frequent first (``rank``).
+
+    With ``split`` the comma tokens are counted instead (a table once per token),
+    matching what tag searches compare against.
+    """
+    cells = catalog.where(F.col(column).isNotNull())
+    if split:
+        values = cells.select(F.explode(F.array_distinct(split_tags(F.col(column)))).alias("value"))
+    else:
+        values = cells.select(F.col(column).alias("value"))
     return _ranked_counts(values)
 
 

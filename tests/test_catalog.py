@@ -206,3 +206,9 @@ def test_requests_from_names(spark):
     names = spark.createDataFrame([("b",), ("a",), ("b",)], "name string")
     got = [tuple(r) for r in citations.requests_from(names, ["zz"]).orderBy("pos").collect()]
     assert got == [(1, "a"), (2, "b"), (3, "zz")]
+
+
+def test_describe_tags_split_counts_tokens(cat):
+    got = {r["value"]: (r["count"], r["rank"])
+           for r in search.describe_tags(cat, "construct_type", split=True).collect()}
+    assert got == {"Cognitive": (2, 1), "Personality": (1, 2), "cognitive": (1, 3)}
