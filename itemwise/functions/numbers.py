@@ -51,8 +51,8 @@ def to_number(c: Column | str, data_type: DataType | None = None) -> Column:
     if data_type is not None and not isinstance(data_type, StringType):
         c = c.cast("string")
     text = strip_space(c)
-    parsed = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return nan_to_null(parsed)
+    # The pattern admits no NaN spelling, so the parsed value is never NaN.
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def is_missing_marker(c: Column | str) -> Column:

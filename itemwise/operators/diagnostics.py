@@ -110,17 +110,20 @@ def table_quality_report(responses: DataFrame, threshold: float = 0.1) -> DataFr
                          else F.lit(None).cast("string")).alias("raters"),
         F.count_if(_num(responses).isNotNull()).alias("valid"))
     cells, plan = _cells(responses, None)
-    per_id = (cells.groupBy(TABLE, "n_labels", "id").agg(F.sum("answered").alias("answered"))
-              .groupBy(TABLE).agg(
-                  F.count(F.lit(1)).alias("ids"),
-                  F.count_if(F.col("answered") / F.col("n_labels") < F.lit(threshold))
-                  .alias("sparse_ids")))
-    dups = (reshape.dense_cells(cells, threshold).groupBy(TABLE).agg(
-        F.count_if(F.col("n") > 1).alias("affected_pairs"),
-        F.sum(F.col("n") - 1).cast("long").alias("surplus_rows")))
+    # One aggregate per respondent feeds every per-table count below.
+    per_id = cells.groupBy(TABLE, "n_labels", "id").agg(
+        F.sum("answered").alias("answered"),
+        F.count_if(F.col("n") > 1).alias("affected"),
+        F.sum(F.col("n") - 1).alias("surplus"))
+    dense = F.col("answered") / F.col("n_labels") >= F.lit(threshold)
+    per_table = per_id.groupBy(TABLE).agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.count_if(~dense).alias("sparse_ids"),
+        F.sum(F.when(dense, F.col("affected")).otherwise(0)).alias("affected_pairs"),
+        F.sum(F.when(dense, F.col("surplus")).otherwise(0)).cast("long").alias("surplus_rows"))
     zero = F.lit(0).cast("long")
     return (whole.join(plan.frame.select(TABLE, "modal_wave"), TABLE, "left")
-            .join(per_id, TABLE, "left").join(dups, TABLE, "left")
+            .join(per_table, TABLE, "left")
             .select(TABLE, "rows", "raters", "valid", "modal_wave",
                     F.coalesce("ids", zero).alias("ids"),
                     F.coalesce("sparse_ids", zero).alias("sparse_ids"),

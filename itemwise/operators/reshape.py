@@ -213,7 +213,10 @@ def layout(cells: DataFrame, label_bytes: int) -> DataFrame:
     """
     per_id = cells.groupBy(TABLE, "id").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("_cells"))
-    labels = cells.groupBy(TABLE).agg(F.array_sort(F.collect_set("label")).alias("_labels"))
+    # Derived from the maps, not from the cells, so both branches share one plan
+    # (and one shuffle) up to the per-respondent maps.
+    labels = (per_id.select(TABLE, F.explode(F.map_keys("_cells")).alias("label"))
+              .groupBy(TABLE).agg(F.array_sort(F.collect_set("label")).alias("_labels")))
     spread = join_measured(per_id, labels, TABLE, size_bytes=label_bytes)
     return spread.select(TABLE, "id", F.explode("_labels").alias("item"), "_cells") \
         .select(TABLE, "id", "item", F.col("_cells")[F.col("item")].alias("value"))

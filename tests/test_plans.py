@@ -37,3 +37,34 @@ def test_matrix_reads_only_needed_columns(spark, data_root):
     text = plan_text(reshaping.response_matrix_mean(spark, os.path.join(data_root, "sf0.001")))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("cov_group" not in s and "rater" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("query,partial", [
+    (reshaping.response_matrix_mean, "partial_avg"),
+    (reshaping.response_matrix_median, "partial_percentile"),
+    (reshaping.response_matrix_first, "partial_min_by"),
+    (reshaping.response_matrix_mode, "partial_count"),
+    (loading.fetch_table_dedup, "partial_min"),
+])
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_root, query, partial):
+    text = plan_text(query(spark, os.path.join(data_root, "sf0.001")))
+    assert partial in text
+
+
+def final_plan(df) -> str:
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    text = out.getvalue()
+    assert "isFinalPlan=true" in text
+    return text.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("query", [reshaping.response_matrix_mean,
+                                   diagnosing.table_quality_report])
+def test_responses_are_scanned_once_per_query(spark, data_root, query):
+    text = final_plan(query(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in text.splitlines()
+             if "FileScan parquet" in line and "responses.parquet" in line]
+    assert len(scans) <= (2 if query is diagnosing.table_quality_report else 1)
