@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from itemwise.functions import to_number
 from itemwise.operators.catalog import first_rows, name_key
+from itemwise.sources.versions import publish
 
 TABLE = "table_name"
 _SKIP = {TABLE, "row_no"}
@@ -57,11 +58,13 @@ def statistics_table(responses: DataFrame) -> DataFrame:
     return profile_tables(responses).join(profile_variables(responses), "table")
 
 
-def publish_statistics(responses: DataFrame, path: str) -> DataFrame:
-    """Write the statistics table to ``path`` as a new folder; returns the stored rows."""
-    stats = statistics_table(responses)
-    stats.write.mode("errorifexists").parquet(path)
-    return responses.sparkSession.read.parquet(path).select(*stats.columns)
+def publish_statistics(responses: DataFrame, root: str) -> DataFrame:
+    """Store the statistics table as the next version under ``root``; returns its rows.
+
+    Readers take the latest version (``sources.versions.read_latest``), so each
+    publication replaces the previous one without rewriting it.
+    """
+    return publish(statistics_table(responses), root)
 
 
 def stats_drift(stats: DataFrame, responses: DataFrame) -> DataFrame:

@@ -29,15 +29,19 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*built.columns)
 
 
+def stored_root(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Stable folder, below the shared folder, for tables stored from one warehouse folder."""
+    slug = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.strip("/"))
+    return f"{shared_dir(spark)}/itemwise-{kind}/{slug}"
+
+
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored catalog of this warehouse folder up to date; returns current rows.
 
-    The store lives under the shared folder, one per warehouse folder, so
-    repeated runs append only what changed (nothing when nothing did).
+    Repeated runs append only what changed (nothing when nothing did).
     """
-    slug = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.strip("/"))
     current, _ = refresh_store(_catalog(TableStore(spark, data_dir)),
-                               f"{shared_dir(spark)}/itemwise-catalog/{slug}")
+                               stored_root(spark, data_dir, "catalog"))
     return current
 
 
@@ -123,9 +127,9 @@ def profile_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the statistics table and store it as a new table; returns its rows."""
+    """Recompute the statistics table and store it as the latest version; returns its rows."""
     return profile.publish_statistics(TableStore(spark, data_dir).responses(),
-                                      fresh_dir(spark, "table_stats"))
+                                      stored_root(spark, data_dir, "table-stats"))
 
 
 def stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:

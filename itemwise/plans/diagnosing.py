@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from itemwise.operators import diagnostics, reshape
 from itemwise.plans.sql_parts import (RESPONSE_COLUMNS, label_sql, missing_sql,
                                       modal_rows_sql, num_sql)
+from itemwise.plans.cataloging import stored_root
 from itemwise.sources import TableStore
+from itemwise.sources.versions import publish
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +52,9 @@ def dropped_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One diagnostic row per table (also written by ``publish_quality_report``)."""
-    return diagnostics.table_quality_report(_responses(spark, data_dir), 0.1)
+    """One diagnostic row per table, stored as the latest report version; returns its rows."""
+    report = diagnostics.table_quality_report(_responses(spark, data_dir), 0.1)
+    return publish(report, stored_root(spark, data_dir, "quality-report"))
 
 
 def coerce_responses(spark: SparkSession, data_dir: str) -> DataFrame:

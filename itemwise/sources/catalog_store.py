@@ -19,36 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from itemwise.operators.catalog import name_key
+from itemwise.sources.versions import VERSION, next_version_path, versions
 
-VERSION = "version"
 DELETED = "_deleted"
 _KEY = "_key"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
-    """Version numbers in ``path``, ascending; by default only committed ones.
-
-    A version is committed when its folder holds the writer's success marker.
-    """
-    fs, root = _hadoop_fs(spark, path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION}="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if not committed or fs.exists(marker):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
 def _log(spark: SparkSession, path: str, schema) -> DataFrame | None:
     done = versions(spark, path)
     if not done:
@@ -95,10 +71,7 @@ def refresh_catalog(fresh: DataFrame, path: str) -> tuple[DataFrame, int]:
     delta = changes(fresh, current).persist()
     appended = delta.count()
     if appended:
-        # Numbers of unfinished versions are skipped, never reused.
-        done = versions(spark, path, committed=False)
-        nxt = (max(done) + 1) if done else 1
         delta.coalesce(max(1, min(appended // 100_000, 64))).write.mode("errorifexists") \
-            .parquet(f"{path}/{VERSION}={nxt}")
+            .parquet(next_version_path(spark, path))
     delta.unpersist()
     return read_catalog(spark, path, fresh.schema), appended

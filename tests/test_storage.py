@@ -144,3 +144,13 @@ def test_broadcast_limit_parsing(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
         assert broadcast_limit(spark) == expected
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_publish_replaces_by_version(spark, scratch):
+    from itemwise.sources.versions import publish, read_latest, versions
+    root = os.path.join(scratch, "stats")
+    assert read_latest(spark, root) is None
+    publish(spark.createDataFrame([("a", 1)], "table string, n long"), root)
+    out = publish(spark.createDataFrame([("b", 2), ("c", 3)], "table string, n long"), root)
+    assert out.count() == 2 and versions(spark, root) == [1, 2]
+    assert sorted(r["table"] for r in read_latest(spark, root).collect()) == ["b", "c"]
