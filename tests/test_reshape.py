@@ -168,6 +168,7 @@ def test_select_and_sparse_filters_keep_columns(responses):
 
 
 def test_dropped_keys(spark):
+    # Invented rows with missing ids and items, made up for the test.
     rows = [(1, None, "1", "1", 1), (2, "1", None, "1", 1), (3, "1", "1", "1", 1),
             (4, None, None, "1", 2)]
     df = spark.createDataFrame(rows, "row_no long, id string, item string, resp string, wave int") \

@@ -11,6 +11,7 @@ from itemwise.sources.export import export_table, write_text_file
 from itemwise.sources.ingest import ingest_responses
 
 SCHEMA = "row_no long, table_name string, id string, item string, resp string, rt double"
+# Invented responses, made up for the test (one table name looks like a number on purpose).
 ROWS = [(1, "a", "1", "1", " 3", float("nan")), (2, "a", "1", "1", " 3", float("nan")),
         (3, "b", "2", "1", "NA", 1.5), (4, "Digits_01", None, "2", "x", None)]
 

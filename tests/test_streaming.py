@@ -19,6 +19,7 @@ def run(spark, landing, target, checkpoint, schema):
 def test_deliveries_are_written_exactly_once(spark, scratch):
     landing, target, checkpoint = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
     schema = spark.createDataFrame([], SCHEMA).schema
+    # Invented deliveries, made up for the test; the second repeats one row of the first.
     first = spark.createDataFrame([(1, "a", "1", "1", " 2"), (2, "b", "1", "1", "NA")], SCHEMA)
     first.write.parquet(os.path.join(landing, "batch1"))
     run(spark, os.path.join(landing, "*"), target, checkpoint, schema)
