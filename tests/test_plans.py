@@ -61,10 +61,18 @@ def final_plan(df) -> str:
     return text.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("query", [reshaping.response_matrix_mean,
-                                   diagnosing.table_quality_report])
-def test_responses_are_scanned_once_per_query(spark, data_root, query):
-    text = final_plan(query(spark, os.path.join(data_root, "sf0.001")))
-    scans = [line for line in text.splitlines()
-             if "FileScan parquet" in line and "responses.parquet" in line]
-    assert len(scans) <= (2 if query is diagnosing.table_quality_report else 1)
+def _scans(text):
+    return [line for line in text.splitlines()
+            if "FileScan parquet" in line and "responses.parquet" in line]
+
+
+def test_matrix_scans_responses_once(spark, data_root):
+    text = final_plan(reshaping.response_matrix_mean(spark, os.path.join(data_root, "sf0.001")))
+    assert len(_scans(text)) == 1
+
+
+def test_quality_report_scans_responses_twice_at_most(spark, data_root):
+    from itemwise.operators.diagnostics import table_quality_report
+    from itemwise.sources import TableStore
+    responses = TableStore(spark, os.path.join(data_root, "sf0.001")).responses()
+    assert len(_scans(final_plan(table_quality_report(responses)))) <= 2
