@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemwise.operators import reshape
+from itemwise.operators.dedup import dedup_responses
 from itemwise.plans.reshaping import cells_sql, matrix_sql
 from itemwise.plans.sql_parts import num_sql
 from itemwise.session import fresh_dir
@@ -55,6 +56,14 @@ def fetch_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.response_matrix(rows, "mean")
 
 
+def fetch_dedup_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main-listed tables de-duplicated first, then each reshaped into the default mean matrix."""
+    store = TableStore(spark, data_dir)
+    names = loading.listed_names(store.listing()).select(F.col("name").alias(reshape.TABLE))
+    rows = store.responses().join(names, reshape.TABLE, "left_semi")
+    return reshape.response_matrix(dedup_responses(rows), "mean")
+
+
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw pooled classroom panel as CSV with a header; returns the rows written."""
     store = TableStore(spark, data_dir)

@@ -187,3 +187,18 @@ def test_same_results_without_broadcast(spark, responses):
         assert reshape.filter_sparse_ids(stacked).count() == 2 * 9
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_dedup_then_matrix_equals_its_parts(spark, data_root):
+    import os
+    from itemwise.plans.loading import fetch_dedup_wide
+    from itemwise.sources import TableStore
+    folder = os.path.join(data_root, "odd")
+    store = TableStore(spark, folder)
+    names = store.listing().where("source = 'main'").select(F.col("name").alias("table_name"))
+    rows = store.responses().join(names.distinct(), "table_name", "left_semi")
+    expected = {(r["table_name"], r["id"], r["item"]): r["value"]
+                for r in reshape.response_matrix(dedup_responses(rows)).collect()}
+    got = {(r["table_name"], r["id"], r["item"]): r["value"]
+           for r in fetch_dedup_wide(spark, folder).collect()}
+    assert got == expected and len(got) > 0
