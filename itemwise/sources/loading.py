@@ -21,15 +21,22 @@ MAIN = "main"
 SEARCH_ORDER = ("main", "sim", "comp")
 
 
+# Floating columns whose NaN means "not recorded" and is read as null on load.
+NAN_AS_NULL = ("rt",)
+
+
 def coerce(responses: DataFrame) -> DataFrame:
-    """``resp`` read as a number with ``resp_raw`` beside it; NaN response times become null."""
+    """``resp`` read as a number with ``resp_raw`` beside it; NaN response times become null.
+
+    Every other column is copied unchanged.
+    """
     cols = []
     for field in responses.schema.fields:
         name = field.name
         if name == "resp":
             cols.append(to_number(F.col(name), field.dataType).alias("resp"))
             cols.append(F.col(name).cast("string").alias("resp_raw"))
-        elif isinstance(field.dataType, (DoubleType, FloatType)):
+        elif name in NAN_AS_NULL and isinstance(field.dataType, (DoubleType, FloatType)):
             cols.append(nan_to_null(F.col(name)).alias(name))
         else:
             cols.append(F.col(name))

@@ -155,3 +155,12 @@ def test_publish_replaces_by_version(spark, scratch):
     out = publish(spark.createDataFrame([("b", 2), ("c", 3)], "table string, n long"), root)
     assert out.count() == 2 and versions(spark, root) == [1, 2]
     assert sorted(r["table"] for r in read_latest(spark, root).collect()) == ["b", "c"]
+
+
+def test_coerce_changes_only_resp_and_rt(spark):
+    from itemwise.sources.loading import coerce
+    df = spark.createDataFrame([(" 4", float("nan"), float("nan"))],
+                               "resp string, rt double, score double")
+    row = coerce(df).first()
+    assert row["resp"] == 4.0 and row["resp_raw"] == " 4" and row["rt"] is None
+    assert row["score"] != row["score"]
