@@ -28,14 +28,17 @@ NAN_AS_NULL = ("rt",)
 def coerce(responses: DataFrame) -> DataFrame:
     """``resp`` read as a number with ``resp_raw`` beside it; NaN response times become null.
 
-    Every other column is copied unchanged.
+    Every other column is copied unchanged. Already coerced rows (such as an
+    ingested dataset, which carries ``resp_raw``) keep their raw text.
     """
+    coerced = "resp_raw" in responses.columns
     cols = []
     for field in responses.schema.fields:
         name = field.name
         if name == "resp":
             cols.append(to_number(F.col(name), field.dataType).alias("resp"))
-            cols.append(F.col(name).cast("string").alias("resp_raw"))
+            if not coerced:
+                cols.append(F.col(name).cast("string").alias("resp_raw"))
         elif name in NAN_AS_NULL and isinstance(field.dataType, (DoubleType, FloatType)):
             cols.append(nan_to_null(F.col(name)).alias(name))
         else:

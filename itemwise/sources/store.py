@@ -31,11 +31,17 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(name))
-
-    def responses(self) -> DataFrame:
-        return self.read(RESPONSES)
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Read one table; ``schema`` fixes column types, including partition columns
+        of a dataset written partitioned by ``table_name`` (so ``00012`` stays text)."""
+        reader = self.spark.read.format(self.fmt)
+        if schema is None:
+            return reader.load(self.path(name))
+        # Partition columns come last on read; restore the schema's column order.
+        return reader.schema(schema).load(self.path(name)).select(*schema.fieldNames())
+
+    def responses(self, schema=None) -> DataFrame:
+        return self.read(RESPONSES, schema)
 
     def listing(self) -> DataFrame:
         return self.read(LISTING)

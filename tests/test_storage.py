@@ -164,3 +164,24 @@ def test_coerce_changes_only_resp_and_rt(spark):
     row = coerce(df).first()
     assert row["resp"] == 4.0 and row["resp_raw"] == " 4" and row["rt"] is None
     assert row["score"] != row["score"]
+
+
+def test_fetch_from_ingested_dataset_prunes_partitions(spark, scratch, data_root):
+    import contextlib
+    import io
+
+    from itemwise.sources import TableStore
+    from itemwise.sources.loading import fetch_table
+    raw = TableStore(spark, os.path.join(data_root, "sf0.001"))
+    written = ingest_responses(raw.responses(), os.path.join(scratch, "responses.parquet"))
+    ingested = TableStore(spark, scratch).responses(written.schema)
+    name = "pooled_classroom_panel"
+    got = fetch_table(ingested, raw.listing(), name)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain()
+    assert f"PartitionFilters: [isnotnull(table_name" in out.getvalue()
+    assert f"(table_name#" in out.getvalue() and name in out.getvalue()
+    expected = fetch_table(raw.responses(), raw.listing(), name)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()),
+                                                                 key=str)
