@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemwise.functions import drop_suffix
-from itemwise.operators.catalog import ITEMS_SUFFIX, MAIN, TEXT_SOURCE, text_companions
+from itemwise.operators.catalog import ITEMS_SUFFIX, MAIN, text_companions
 from itemwise.operators.ranking import global_rank
 
 TABLE = "table_name"
@@ -61,7 +61,3 @@ def source_summary(dataset_props: DataFrame) -> DataFrame:
         (F.sum("totalNumBytes") / F.lit(float(1 << 30))).alias("size_gib"),
         F.timestamp_millis(F.min("createdAt")).alias("created"),
         F.timestamp_millis(F.max("updatedAt")).alias("updated"))
-
-
-__all__ = ["union_listings", "table_sizes", "list_tables", "tables_with_item_text",
-           "item_text", "source_summary", "TEXT_SOURCE"]

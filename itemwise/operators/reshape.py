@@ -98,10 +98,11 @@ def modal_waves(profile: DataFrame) -> DataFrame:
 class TablePlan:
     """Per-table facts that steer the reshape, checkpointed and measured."""
 
-    frame: DataFrame   # table_name, target_wave, refused, n_labels, modal_wave, rows_in_wave
+    frame: DataFrame   # table_name, target_wave, refused, n_labels, modal_wave, rows_in_wave,
+                       # label_bytes
     tables: int        # number of tables, an upper bound for per-table frames
     labels: int        # sum of n_labels, an upper bound for (table, label) frames
-    label_bytes: int   # bytes of all distinct (table, label) texts, a size bound for label lists
+    label_bytes: int   # bytes of the kept (table, label) texts, a size bound for label lists
 
 
 def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> TablePlan:
@@ -129,16 +130,19 @@ def table_plan(rows: DataFrame, wave="modal", refuse_dated: bool = True) -> Tabl
     facts = facts.withColumn("refused", F.coalesce(refused, F.lit(False)))
     kept = profile.alias("p").join(facts.select(TABLE, "target_wave").alias("f"), TABLE)
     in_wave = F.col("f.target_wave").isNull() | (F.col("p.wave") == F.col("f.target_wave"))
-    counts = (kept.where(in_wave & F.col("p.label").isNotNull())
-              .groupBy(TABLE).agg(F.count_distinct("p.label").alias("n_labels")))
+    labels = kept.where(in_wave & F.col("p.label").isNotNull()).select(TABLE, "p.label").distinct()
+    counts = labels.groupBy(TABLE).agg(
+        F.count(F.lit(1)).alias("n_labels"),
+        F.sum(F.octet_length("label") + F.octet_length(TABLE) + 32).alias("label_bytes"))
+    zero = F.lit(0).cast("long")
     frame = (facts.join(counts, TABLE, "left")
              .select(TABLE, "target_wave", "refused",
-                     F.coalesce(F.col("n_labels"), F.lit(0)).cast("long").alias("n_labels"),
-                     "modal_wave", "rows_in_wave"))
+                     F.coalesce(F.col("n_labels"), zero).alias("n_labels"),
+                     "modal_wave", "rows_in_wave",
+                     F.coalesce(F.col("label_bytes"), zero).alias("label_bytes")))
     frame = checkpointed(frame)
-    n, total_labels = frame.agg(F.count(F.lit(1)), F.sum("n_labels")).first()
-    text = (profile.where(F.col("label").isNotNull()).select(TABLE, "label").distinct()
-            .agg(F.sum(F.octet_length("label") + F.octet_length(TABLE) + 32)).first()[0])
+    n, total_labels, text = frame.agg(F.count(F.lit(1)), F.sum("n_labels"),
+                                      F.sum("label_bytes")).first()
     return TablePlan(frame, int(n), int(total_labels or 0), int(text or 0))
 
 
