@@ -219,8 +219,9 @@ SELECT l.source, l.dataset_pos, l.dataset, l.name, coalesce(s.num_rows, 0) AS nu
 FROM table_listing AS l LEFT JOIN sizes AS s ON s.table_name = l.name"""
 
 SOURCE_SUMMARY_SQL = """SELECT source, sum(tableCount)::BIGINT AS tables,
-  sum(totalNumBytes) / 1073741824.0 AS size_gib, epoch_ms(min(createdAt)) AS created,
-  epoch_ms(max(updatedAt)) AS updated FROM dataset_props GROUP BY source"""
+  sum(totalNumBytes) / 1073741824.0 AS size_gib,
+  timezone('UTC', epoch_ms(min(createdAt))) AS created,
+  timezone('UTC', epoch_ms(max(updatedAt))) AS updated FROM dataset_props GROUP BY source"""
 
 _PROFILE_CTE = f"""WITH r AS (SELECT *, {num_sql()} AS num FROM responses),
 p AS (SELECT table_name AS "table", count(num) AS n_responses, count(DISTINCT id) AS n_participants,
