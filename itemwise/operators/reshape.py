@@ -233,14 +233,17 @@ def response_matrix(responses: DataFrame, method: str = "mean", wave="modal",
 
     Returns ``table_name, id, item, value`` with one row per kept respondent and
     matrix label of its table. Timestamped tables are left out; see
-    ``refused_tables``.
+    ``refused_tables``. A frame without ``table_name`` is treated as one table
+    and its result has no ``table_name`` either.
     """
     if method not in METHODS:
         raise ReshapeError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
-    rows = prepared(responses, order_col)
+    single = TABLE not in responses.columns
+    rows = prepared(with_table(responses, "") if single else responses, order_col)
     plan = table_plan(rows, wave)
     cells = collapse(kept_rows(rows, plan), method)
-    return layout(dense_cells(cells, density_threshold), plan.label_bytes)
+    matrix = layout(dense_cells(cells, density_threshold), plan.label_bytes)
+    return matrix.drop(TABLE) if single else matrix
 
 
 def refused_tables(responses: DataFrame) -> DataFrame:
@@ -315,6 +318,8 @@ def filter_sparse_ids(responses: DataFrame, threshold: float = 0.1) -> DataFrame
 def collapse_cells(responses: DataFrame, method: str = "mean",
                    order_col: str | None = "row_no") -> DataFrame:
     """Cells of all rows with an id and an item, without wave or density filters."""
+    if TABLE not in responses.columns:
+        return collapse_cells(with_table(responses, ""), method, order_col).drop(TABLE)
     rows = prepared(responses, order_col)
     rows = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull())
     cells = collapse(rows, method, keys=[TABLE, "id", "label"])

@@ -202,3 +202,13 @@ def test_dedup_then_matrix_equals_its_parts(spark, data_root):
     got = {(r["table_name"], r["id"], r["item"]): r["value"]
            for r in fetch_dedup_wide(spark, folder).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_single_table_frame_without_table_name(spark, responses):
+    one = responses.drop("table_name")
+    got = reshape.response_matrix(one, "mean")
+    assert got.columns == ["id", "item", "value"]
+    assert {(r["id"], r["item"]): r["value"] for r in got.collect()} == \
+        matrix(reshape.response_matrix(responses, "mean"))
+    assert reshape.collapse_cells(one, "first").columns == ["id", "item", "value"]
+    assert reshape.pivot_matrix(got).columns == ["id", "1", "10", "2"]
