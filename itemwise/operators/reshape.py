@@ -96,10 +96,13 @@ def modal_waves(profile: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TablePlan:
-    """Per-table facts that steer the reshape, checkpointed and measured."""
+    """Per-table facts that steer the reshape, checkpointed and measured.
 
-    frame: DataFrame   # table_name, target_wave, refused, n_labels, modal_wave, rows_in_wave,
-                       # label_bytes
+    ``frame`` has table_name, target_wave, refused, n_labels, modal_wave,
+    rows_in_wave and label_bytes, one row per table.
+    """
+
+    frame: DataFrame
     tables: int        # number of tables, an upper bound for per-table frames
     labels: int        # sum of n_labels, an upper bound for (table, label) frames
     label_bytes: int   # bytes of the kept (table, label) texts, a size bound for label lists
@@ -203,8 +206,8 @@ def dense_cells(cells: DataFrame, threshold: float | None) -> DataFrame:
         return cells
     per_id = Window.partitionBy(TABLE, "id")
     density = F.sum("answered").over(per_id) / F.col("n_labels")
-    return cells.withColumn("_density", density).where(F.col("_density") >= F.lit(float(threshold))) \
-        .drop("_density")
+    dense = cells.withColumn("_density", density)
+    return dense.where(F.col("_density") >= F.lit(float(threshold))).drop("_density")
 
 
 def layout(cells: DataFrame, label_bytes: int) -> DataFrame:
