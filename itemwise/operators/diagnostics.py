@@ -7,7 +7,7 @@ aggregated, so a table holding a large share of all rows is spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemwise.functions import is_missing_marker, item_label, to_number
@@ -141,3 +141,27 @@ def normalized_items(responses: DataFrame) -> DataFrame:
     """Distinct (table, item) with the label used as matrix column."""
     return (responses.where(F.col("item").isNotNull()).select(TABLE, "item").distinct()
             .withColumn("label", item_label("item")))
+
+
+def wave_profile(responses: DataFrame) -> DataFrame:
+    """Per table and wave: rows, respondents, readable answers, and whether it is modal.
+
+    Rows without a wave form their own group (``wave`` null). Counts are taken
+    per (table, wave, id) first, so a table or respondent holding a large share
+    of all rows is combined map-side before the per-wave totals are formed.
+    The modal wave is the non-null wave with the most rows, smallest on ties,
+    the wave the reshape keeps by default.
+    """
+    wave = F.col("wave") if "wave" in responses.columns else F.lit(None).cast("int")
+    per_id = (responses.select(TABLE, wave.alias("wave"), "id", _num(responses).alias("num"))
+              .groupBy(TABLE, "wave", "id")
+              .agg(F.count(F.lit(1)).alias("n"), F.count("num").alias("readable")))
+    per_wave = per_id.groupBy(TABLE, "wave").agg(
+        F.sum("n").alias("rows"), F.count("id").alias("respondents"),
+        F.sum("readable").alias("answered"))
+    # One row per (table, wave): bounded by the number of waves per table.
+    best = F.max(F.when(F.col("wave").isNotNull(), F.struct("rows", -F.col("wave")))) \
+        .over(Window.partitionBy(TABLE))
+    modal = F.col("wave").isNotNull() & (F.struct("rows", -F.col("wave")) == best)
+    return per_wave.select(TABLE, "wave", "rows", "respondents", "answered",
+                           F.coalesce(modal, F.lit(False)).alias("is_modal"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemwise.functions import drop_suffix
+from itemwise.functions import drop_suffix, item_label
 from itemwise.operators.catalog import ITEMS_SUFFIX, MAIN, text_companions
 from itemwise.operators.ranking import global_rank
 
@@ -54,6 +54,30 @@ def item_text(item_texts: DataFrame, listing: DataFrame, name: str) -> DataFrame
     return rows.join(F.broadcast(listed), "_key", "left_semi").select(*item_texts.columns)
 
 
+def item_text_coverage(matrix_labels: DataFrame, item_texts: DataFrame,
+                       listing: DataFrame) -> DataFrame:
+    """Per table with a listed item-text companion: each label, in the matrix or worded.
+
+    ``matrix_labels`` holds ``table_name, item`` (see ``reshape.matrix_labels``).
+    Tables match their companions ignoring case, and wordings are compared by
+    matrix label (one leading ``item_`` removed), so ``3`` and ``item_3`` meet.
+    Returns ``table`` (lower-cased), ``item``, ``in_matrix`` and ``has_text``:
+    a label without a wording, a wording without a matrix column, or both.
+    """
+    companions = text_companions(listing)
+    in_matrix = (matrix_labels.select(F.lower(TABLE).alias("_key"), "item").distinct()
+                 .join(companions, "_key", "left_semi").withColumn("_m", F.lit(True)))
+    worded = (item_texts.select(
+                  drop_suffix(F.lower(F.col("items_table")), ITEMS_SUFFIX).alias("_key"),
+                  item_label(F.col("item")).alias("item"))
+              .where(F.col("_key").isNotNull()).distinct()
+              .join(companions, "_key", "left_semi").withColumn("_t", F.lit(True)))
+    both = in_matrix.join(worded, ["_key", "item"], "full")
+    return both.select(F.col("_key").alias("table"), "item",
+                       F.coalesce("_m", F.lit(False)).alias("in_matrix"),
+                       F.coalesce("_t", F.lit(False)).alias("has_text"))
+
+
 def source_summary(dataset_props: DataFrame) -> DataFrame:
     """Per source: tables, size in GiB, first creation and last update (UTC instants)."""
     return dataset_props.groupBy("source").agg(

@@ -210,6 +210,20 @@ def dense_cells(cells: DataFrame, threshold: float | None) -> DataFrame:
     return dense.where(F.col("_density") >= F.lit(float(threshold))).drop("_density")
 
 
+def respondent_maps(cells: DataFrame, name: str = "cells",
+                    sort_labels: bool = False) -> DataFrame:
+    """One row per (table, id) with its cells as a ``label -> value`` map.
+
+    A map holds at most the table's width of entries, so a respondent with many
+    repeated answers still yields one bounded row; cells answered only with
+    unreadable text keep their label with a null value.
+    """
+    entries = F.collect_list(F.struct("label", "value"))
+    if sort_labels:
+        entries = F.array_sort(entries)
+    return cells.groupBy(TABLE, "id").agg(F.map_from_entries(entries).alias(name))
+
+
 def layout(cells: DataFrame, label_bytes: int) -> DataFrame:
     """Every kept respondent times every label used by kept respondents of its table.
 
@@ -218,8 +232,7 @@ def layout(cells: DataFrame, label_bytes: int) -> DataFrame:
     step already produced; the map is then read at every label of the table's
     sorted label list, broadcast only when the labels' measured bytes allow it.
     """
-    per_id = cells.groupBy(TABLE, "id").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("_cells"))
+    per_id = respondent_maps(cells, "_cells")
     # Derived from the maps, not from the cells, so both branches share one plan
     # (and one shuffle) up to the per-respondent maps.
     labels = (per_id.select(TABLE, F.explode(F.map_keys("_cells")).alias("label"))
@@ -249,6 +262,40 @@ def response_matrix(responses: DataFrame, method: str = "mean", wave="modal",
     return matrix.drop(TABLE) if single else matrix
 
 
+def _dense(responses: DataFrame, method: str, wave, density_threshold,
+           order_col) -> DataFrame:
+    rows = prepared(responses, order_col)
+    plan = table_plan(rows, wave)
+    return dense_cells(collapse(kept_rows(rows, plan), method), density_threshold)
+
+
+def response_maps(responses: DataFrame, method: str = "mean", wave="modal",
+                  density_threshold: float | None = 0.1,
+                  order_col: str | None = "row_no") -> DataFrame:
+    """The matrix as ``table_name, id, cells``: one row per kept respondent.
+
+    ``cells`` maps each label the respondent used to its collapsed value, keys
+    sorted. Reading a map at every label of its table gives the long matrix of
+    :func:`response_matrix`; this layout suits tables too wide for one column
+    per item and skips the respondents-times-labels expansion.
+    """
+    if method not in METHODS:
+        raise ReshapeError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
+    return respondent_maps(_dense(responses, method, wave, density_threshold, order_col),
+                           sort_labels=True)
+
+
+def matrix_labels(responses: DataFrame, wave="modal",
+                  density_threshold: float | None = 0.1) -> DataFrame:
+    """``table_name, item``: the column labels the matrix of each table has.
+
+    These are the labels kept respondents used on the kept wave, found from
+    the cells without laying the matrix out.
+    """
+    cells = _dense(responses, "mean", wave, density_threshold, None)
+    return cells.select(TABLE, F.col("label").alias("item")).distinct()
+
+
 def refused_tables(responses: DataFrame) -> DataFrame:
     """Tables the reshape refuses because some row carries a ``date``."""
     if "date" not in responses.columns:

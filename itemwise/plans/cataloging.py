@@ -6,9 +6,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemwise.operators import catalog, listing as listings, profile
+from itemwise.operators import catalog, listing as listings, profile, reshape
 from itemwise.plans.sql_parts import (BIBLIO_COLUMNS, CATALOG_CTE, STATS_COLUMNS, TAG_COLUMNS,
-                                      TEXT_KEYS_SQL, first_row_sql, na_null, num_sql, quoted)
+                                      TEXT_KEYS_SQL, first_row_sql, label_sql, na_null, num_sql,
+                                      quoted)
+from itemwise.plans.reshaping import cells_sql, matrix_sql
 from itemwise.session import fresh_dir, shared_dir
 from itemwise.sources import TableStore, metadata
 from itemwise.sources.catalog_store import refresh_catalog as refresh_store
@@ -100,6 +102,13 @@ def item_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.item_text(store.item_texts(), store.listing(), ITEM_TEXT_TABLE)
 
 
+def item_text_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table with an item-text companion: matrix labels and wordings, matched by label."""
+    store = TableStore(spark, data_dir)
+    labels = reshape.matrix_labels(store.responses())
+    return listings.item_text_coverage(labels, store.item_texts(), store.listing())
+
+
 def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table names of both main datasets, repeats kept."""
     return listings.union_listings(TableStore(spark, data_dir).listing())
@@ -206,6 +215,18 @@ WHERE ends_with(lower(items_table), '__items')
   AND left(lower(items_table), length(items_table) - 7) = '{ITEM_TEXT_TABLE.lower()}'
   AND '{ITEM_TEXT_TABLE.lower()}' IN (SELECT k FROM {TEXT_KEYS_SQL})"""
 
+# Matrix labels (distinct labels of kept respondents' rows) against wordings, by lower-cased table.
+ITEM_TEXT_COVERAGE_SQL = matrix_sql(cells_sql("avg(num)"), final=f"""ml AS (
+  SELECT DISTINCT lower(table_name) AS tk, label AS item FROM k
+  WHERE lower(table_name) IN (SELECT k FROM {TEXT_KEYS_SQL})),
+wt AS (SELECT DISTINCT left(lower(items_table), length(lower(items_table)) - 7) AS tk,
+              {label_sql()} AS item
+       FROM item_texts WHERE ends_with(lower(items_table), '__items')),
+t AS (SELECT * FROM wt WHERE tk IN (SELECT k FROM {TEXT_KEYS_SQL}))
+SELECT coalesce(ml.tk, t.tk) AS "table", coalesce(ml.item, t.item) AS item,
+       ml.tk IS NOT NULL AS in_matrix, t.tk IS NOT NULL AS has_text
+FROM ml FULL JOIN t ON ml.tk = t.tk AND ml.item = t.item""")
+
 UNION_LISTINGS_SQL = "SELECT dataset_pos, dataset, name FROM table_listing WHERE source = 'main'"
 
 _RESPONSE_VARS = ["id", "item", "resp", "wave", "rater", "date", "rt", "cov_age", "cov_group"]

@@ -102,6 +102,11 @@ def project_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.project_responses(_responses(spark, data_dir))
 
 
+def wave_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and wave: rows, respondents, readable answers and the modal flag."""
+    return diagnostics.wave_profile(_responses(spark, data_dir))
+
+
 MODAL_WAVE_SQL = modal_rows_sql() + """
 SELECT t.table_name, tw.target AS modal_wave, coalesce(tw.n, 0) AS rows_in_wave
 FROM (SELECT DISTINCT table_name FROM responses) AS t LEFT JOIN tw USING (table_name)"""
@@ -195,3 +200,14 @@ FROM g JOIN d USING (table_name, id) WHERE d.density >= 0.1"""
 PROJECT_RESPONSES_SQL = """
 SELECT table_name, id, item, resp, wave FROM responses
 WHERE table_name NOT IN (SELECT table_name FROM responses WHERE date IS NOT NULL)"""
+
+# Rows without a wave are their own group; the modal wave is the non-null wave with most rows.
+WAVE_PROFILE_SQL = f"""WITH w AS (
+  SELECT table_name, wave, count(*) AS rows, count(DISTINCT id) AS respondents,
+         count({num_sql()}) AS answered
+  FROM responses GROUP BY table_name, wave),
+m AS (SELECT table_name, wave FROM (
+        SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY rows DESC, wave) AS rn
+        FROM w WHERE wave IS NOT NULL) WHERE rn = 1)
+SELECT w.table_name, w.wave, w.rows, w.respondents, w.answered, m.wave IS NOT NULL AS is_modal
+FROM w LEFT JOIN m ON w.table_name = m.table_name AND w.wave = m.wave"""

@@ -48,6 +48,11 @@ def response_matrix_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
                                    density_threshold=None)
 
 
+def matrix_map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default mean matrix with one row per table and respondent and a label-to-value map."""
+    return reshape.response_maps(TableStore(spark, data_dir).responses(), "mean")
+
+
 def refused_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables the reshape refuses, with the reason."""
     return reshape.refused_tables(TableStore(spark, data_dir).responses())
@@ -73,9 +78,21 @@ vr AS (SELECT *, row_number() OVER (PARTITION BY table_name, id, label ORDER BY
 cells AS (SELECT table_name, id, label, num AS value FROM vr WHERE rn = 1),"""
 
 
+LONG_SELECT_SQL = """labs AS (SELECT DISTINCT table_name, label FROM k),
+ids AS (SELECT DISTINCT table_name, id FROM k)
+SELECT ids.table_name, ids.id, labs.label AS item, cells.value
+FROM ids JOIN labs USING (table_name) LEFT JOIN cells USING (table_name, id, label)"""
+
+# Each kept respondent's cells as one label -> value map.
+MAP_SELECT_SQL = """entries AS (SELECT table_name, id, label, {'k': label, 'v': value} AS entry FROM cells)
+SELECT table_name, id, map_from_entries(list(entry ORDER BY label)) AS cells
+FROM entries GROUP BY table_name, id"""
+
+
 def matrix_sql(cells: str, wave_rule="modal", threshold: float | None = 0.1,
-               source: str = "responses") -> str:
-    """DuckDB statement of the long matrix; ``cells`` defines one value per kept cell."""
+               source: str = "responses", final: str = LONG_SELECT_SQL) -> str:
+    """DuckDB statement of the matrix; ``cells`` defines one value per kept cell and
+    ``final`` turns the cells into the result (the long layout by default)."""
     if wave_rule == "modal":
         target = """
 wc AS (SELECT table_name, wave, count(*) AS n FROM r WHERE wave IS NOT NULL GROUP BY ALL),
@@ -101,10 +118,7 @@ kept AS (SELECT g.table_name, g.id FROM g JOIN L USING (table_name)
          GROUP BY g.table_name, g.id, L.nl{density}),
 k AS (SELECT g.* FROM g JOIN kept USING (table_name, id)),
 {cells}
-labs AS (SELECT DISTINCT table_name, label FROM k),
-ids AS (SELECT DISTINCT table_name, id FROM k)
-SELECT ids.table_name, ids.id, labs.label AS item, cells.value
-FROM ids JOIN labs USING (table_name) LEFT JOIN cells USING (table_name, id, label)
+{final}
 """
 
 
@@ -114,3 +128,4 @@ FIRST_MATRIX_SQL = matrix_sql(cells_sql("first(num ORDER BY row_no)"))
 MODE_MATRIX_SQL = matrix_sql(MODE_CELLS_SQL)
 WAVE2_MATRIX_SQL = matrix_sql(cells_sql("avg(num)"), wave_rule=2)
 UNFILTERED_MATRIX_SQL = matrix_sql(cells_sql("avg(num)"), threshold=None)
+MEAN_MAPS_SQL = matrix_sql(cells_sql("avg(num)"), final=MAP_SELECT_SQL)

@@ -212,3 +212,18 @@ def test_describe_tags_split_counts_tokens(cat):
     got = {r["value"]: (r["count"], r["rank"])
            for r in search.describe_tags(cat, "construct_type", split=True).collect()}
     assert got == {"Cognitive": (2, 1), "Personality": (1, 2), "cognitive": (1, 3)}
+
+
+def test_item_text_coverage(spark):
+    from itemwise.operators.listing import item_text_coverage
+    listing = spark.createDataFrame(
+        [("text", "T__items"), ("text", "other__items"), ("text", "notes"), ("main", "t")],
+        "source string, name string")
+    labels = spark.createDataFrame([("t", "1"), ("t", "2"), ("x", "1")],
+                                   "table_name string, item string")
+    # Invented wordings; ghost__items has no listed companion and is ignored.
+    texts = spark.createDataFrame(
+        [("t__items", "item_1", "How often?"), ("t__items", "3", "Why?"),
+         ("ghost__items", "1", "Unused")], "items_table string, item string, item_text string")
+    got = {tuple(r) for r in item_text_coverage(labels, texts, listing).collect()}
+    assert got == {("t", "1", True, True), ("t", "2", True, False), ("t", "3", False, True)}

@@ -212,3 +212,28 @@ def test_single_table_frame_without_table_name(spark, responses):
         matrix(reshape.response_matrix(responses, "mean"))
     assert reshape.collapse_cells(one, "first").columns == ["id", "item", "value"]
     assert reshape.pivot_matrix(got).columns == ["id", "1", "10", "2"]
+
+
+def test_wave_profile(spark, responses):
+    # Invented table u: a tie between waves 1 and 2, rows without a wave, a null id.
+    extra = spark.createDataFrame([
+        (20, "a", "1", "1", 1, None), (21, "b", "1", "x", 2, None),
+        (22, None, "1", "2", None, None), (23, "a", "2", None, None, None),
+    ], SCHEMA).withColumn("table_name", F.lit("u"))
+    got = {(r["table_name"], r["wave"]): (r["rows"], r["respondents"], r["answered"], r["is_modal"])
+           for r in diagnostics.wave_profile(responses.unionByName(extra)).collect()}
+    assert got == {
+        ("t", 1): (10, 3, 7, True), ("t", 2): (2, 2, 2, False),
+        ("u", 1): (1, 1, 1, True), ("u", 2): (1, 1, 0, False), ("u", None): (2, 1, 1, False),
+    }
+
+
+def test_maps_read_at_every_label_give_the_matrix(responses):
+    maps = {(r["table_name"], r["id"]): r["cells"]
+            for r in reshape.response_maps(responses, "mean").collect()}
+    long = reshape.response_matrix(responses, "mean").collect()
+    assert {(r["table_name"], r["id"]) for r in long} == set(maps)
+    for r in long:
+        assert maps[(r["table_name"], r["id"])].get(r["item"]) == r["value"]
+    labels = {r["item"] for r in reshape.matrix_labels(responses).collect()}
+    assert labels == {r["item"] for r in long}
