@@ -29,13 +29,44 @@ class ExportResult:
         return "written" if self.source else "not found"
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def _set_aside(fs, jvm, target) -> str:
+    """Move an existing ``target`` to a new sibling name and return that name.
+
+    Replacing an export never removes what was there: the earlier file or
+    folder stays beside the new one as ``<path>.replaced-<id>``.
+    """
+    aside = jvm.org.apache.hadoop.fs.Path(f"{target.toString()}.replaced-{uuid.uuid4().hex}")
+    if not fs.rename(target, aside):
+        raise OSError(f"could not move {target.toString()} aside to {aside.toString()}")
+    return aside.toString()
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "csv", overwrite: bool = False,
-                header: bool = True) -> None:
-    """Write ``df`` as a folder of parts; an existing folder is an error unless ``overwrite``."""
-    writer = df.write.mode("overwrite" if overwrite else "errorifexists").format(fmt)
+                header: bool = True) -> str | None:
+    """Write ``df`` as a folder of parts; an existing folder is an error unless ``overwrite``.
+
+    With ``overwrite`` the parts are written under a fresh sibling name first
+    and moved to ``path`` only once complete; an existing folder is moved aside
+    (see ``_set_aside``), whose new name is returned.
+    """
+    fs, target, jvm = _hadoop_fs(df.sparkSession, path)
+    staged = f"{path}.parts-{uuid.uuid4().hex}" if overwrite and fs.exists(target) else path
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", str(header).lower())
-    writer.save(path)
+    writer.save(staged)
+    if staged == path:
+        return None
+    aside = _set_aside(fs, jvm, target) if fs.exists(target) else None
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise OSError(f"could not move {staged} to {path}")
+    return aside
 
 
 def export_table(responses: DataFrame, listing: DataFrame, name: str, path: str,
@@ -53,12 +84,6 @@ def export_table(responses: DataFrame, listing: DataFrame, name: str, path: str,
     return ExportResult(source, path, rows)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
 def write_text_file(entries: DataFrame, column: str, order_col: str, path: str,
                     overwrite: bool = True) -> bool:
     """Write ``column`` of ``entries`` in ``order_col`` order to the single file ``path``.
@@ -66,7 +91,8 @@ def write_text_file(entries: DataFrame, column: str, order_col: str, path: str,
     Each value is followed by a blank line, in UTF-8. Returns False (and writes
     nothing) when there are no entries. The parts are written next to the
     target under a fresh name made in this call, then the one part is renamed
-    to ``path`` and that folder removed.
+    to ``path`` and that folder removed. An existing file at ``path`` is moved
+    aside (see ``_set_aside``), never deleted.
     """
     if entries.limit(1).count() == 0:
         return False
@@ -86,7 +112,7 @@ def write_text_file(entries: DataFrame, column: str, order_col: str, path: str,
     checksummed = jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs)
     mover = fs.getRawFileSystem() if checksummed else fs
     if fs.exists(target):
-        fs.delete(target, False)
+        _set_aside(fs, jvm, target)
     if not mover.rename(parts[0], target):
         raise OSError(f"could not move {parts[0]} to {path}")
     fs.delete(staged, True)

@@ -104,5 +104,7 @@ class Warehouse:
 
     def export(self, name: str, path: str, fmt: str = "csv",
                overwrite: bool = False) -> ExportResult:
+        """Raw rows of ``name`` as a folder of parts; with ``overwrite`` an earlier export
+        at ``path`` is kept beside it as ``<path>.replaced-<id>``."""
         return export_table(self.store.responses(), self.store.listing(), name, path, fmt,
                             overwrite)

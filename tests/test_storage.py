@@ -3,7 +3,7 @@
 import os
 
 import pytest
-
+from pyspark.sql import functions as F
 
 from itemwise.operators.reshape import ReshapeError
 from itemwise.sources.catalog_store import read_catalog, refresh_catalog, versions
@@ -52,7 +52,13 @@ def test_export_table_csv_and_errors(spark, scratch, responses):
     assert back.columns == responses.columns and back.first()["resp"] == "NA"
     with pytest.raises(Exception):
         export_table(responses, listing, "b", path, fmt="csv")
-    export_table(responses, listing, "b", path, fmt="csv", overwrite=True)
+    export_table(responses.withColumn("resp", F.lit("7")), listing, "b", path, fmt="csv",
+                 overwrite=True)
+    assert spark.read.option("header", "true").csv(path).first()["resp"] == "7"
+    aside = [n for n in os.listdir(scratch) if n.startswith("b_csv.replaced-")]
+    assert len(aside) == 1
+    earlier = spark.read.option("header", "true").csv(os.path.join(scratch, aside[0]))
+    assert earlier.first()["resp"] == "NA"
     missing = export_table(responses, listing, "a", os.path.join(scratch, "a_csv"))
     assert missing.status == "not found" and not os.path.exists(os.path.join(scratch, "a_csv"))
 
@@ -68,7 +74,10 @@ def test_text_file_one_entry_then_blank_line(spark, scratch):
     assert write_text_file(entries.where("ord = 1"), "bibtex", "ord", path)
     with open(path, encoding="utf-8") as fh:
         assert fh.read() == "@a{x, t={$1}}\n\n"
-    assert sorted(os.listdir(scratch)) == ["refs.bib"]
+    names = sorted(os.listdir(scratch))
+    assert names[0] == "refs.bib" and len(names) == 2 and names[1].startswith("refs.bib.replaced-")
+    with open(os.path.join(scratch, names[1]), encoding="utf-8") as fh:
+        assert fh.read() == "@a{x, t={$1}}\n\n@b{y,\n t={é}}\n\n"
     empty = os.path.join(scratch, "none.bib")
     assert not write_text_file(entries.limit(0), "bibtex", "ord", empty)
     assert not os.path.exists(empty)
