@@ -1,21 +1,55 @@
 """Ingest raw stacked responses into a dataset partitioned by study table.
 
-The write replaces only the partitions of tables present in the input
-(dynamic partition overwrite), so re-running an interrupted ingest rewrites
-those tables whole and every input row ends up written exactly once. Rows are
-rebalanced by table before writing: small tables share few files while the
-adaptive planner splits a very large table over several tasks.
+Only the partitions of tables present in the input are replaced, so
+re-running an interrupted ingest rewrites those tables whole and every input
+row ends up in the dataset exactly once. Replaced partitions are not deleted:
+they are moved to a sibling folder ``<target>.replaced-<id>`` before the new
+rows are appended. Rows are rebalanced by table before writing: small tables
+share few files while the adaptive planner splits a very large table over
+several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from itemwise.operators.joins import join_measured
 from itemwise.operators.reshape import REQUIRED, check_columns
 from itemwise.sources.loading import TABLE, coerce
 
 
+def _set_aside_partitions(spark: SparkSession, target: str, tables: DataFrame) -> str | None:
+    """Move the existing partitions of ``tables`` out of ``target``; returns where to.
+
+    Only partition folder names are listed (one per stored table) and only the
+    distinct incoming table names reach the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(target)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    prefix = f"{TABLE}="
+    stored = {utils.unescapePathName(s.getPath().getName()[len(prefix):]): s.getPath()
+              for s in fs.listStatus(base)
+              if s.isDirectory() and s.getPath().getName().startswith(prefix)}
+    if not stored:
+        return None
+    incoming = {r[0] for r in tables.collect()}
+    moving = [stored[name] for name in sorted(incoming & set(stored))]
+    if not moving:
+        return None
+    aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}")
+    fs.mkdirs(aside)
+    for path in moving:
+        if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(aside, path.getName())):
+            raise OSError(f"could not move {path.toString()} aside to {aside.toString()}")
+    return aside.toString()
+
+
 def ingest_responses(responses: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
     """Check, coerce and write ``responses`` under ``target``; returns the written rows.
 
@@ -23,9 +57,10 @@ def ingest_responses(responses: DataFrame, target: str, fmt: str = "parquet") ->
     """
     check_columns(responses, REQUIRED + (TABLE,))
     coerced = coerce(responses)
-    (coerced.hint("rebalance", TABLE).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(TABLE).format(fmt).save(target))
     spark = responses.sparkSession
-    written = spark.read.schema(coerced.schema).format(fmt).load(target)
     tables = responses.select(TABLE).distinct()
+    _set_aside_partitions(spark, target, tables)
+    (coerced.hint("rebalance", TABLE).write.mode("append")
+     .partitionBy(TABLE).format(fmt).save(target))
+    written = spark.read.schema(coerced.schema).format(fmt).load(target)
     return join_measured(written, tables, TABLE, "left_semi").select(*coerced.columns)

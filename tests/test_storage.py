@@ -30,6 +30,9 @@ def test_ingest_writes_each_row_once_and_only_its_partitions(spark, scratch, res
     ingest_responses(responses.where("table_name = 'a'"), target)
     again = spark.read.parquet(target)
     assert again.count() == 4
+    aside = [p for p in os.listdir(scratch) if p.startswith("responses.replaced-")]
+    assert len(aside) == 1
+    assert os.listdir(os.path.join(scratch, aside[0])) == ["table_name=a"]
     assert again.where("table_name = 'b'").count() == 1
     row = again.where("row_no = 1").first()
     assert row["resp"] == 3.0 and row["rt"] is None
