@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from itemwise.operators import catalog as catalogs
-from itemwise.operators import citations, listing, reshape, search
+from itemwise.operators import citations, diagnostics, listing, reshape, search
 from itemwise.operators.dedup import dedup_responses
 from itemwise.operators.joins import join_measured
 from itemwise.sources import TableStore, loading
@@ -70,6 +70,16 @@ class Warehouse:
     def tables_with_item_text(self) -> DataFrame:
         return listing.tables_with_item_text(self.store.listing())
 
+    def item_text_coverage(self) -> DataFrame:
+        """Per table with wordings: which matrix labels have one, and which wordings match none."""
+        s = self.store
+        return listing.item_text_coverage(reshape.matrix_labels(s.responses()), s.item_texts(),
+                                          s.listing())
+
+    def waves(self) -> DataFrame:
+        """Per table and wave: rows, respondents, readable answers and the modal flag."""
+        return diagnostics.wave_profile(self.store.responses())
+
     # Loading and reshaping ------------------------------------------------------------
 
     def fetch(self, names, dedup: bool = False, wide: bool = False) -> DataFrame:
@@ -89,6 +99,12 @@ class Warehouse:
                         density_threshold: float | None = 0.1) -> DataFrame:
         return reshape.response_matrix(responses, method, wave, density_threshold)
 
+    @staticmethod
+    def response_maps(responses: DataFrame, method: str = "mean", wave="modal",
+                      density_threshold: float | None = 0.1) -> DataFrame:
+        """The matrix as one row per respondent with a label-to-value map."""
+        return reshape.response_maps(responses, method, wave, density_threshold)
+
     # Delivering -----------------------------------------------------------------------
 
     def save_citations(self, names, path: str | None = None) -> DataFrame:

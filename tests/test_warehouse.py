@@ -45,3 +45,14 @@ def test_citations_and_export(wh, scratch):
     assert os.path.exists(os.path.join(scratch, "refs.bib"))
     result = wh.export("pooled_classroom_panel", os.path.join(scratch, "p"), fmt="parquet")
     assert result.status == "written"
+
+
+def test_waves_coverage_and_maps(wh):
+    waves = wh.waves()
+    assert waves.where("is_modal").groupBy("table_name").count().where("count > 1").count() == 0
+    total = waves.agg(F.sum("rows")).first()[0]
+    assert total == wh.store.responses().count()
+    assert set(wh.item_text_coverage().columns) == {"table", "item", "in_matrix", "has_text"}
+    one = wh.store.responses().where(F.col("table_name") == "pooled_classroom_panel")
+    maps = wh.response_maps(one)
+    assert maps.count() == wh.response_matrix(one).select("id").distinct().count()
