@@ -3,8 +3,11 @@
 A response counts as a number when, after removing outer white space, it is an
 ASCII decimal: optional sign, digits with an optional fraction (or a bare
 fraction), an optional exponent, or the words ``inf``/``infinity``. Everything
-else becomes null, and so does NaN. The pattern guards Spark's own cast, which
-would also accept forms such as ``1d`` or hexadecimal floats.
+else becomes null, and so does NaN. Spark's own cast would also accept forms
+such as ``1d`` or hexadecimal floats, so it only sees text made of the
+characters of that grammar (or an infinity word); on such text the cast
+accepts exactly ``NUMBER_PATTERN``. A character check is cheaper per row than
+running the pattern itself.
 """
 
 from __future__ import annotations
@@ -16,6 +19,11 @@ from pyspark.sql.types import DataType, NumericType, StringType
 # ASCII decimal number with optional sign and exponent, or signed infinity.
 NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
 
+# Characters a decimal number in that grammar is made of.
+NUMBER_CHARS = "0123456789+-.eE"
+# Infinity words the grammar accepts, lower-cased.
+INFINITY_WORDS = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+
 # Texts that mark a missing answer, compared after stripping and upper-casing.
 MISSING_MARKERS = ["", "NA", "NAN", "NULL"]
 
@@ -51,8 +59,9 @@ def to_number(c: Column | str, data_type: DataType | None = None) -> Column:
     if data_type is not None and not isinstance(data_type, StringType):
         c = c.cast("string")
     text = strip_space(c)
-    # The pattern admits no NaN spelling, so the parsed value is never NaN.
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    # No NaN spelling passes the check, so the parsed value is never NaN.
+    plain = F.translate(text, NUMBER_CHARS, "") == F.lit("")
+    return F.when(plain | F.lower(text).isin(INFINITY_WORDS), text.try_cast("double"))
 
 
 def is_missing_marker(c: Column | str) -> Column:

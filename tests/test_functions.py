@@ -23,6 +23,8 @@ def one(spark, expr, value, dtype="string"):
     ("NA", None), ("nan", None), ("NaN", None), ("oops", None), ("1,5", None), ("3-4", None),
     ("３", None), ("٣", None), ("1d", None), ("0x10", None), ("1_000", None),
     ("", None), (None, None), ("e5", None), (".", None),
+    ("1.e5", 1e5), ("1e+5", 1e5), ("1e400", math.inf), ("INF", math.inf), (".e5", None),
+    ("+-1", None), ("5e", None), ("+", None), ("1.2.3", None), ("infinit", None), ("1 2", None),
 ])
 def test_to_number(spark, text, expected):
     got = one(spark, lambda c: to_number(c), text)
