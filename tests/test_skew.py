@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from itemwise.operators import reshape
+from itemwise.operators import diagnostics, reshape
 
 N = 30000
 
@@ -68,6 +68,38 @@ def assert_close(got: dict, expected: dict) -> None:
             assert got[key] == pytest.approx(value), key
 
 
+def spark_maps(df) -> dict:
+    """The map layout read at every label of its table, in the long matrix's keys."""
+    rows = reshape.response_maps(df, "mean").collect()
+    labels = {}
+    for r in rows:
+        labels.setdefault(r["table_name"], set()).update(r["cells"])
+    return {(r["table_name"], r["id"], label): r["cells"].get(label)
+            for r in rows for label in labels[r["table_name"]]}
+
+
+def brute_force_waves(pdf: pd.DataFrame) -> dict:
+    out = {}
+    pdf = pdf.assign(num=pd.to_numeric(pdf["resp"].where(pdf["resp"].str.fullmatch(r"[0-9]+")),
+                                       errors="coerce"))
+    for (table, wave), g in pdf.groupby(["table_name", "wave"], dropna=False):
+        out[(table, wave)] = [len(g), g["id"].nunique(), int(g["num"].count()), False]
+    for table in pdf["table_name"].unique():
+        waves = {w: v[0] for (t, w), v in out.items() if t == table and not pd.isna(w)}
+        if waves:
+            top = max(waves.values())
+            out[(table, min(w for w, c in waves.items() if c == top))][3] = True
+    return out
+
+
+def test_wave_profile_and_maps_on_hot_keys(spark, skewed):
+    pdf = skewed.toPandas()
+    got = {(r["table_name"], r["wave"]): [r["rows"], r["respondents"], r["answered"], r["is_modal"]]
+           for r in diagnostics.wave_profile(skewed).collect()}
+    assert got == brute_force_waves(pdf)
+    assert_close(spark_maps(skewed), brute_force_mean(pdf))
+
+
 def test_hot_table_and_respondent(spark, skewed):
     expected = brute_force_mean(skewed.toPandas())
     assert ("hot", "H", "3") in expected
@@ -86,6 +118,7 @@ def test_with_skew_splitting_forced(spark, skewed):
         spark.conf.set(key, value)
     try:
         assert_close(spark_mean(skewed), expected)
+        assert_close(spark_maps(skewed), expected)
         kept = reshape.filter_sparse_ids(skewed)
         assert kept.where("table_name = 'hot' AND id = 'H'").count() == \
             skewed.where("table_name = 'hot' AND id = 'H' AND wave = 1").count()
