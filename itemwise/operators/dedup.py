@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemwise.operators.joins import join_measured
-
 TABLE = "table_name"
 KEYS = ("id", "item", "wave")
 
@@ -46,11 +44,14 @@ def dedup_responses(responses: DataFrame, order_col: str = "row_no") -> DataFram
 
     if "date" not in cols:
         return survivors(responses)
-    dated = _dated_tables(responses).withColumn("_dated", F.lit(True))
-    flagged = join_measured(responses, dated, TABLE, "left")
-    kept_all = flagged.where(F.col("_dated")).select(*cols)
-    deduped = survivors(flagged.where(F.col("_dated").isNull()).select(*cols))
-    return kept_all.unionByName(deduped)
+    # Table names only (one per timestamped table) reach the driver. As a literal
+    # filter on table_name they prune partitions of a table-partitioned dataset,
+    # so the two branches read disjoint parts of the input.
+    dated = sorted(r[0] for r in _dated_tables(responses).collect())
+    if not dated:
+        return survivors(responses)
+    is_dated = F.coalesce(F.col(TABLE).isin(dated), F.lit(False))
+    return responses.where(is_dated).unionByName(survivors(responses.where(~is_dated)))
 
 
 def dedup_report(responses: DataFrame) -> DataFrame:
