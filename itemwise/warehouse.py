@@ -82,8 +82,15 @@ class Warehouse:
 
     # Loading and reshaping ------------------------------------------------------------
 
-    def fetch(self, names, dedup: bool = False, wide: bool = False) -> DataFrame:
-        """Coerced rows of the named main tables, stacked; optionally de-duplicated and reshaped."""
+    def fetch(self, names, dedup: bool = False, wide: bool = False,
+              layout: str = "long") -> DataFrame:
+        """Coerced rows of the named main tables, stacked; optionally de-duplicated and reshaped.
+
+        ``wide=True`` gives the default mean matrix, in long form or, with
+        ``layout="map"``, as one label-to-value map per respondent.
+        """
+        if layout not in ("long", "map"):
+            raise ValueError(f"unknown layout {layout!r}; choose 'long' or 'map'")
         requested = names if isinstance(names, DataFrame) else loading.name_frame(self.spark, names)
         responses, listed = self.store.responses(), self.store.listing()
         if not dedup and not wide:
@@ -92,7 +99,11 @@ class Warehouse:
         rows = join_measured(responses, found, reshape.TABLE, "left_semi").select(*responses.columns)
         if dedup:
             rows = dedup_responses(rows)
-        return reshape.response_matrix(rows, "mean") if wide else loading.coerce(rows)
+        if not wide:
+            return loading.coerce(rows)
+        if layout == "map":
+            return reshape.response_maps(rows, "mean")
+        return reshape.response_matrix(rows, "mean")
 
     @staticmethod
     def response_matrix(responses: DataFrame, method: str = "mean", wave="modal",

@@ -34,8 +34,13 @@ def test_fetch_forms(wh):
     assert wh.fetch(name, dedup=True).count() <= rows.count()
     wide = wh.fetch(name, wide=True)
     assert wide.columns == ["table_name", "id", "item", "value"] and wide.count() > 0
+    maps = wh.fetch(name, wide=True, layout="map")
+    assert maps.columns == ["table_name", "id", "cells"]
+    assert maps.count() == wide.select("id").distinct().count()
     with pytest.raises(ValueError):
         wh.fetch([])
+    with pytest.raises(ValueError):
+        wh.fetch(name, wide=True, layout="grid")
 
 
 def test_citations_and_export(wh, scratch):
