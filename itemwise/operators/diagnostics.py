@@ -165,3 +165,19 @@ def wave_profile(responses: DataFrame) -> DataFrame:
     modal = F.col("wave").isNotNull() & (F.struct("rows", -F.col("wave")) == best)
     return per_wave.select(TABLE, "wave", "rows", "respondents", "answered",
                            F.coalesce(modal, F.lit(False)).alias("is_modal"))
+
+
+def item_profile(responses: DataFrame, wave="modal") -> DataFrame:
+    """Per table and matrix label on the kept wave: rows, respondents and readable answers,
+    with the number of distinct readable values and their mean, minimum and maximum.
+
+    Rows without an id count as rows but not as respondents. Distinct counts are
+    partially aggregated per (table, label, value) before the shuffle, so an item
+    answered by most respondents of a large table is spread over tasks.
+    """
+    rows, plan = _plan(responses, wave)
+    kept = reshape.kept_rows(rows, plan, drop_null_ids=False)
+    return kept.groupBy(TABLE, F.col("label").alias("item")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("respondents"),
+        F.count("num").alias("answered"), F.count_distinct("num").alias("categories"),
+        F.avg("num").alias("mean"), F.min("num").alias("min"), F.max("num").alias("max"))

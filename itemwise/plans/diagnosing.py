@@ -107,6 +107,11 @@ def wave_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.wave_profile(_responses(spark, data_dir))
 
 
+def item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and item label on the modal wave: counts, categories and value range."""
+    return diagnostics.item_profile(_responses(spark, data_dir))
+
+
 MODAL_WAVE_SQL = modal_rows_sql() + """
 SELECT t.table_name, tw.target AS modal_wave, coalesce(tw.n, 0) AS rows_in_wave
 FROM (SELECT DISTINCT table_name FROM responses) AS t LEFT JOIN tw USING (table_name)"""
@@ -211,3 +216,9 @@ m AS (SELECT table_name, wave FROM (
         FROM w WHERE wave IS NOT NULL) WHERE rn = 1)
 SELECT w.table_name, w.wave, w.rows, w.respondents, w.answered, m.wave IS NOT NULL AS is_modal
 FROM w LEFT JOIN m ON w.table_name = m.table_name AND w.wave = m.wave"""
+
+ITEM_PROFILE_SQL = modal_rows_sql() + """
+SELECT table_name, label AS item, count(*) AS rows, count(DISTINCT id) AS respondents,
+       count(num) AS answered, count(DISTINCT num) AS categories, avg(num) AS mean,
+       min(num) AS min, max(num) AS max
+FROM f GROUP BY table_name, label"""

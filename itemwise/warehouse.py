@@ -80,6 +80,10 @@ class Warehouse:
         """Per table and wave: rows, respondents, readable answers and the modal flag."""
         return diagnostics.wave_profile(self.store.responses())
 
+    def items(self) -> DataFrame:
+        """Per table and item label on the modal wave: counts, categories and value range."""
+        return diagnostics.item_profile(self.store.responses())
+
     # Loading and reshaping ------------------------------------------------------------
 
     def fetch(self, names, dedup: bool = False, wide: bool = False,

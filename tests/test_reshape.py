@@ -237,3 +237,14 @@ def test_maps_read_at_every_label_give_the_matrix(responses):
         assert maps[(r["table_name"], r["id"])].get(r["item"]) == r["value"]
     labels = {r["item"] for r in reshape.matrix_labels(responses).collect()}
     assert labels == {r["item"] for r in long}
+
+
+def test_item_profile(responses):
+    got = {r["item"]: (r["rows"], r["respondents"], r["answered"], r["categories"], r["mean"],
+                       r["min"], r["max"])
+           for r in diagnostics.item_profile(responses).collect()}
+    # Wave 1 only; item_1 joins 1; 'NA', 'oops' and '' are not readable.
+    assert got == {
+        "1": (5, 2, 5, 4, 2.4, 1.0, 5.0), "2": (3, 2, 1, 1, 4.0, 4.0, 4.0),
+        "10": (1, 1, 1, 1, 2.0, 2.0, 2.0), "z": (1, 1, 0, 0, None, None, None),
+    }
