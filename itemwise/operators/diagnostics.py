@@ -181,3 +181,34 @@ def item_profile(responses: DataFrame, wave="modal") -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("respondents"),
         F.count("num").alias("answered"), F.count_distinct("num").alias("categories"),
         F.avg("num").alias("mean"), F.min("num").alias("min"), F.max("num").alias("max"))
+
+
+def rater_agreement(responses: DataFrame) -> DataFrame:
+    """Per table with raters: answer slots rated by several raters and how many agree.
+
+    A slot is a (wave, id, item label) with a readable answer from a named
+    rater. It is multi-rated when two different raters answered it readably,
+    and agreeing when all those answers are one value. ``agreement`` is the
+    share of multi-rated slots that agree (null without any). Each slot needs
+    only the smallest and largest rater and value, so the per-slot step is one
+    partially aggregated pass.
+    """
+    if "rater" not in responses.columns:
+        return responses.sparkSession.createDataFrame(
+            [], f"{TABLE} string, rated_slots long, multi_rated_slots long, "
+                "agreeing_slots long, agreement double")
+    wave = F.col("wave") if "wave" in responses.columns else F.lit(None).cast("int")
+    rated = responses.select(TABLE, wave.alias("wave"), "id",
+                             item_label(F.col("item")).alias("label"), "rater",
+                             _num(responses).alias("num"))
+    rated = rated.where(F.col("rater").isNotNull() & F.col("num").isNotNull()
+                        & F.col("id").isNotNull() & F.col("label").isNotNull())
+    slots = rated.groupBy(TABLE, "wave", "id", "label").agg(
+        (F.min("rater") != F.max("rater")).alias("multi"),
+        (F.min("num") == F.max("num")).alias("same"))
+    per_table = slots.groupBy(TABLE).agg(
+        F.count(F.lit(1)).alias("rated_slots"),
+        F.count_if(F.col("multi")).alias("multi_rated_slots"),
+        F.count_if(F.col("multi") & F.col("same")).alias("agreeing_slots"))
+    return per_table.withColumn(
+        "agreement", F.try_divide(F.col("agreeing_slots"), F.col("multi_rated_slots")))

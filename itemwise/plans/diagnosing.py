@@ -112,6 +112,11 @@ def item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.item_profile(_responses(spark, data_dir))
 
 
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated table: slots answered by several raters and the share that agree."""
+    return diagnostics.rater_agreement(_responses(spark, data_dir))
+
+
 MODAL_WAVE_SQL = modal_rows_sql() + """
 SELECT t.table_name, tw.target AS modal_wave, coalesce(tw.n, 0) AS rows_in_wave
 FROM (SELECT DISTINCT table_name FROM responses) AS t LEFT JOIN tw USING (table_name)"""
@@ -222,3 +227,16 @@ SELECT table_name, label AS item, count(*) AS rows, count(DISTINCT id) AS respon
        count(num) AS answered, count(DISTINCT num) AS categories, avg(num) AS mean,
        min(num) AS min, max(num) AS max
 FROM f GROUP BY table_name, label"""
+
+# Slots: (table, wave, id, label) with readable answers from named raters.
+RATER_AGREEMENT_SQL = f"""WITH s AS (
+  SELECT table_name, min(rater) <> max(rater) AS multi, min(num) = max(num) AS same
+  FROM (SELECT *, {label_sql()} AS label, {num_sql()} AS num FROM responses)
+  WHERE rater IS NOT NULL AND num IS NOT NULL AND id IS NOT NULL AND label IS NOT NULL
+  GROUP BY table_name, wave, id, label)
+SELECT table_name, count(*) AS rated_slots, count(*) FILTER (WHERE multi) AS multi_rated_slots,
+       count(*) FILTER (WHERE multi AND same) AS agreeing_slots,
+       CASE WHEN count(*) FILTER (WHERE multi) > 0
+            THEN (count(*) FILTER (WHERE multi AND same)) / (count(*) FILTER (WHERE multi)) END
+         AS agreement
+FROM s GROUP BY table_name"""

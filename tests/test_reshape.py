@@ -248,3 +248,18 @@ def test_item_profile(responses):
         "1": (5, 2, 5, 4, 2.4, 1.0, 5.0), "2": (3, 2, 1, 1, 4.0, 4.0, 4.0),
         "10": (1, 1, 1, 1, 2.0, 2.0, 2.0), "z": (1, 1, 0, 0, None, None, None),
     }
+
+
+def test_rater_agreement(spark):
+    # Invented ratings: id 1 agreed (item 1 spelled two ways), id 2 disagreed, id 3 had one
+    # rater twice, id 4 had an unreadable second rating, id 5 no rater; table q has no raters.
+    rows = spark.createDataFrame([
+        (1, "r", "1", "1", "2", 1, "a"), (2, "r", "1", "item_1", "2", 1, "b"),
+        (3, "r", "2", "1", "3", 1, "a"), (4, "r", "2", "1", "4", 1, "b"),
+        (5, "r", "3", "1", "1", 1, "a"), (6, "r", "3", "1", "2", 1, "a"),
+        (7, "r", "4", "1", "oops", 1, "b"), (8, "r", "4", "1", "1", 1, "a"),
+        (9, "r", "5", "1", "1", 1, None), (10, "q", "1", "1", "1", 1, None),
+    ], "row_no long, table_name string, id string, item string, resp string, wave int, "
+       "rater string")
+    got = [tuple(r) for r in diagnostics.rater_agreement(rows).collect()]
+    assert got == [("r", 4, 2, 1, 0.5)]
