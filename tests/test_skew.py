@@ -125,3 +125,25 @@ def test_with_skew_splitting_forced(spark, skewed):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_item_profile_on_hot_keys(spark, skewed):
+    pdf = skewed.toPandas()
+    expected = {}
+    for table, t in pdf.groupby("table_name"):
+        waves = t["wave"].dropna().value_counts()
+        top = waves.max()
+        t = t[(t["wave"] == min(w for w, c in waves.items() if c == top)) & t["item"].notna()]
+        t = t.assign(label=[x[5:] if x.startswith("item_") else x for x in t["item"]],
+                     num=pd.to_numeric(t["resp"].where(t["resp"].str.fullmatch(r"[0-9]+")),
+                                       errors="coerce"))
+        for label, g in t.groupby("label"):
+            expected[(table, label)] = (len(g), g["id"].nunique(), int(g["num"].count()),
+                                        g["num"].nunique(), g["num"].mean())
+    got = {(r["table_name"], r["item"]): (r["rows"], r["respondents"], r["answered"],
+                                          r["categories"], r["mean"])
+           for r in diagnostics.item_profile(skewed).collect()}
+    assert got.keys() == expected.keys()
+    for key, value in expected.items():
+        assert got[key][:4] == value[:4], key
+        assert got[key][4] == pytest.approx(value[4]), key
