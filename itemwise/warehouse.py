@@ -84,6 +84,10 @@ class Warehouse:
         """Per table and item label on the modal wave: counts, categories and value range."""
         return diagnostics.item_profile(self.store.responses())
 
+    def rater_agreement(self) -> DataFrame:
+        """Per rated table: slots rated by several raters and the share that agree."""
+        return diagnostics.rater_agreement(self.store.responses())
+
     # Loading and reshaping ------------------------------------------------------------
 
     def fetch(self, names, dedup: bool = False, wide: bool = False,

@@ -60,6 +60,8 @@ def test_waves_coverage_and_maps(wh):
     assert set(wh.item_text_coverage().columns) == {"table", "item", "in_matrix", "has_text"}
     modal_rows = waves.where("is_modal OR wave IS NULL").agg(F.sum("rows")).first()[0]
     assert wh.items().agg(F.sum("rows")).first()[0] <= modal_rows
+    agreement = wh.rater_agreement().collect()
+    assert all(r["agreeing_slots"] <= r["multi_rated_slots"] <= r["rated_slots"] for r in agreement)
     one = wh.store.responses().where(F.col("table_name") == "pooled_classroom_panel")
     maps = wh.response_maps(one)
     assert maps.count() == wh.response_matrix(one).select("id").distinct().count()
