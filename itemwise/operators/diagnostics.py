@@ -212,3 +212,30 @@ def rater_agreement(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("multi") & F.col("same")).alias("agreeing_slots"))
     return per_table.withColumn(
         "agreement", F.try_divide(F.col("agreeing_slots"), F.col("multi_rated_slots")))
+
+
+def wave_retention(responses: DataFrame) -> DataFrame:
+    """Per table and wave: respondents, those seen again in the table's next wave, and new ones.
+
+    Only rows with an id and a wave count. ``retained`` is null for a table's
+    last wave; ``new_respondents`` were in no earlier wave. The windows run per
+    respondent over at most the table's number of waves.
+    """
+    if "wave" not in responses.columns:
+        return responses.sparkSession.createDataFrame(
+            [], f"{TABLE} string, wave int, next_wave int, respondents long, retained long, "
+                "new_respondents long")
+    present = (responses.where(F.col("id").isNotNull() & F.col("wave").isNotNull())
+               .select(TABLE, "wave", "id").distinct())
+    waves = present.select(TABLE, "wave").distinct().withColumn(
+        "next_wave", F.lead("wave").over(Window.partitionBy(TABLE).orderBy("wave")))
+    per_id = Window.partitionBy(TABLE, "id").orderBy("wave")
+    visits = present.select(TABLE, "wave", "id",
+                            F.lag("wave").over(per_id).alias("_prev"),
+                            F.lead("wave").over(per_id).alias("_next"))
+    joined = join_measured(visits, waves, [TABLE, "wave"])
+    return joined.groupBy(TABLE, "wave", "next_wave").agg(
+        F.count(F.lit(1)).alias("respondents"),
+        F.when(F.col("next_wave").isNotNull(),
+               F.count_if(F.col("_next") == F.col("next_wave"))).alias("retained"),
+        F.count_if(F.col("_prev").isNull()).alias("new_respondents"))

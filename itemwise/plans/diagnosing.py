@@ -117,6 +117,11 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.rater_agreement(_responses(spark, data_dir))
 
 
+def wave_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and wave: respondents, those seen again in the next wave, and new ones."""
+    return diagnostics.wave_retention(_responses(spark, data_dir))
+
+
 MODAL_WAVE_SQL = modal_rows_sql() + """
 SELECT t.table_name, tw.target AS modal_wave, coalesce(tw.n, 0) AS rows_in_wave
 FROM (SELECT DISTINCT table_name FROM responses) AS t LEFT JOIN tw USING (table_name)"""
@@ -240,3 +245,15 @@ SELECT table_name, count(*) AS rated_slots, count(*) FILTER (WHERE multi) AS mul
             THEN (count(*) FILTER (WHERE multi AND same)) / (count(*) FILTER (WHERE multi)) END
          AS agreement
 FROM s GROUP BY table_name"""
+
+WAVE_RETENTION_SQL = """WITH pw AS (
+  SELECT DISTINCT table_name, wave, id FROM responses WHERE id IS NOT NULL AND wave IS NOT NULL),
+tw AS (SELECT table_name, wave, lead(wave) OVER (PARTITION BY table_name ORDER BY wave) AS next_wave
+       FROM (SELECT DISTINCT table_name, wave FROM pw)),
+v AS (SELECT *, lag(wave) OVER (PARTITION BY table_name, id ORDER BY wave) AS prev_w,
+             lead(wave) OVER (PARTITION BY table_name, id ORDER BY wave) AS next_w FROM pw)
+SELECT v.table_name, v.wave, tw.next_wave, count(*) AS respondents,
+       CASE WHEN tw.next_wave IS NOT NULL
+            THEN count(*) FILTER (WHERE v.next_w = tw.next_wave) END AS retained,
+       count(*) FILTER (WHERE v.prev_w IS NULL) AS new_respondents
+FROM v JOIN tw USING (table_name, wave) GROUP BY v.table_name, v.wave, tw.next_wave"""

@@ -263,3 +263,14 @@ def test_rater_agreement(spark):
        "rater string")
     got = [tuple(r) for r in diagnostics.rater_agreement(rows).collect()]
     assert got == [("r", 4, 2, 1, 0.5)]
+
+
+def test_wave_retention(spark):
+    # Invented panel: wave 3 is the last; wave 2 is skipped by respondent b.
+    rows = spark.createDataFrame([
+        (1, "p", "a", 1), (2, "p", "a", 2), (3, "p", "a", 2), (4, "p", "b", 1), (5, "p", "b", 3),
+        (6, "p", "c", 2), (7, "p", None, 1), (8, "p", "c", None), (9, "p", "d", 3),
+    ], "row_no long, table_name string, id string, wave int")
+    got = {r["wave"]: (r["next_wave"], r["respondents"], r["retained"], r["new_respondents"])
+           for r in diagnostics.wave_retention(rows).collect()}
+    assert got == {1: (2, 2, 1, 2), 2: (3, 2, 0, 1), 3: (None, 2, None, 1)}
