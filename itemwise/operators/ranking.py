@@ -4,6 +4,10 @@
 task. Here the rows are range-partitioned on the sort key, numbered inside each
 range, and shifted by the row counts of the ranges before it; only one count
 per partition reaches the offset computation.
+
+Range boundaries come from a sample, so two evaluations of the same plan may
+cut the rows differently. The partitioned rows are therefore stored once, with
+their partition number, and both the numbering and the counts read that copy.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemwise.operators.joins import checkpointed
+
 _PART = "_rank_part"
 _LOCAL = "_rank_local"
 _OFFSET = "_rank_offset"
@@ -28,11 +34,12 @@ def global_rank(df: DataFrame, order, name: str = "rank", ties: str = "row_numbe
     rows are numbered together.
     """
     exprs = _sort_exprs(order)
-    ranged = df.repartitionByRange(*exprs).withColumn(_PART, F.spark_partition_id())
+    ranged = checkpointed(df.repartitionByRange(*exprs)
+                          .withColumn(_PART, F.spark_partition_id()))
     local_window = Window.partitionBy(_PART).orderBy(*exprs)
     local_fn = F.row_number() if ties == "row_number" else F.rank()
     numbered = ranged.withColumn(_LOCAL, local_fn.over(local_window))
-    sizes = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
     return (numbered.join(F.broadcast(offsets), _PART)
