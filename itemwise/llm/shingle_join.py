@@ -1,12 +1,12 @@
 """Similarity join of documents on their word n-grams, with prefix trees.
 
 Two documents link when their sets of distinct n-grams reach a Jaccard similarity. All sets
-are ordered the same way, rare n-grams first. Similar sets must then share one of their first
-few n-grams, so only documents that do are compared:
+are ordered the same way, rare n-grams first. Similar sets must then share a certain number of
+their first n-grams, so only documents that do are compared:
 
-1. Every document is linked tentatively to one leader with which it shares such an n-gram, and
-   compared with it. Groups of near copies are mostly joined by this alone, however large.
-2. Documents of different groups that still share one of their first n-grams are compared.
+1. Every document is compared with one leader, with which it shares the most of its first
+   n-grams. Groups of near copies are mostly joined by this alone, however large.
+2. Documents of different groups that still share enough of their first n-grams are compared.
 
 A comparison takes one set and a prefix tree of its candidates' sets: sets that start alike
 share a path and its partial overlap, and a branch is left as soon as what remains of it cannot
@@ -23,7 +23,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemwise.llm.components import smallest_members
@@ -33,29 +33,38 @@ from itemwise.operators.joins import checkpointed
 #: keeps the list small enough to send to every task; it affects speed, not results.
 MAX_FREQUENT = 100_000
 FREQUENT_FROM = 8
+SHARE_OF_SET = 50
 #: Candidates compared with one set in one prefix tree.
 TREE_SETS = 256
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, worked out when a word is first met."""
+
+    def __init__(self, max_words: int = 400_000):
+        super().__init__()
+        self._max_words = max_words
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self._max_words:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
 class Shingler:
     """Sorted distinct n-gram hashes of texts. A-Z count as a-z."""
 
-    def __init__(self, words: int, max_words: int = 400_000):
-        self._n, self._max_words, self._hashes = words, max_words, {}
+    def __init__(self, words: int):
+        self._n, self._hash = words, WordHashes().__getitem__
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode("utf-8", "replace").lower().split()
         if not words:
             return np.zeros(0, dtype=np.int64)
-        known = self._hashes
-        if len(known) > self._max_words:
-            known.clear()
-        for word in set(words):
-            if word not in known:
-                known[word] = xxhash.xxh64_intdigest(word)
-        hashes = np.array([known[w] for w in words], dtype=np.uint64)
+        hashes = np.fromiter(map(self._hash, words), dtype=np.uint64, count=len(words))
         size = min(self._n, len(words))
         total = np.full(len(words) - size + 1, size, dtype=np.uint64)
         for k in range(size):
@@ -71,8 +80,25 @@ def _shingler(words: int) -> Shingler:
 
 
 def prefix_length(size: int, percent: int) -> int:
-    """How many first n-grams a set must be searched by: more than may differ."""
-    return size - -(-percent * size // 100) + 1
+    """How many first n-grams of a set are searched: those that may differ, and some more.
+
+    Of these, two similar sets share at least the smaller of their ``must_share``.
+    """
+    return size - -(-percent * size // 100) + must_share(size)
+
+
+def must_share(size: int) -> int:
+    """Grows with the set, so that a few n-grams in common do not make long texts candidates."""
+    return size // SHARE_OF_SET + 1
+
+
+def must_share_column(size: Column) -> Column:
+    return F.floor(size / SHARE_OF_SET) + 1
+
+
+def node_of(shingles: np.ndarray) -> int:
+    """Equal for equal sets."""
+    return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
 def pack_set(shingles: np.ndarray) -> bytes:
@@ -150,25 +176,29 @@ def _frequent(docs: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np
 
 
 def _with_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, size, node, first``: set size, set identity and first n-grams per document."""
+    """``doc_id, size, node, rare, often`` per document: set size, set identity, first n-grams.
+
+    Those in the list of frequent n-grams are kept apart from the others.
+    """
     frequent, counts = _frequent(docs, words, percent)
 
-    @F.pandas_udf("struct<size:long,node:long,first:array<long>>")
+    @F.pandas_udf("struct<size:long,node:long,rare:array<long>,often:array<long>>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         shingle, rows = _shingler(words), []
         for text in texts:
             own = shingle(text)
             if not len(own):
-                rows.append((0, None, None))
+                rows.append((0, None, None, None))
                 continue
-            node = xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63)
             often = np.zeros(len(own), dtype=np.int64)
             if len(frequent):
                 at = np.searchsorted(frequent, own) % len(frequent)
                 often = np.where(frequent[at] == own, counts[at], 0)
             order = np.argsort(often, kind="stable")  # ties stay in the order of the hashes
-            rows.append((len(own), node, own[order[:prefix_length(len(own), percent)]]))
-        out = pd.DataFrame(rows, columns=["size", "node", "first"])
+            first = order[:prefix_length(len(own), percent)]
+            known = int(np.searchsorted(often[first], 1))
+            rows.append((len(own), node_of(own), own[first[:known]], own[first[known:]]))
+        out = pd.DataFrame(rows, columns=["size", "node", "rare", "often"])
         return out.assign(node=pd.array([row[1] for row in rows], dtype="Int64"))
 
     return docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*")
@@ -181,13 +211,12 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     very many candidates is compared by many tasks.
     """
     trees = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / TREE_SETS).alias("trees"))
-    dealt = pairs.join(trees, "a").withColumn("tree", F.pmod(F.xxhash64("b"), "trees"))
-    candidates = dealt.join(sets, dealt["b"] == sets["node"]).select(
-        "a", "tree", F.lit(False).alias("is_query"), "b", "packed")
-    queries = (trees.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))
-                            .alias("tree"))
-               .join(sets, F.col("a") == sets["node"])
-               .select("a", "tree", F.lit(True).alias("is_query"), F.col("a").alias("b"), "packed"))
+    candidates = pairs.join(trees, "a").select(
+        "a", F.pmod(F.xxhash64("b"), "trees").alias("tree"), F.lit(False).alias("is_query"),
+        F.col("b").alias("node"))
+    queries = trees.select(
+        "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)).alias("tree"),
+        F.lit(True).alias("is_query"), F.col("a").alias("node"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for (a, _), query, members, packed in _groups(batches):
@@ -196,8 +225,9 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             if found:
                 yield pd.DataFrame({"a": a, "b": [members[k] for k in found]})
 
-    return (candidates.unionByName(queries).repartition("a", "tree")
-            .sortWithinPartitions("a", "tree", F.desc("is_query"), "b")
+    return (candidates.unionByName(queries).join(sets, "node")
+            .select("a", "tree", "is_query", "node", "packed").repartition("a", "tree")
+            .sortWithinPartitions("a", "tree", F.desc("is_query"), "node")
             .mapInPandas(search, "a long, b long"))
 
 
@@ -222,11 +252,14 @@ def _packed_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = _shingler(words)
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"],
-                                "packed": [pack_set(shingle(t)) for t in batch["text"]]})
+            sets = [shingle(text) for text in batch["text"]]
+            # Of rows that share an id, only those with the set looked for count.
+            own = [(node, pack_set(s)) for node, s in zip(batch["node"], sets)
+                   if node_of(s) == node]
+            yield pd.DataFrame(own, columns=["node", "packed"])
 
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["node"])
-    return rows.select("node", "text").mapInPandas(build, "node long, packed binary")
+    return (docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text")
+            .mapInPandas(build, "node long, packed binary"))
 
 
 def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -238,18 +271,27 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     """
     described = checkpointed(_with_prefixes(docs, words, percent))
     usable = described.where("size > 0 and doc_id is not null")
-    first = usable.select("node", "size", F.explode("first").alias("shingle"))
-    shared = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    # One row per set and n-gram that some other document has among its first ones, too.
-    common = checkpointed(first.join(shared, "shingle").distinct())
-
-    leaders = common.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("z"))
-    tries = (common.join(leaders.where("a < z"), "shingle").where("node > a")
-             .groupBy("node", "a").agg(F.count(F.lit(1)).alias("n"))
+    # One row per set and n-gram that another document has among its first ones, too. Frequent
+    # ones are known to be; what is left to count comes in small groups. Sets that share fewer
+    # with all others together than a similar one would are linked with nothing.
+    others = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    common = (usable.select("node", "size", F.explode("rare").alias("shingle"))
+              .withColumn("n", others).where("n > 1").drop("n")
+              .unionByName(usable.select("node", "size", F.explode("often").alias("shingle")))
+              .distinct())
+    least = must_share_column(F.floor(F.col("size") * percent / 100))
+    enough = common.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= least).select("node", (F.col("n") / F.col("size")).alias("shared"))
+    common = checkpointed(common.join(enough, "node"))
+
+    # The set with the fewest n-grams of its own leads: in a group of edited copies, the original.
+    leaders = common.groupBy("shingle").agg(F.max_by("node", F.struct("shared", "node")).alias("a"))
+    tries = (common.join(leaders, "shingle").where("node <> a")
+             .groupBy("node", "size", "a").agg(F.count(F.lit(1)).alias("n")).where(
+                 F.col("n") >= least)
              .groupBy("node").agg(F.max_by("a", F.struct("n", "a")).alias("a")))
     chosen = (usable.select("doc_id", "node")
-              .join(common.join(leaders.where("a < z"), "shingle").select("node").distinct(),
-                    "node", "left_semi")
+              .join(common.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     sets = checkpointed(_packed_sets(docs, chosen, words))
     links = checkpointed(_compare(tries.select("a", F.col("node").alias("b")), sets, percent))
@@ -264,9 +306,12 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     pairs = (left.join(right, "shingle")
              .where((F.col("group") != F.col("group_b")) & (F.col("node") < F.col("b"))
                     & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")))
-             .select(F.col("node").alias("a"), "b").distinct())
-    more = checkpointed(_compare(pairs, sets, percent))
-    groups = smallest_members(links.unionByName(more)) if more.head(1) else groups
+             .groupBy(F.col("node").alias("a"), "b", F.least("size", "size_b").alias("size"))
+             .agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") >= must_share_column(F.col("size"))).select("a", "b"))
+    pairs = checkpointed(pairs)
+    if pairs.head(1):
+        groups = smallest_members(links.unionByName(_compare(pairs, sets, percent)))
 
     members = _with_group(usable.select("doc_id", "node"), groups)
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
