@@ -124,4 +124,4 @@ def mix(docs: DataFrame, size: Column, weights: Mapping[str | None, float] | Non
     return (placed.join(F.broadcast(plan), source.eqNullSafe(F.col("_key")))
             .withColumn("mix_pass", F.explode(passes))
             .withColumn("mix_slot", slot.cast("long")).where(F.col("mix_slot") <= last)
-            .withColumn("mix_pass", F.col("mix_pass").cast("int")).drop(*_NAMES))
+            .select(*docs.columns, "mix_slot", F.col("mix_pass").cast("int").alias("mix_pass")))
