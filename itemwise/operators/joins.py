@@ -2,9 +2,9 @@
 
 Per-table facts (modal wave, item count, refusal) have one row per study table,
 so they are usually tiny next to the responses. They are broadcast only after
-their size has been measured against the session's broadcast threshold; past it
-the join falls back to a shuffle join, where adaptive execution still splits a
-skewed table across tasks.
+their size has been measured against the session's broadcast threshold. Past it
+the join shuffles, with the rows of each key dealt to several tasks, so a table
+that holds a large share of all rows is joined and passed on in parts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from itemwise.session import shared_dir
 _FALLBACK_LIMIT = 10 * 1024 * 1024
 
 
+#: Tasks that share the rows of one key when both sides are shuffled.
+SALTS = 16
+_SALT = "_salt"
+
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
           "g": 1 << 30, "gb": 1 << 30}
 
@@ -80,4 +84,19 @@ def join_measured(big: DataFrame, small: DataFrame, on, how: str = "inner",
     limit = broadcast_limit(spark)
     if 0 <= limit and size_bytes <= limit:
         return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return _salted_join(big, small, [on] if isinstance(on, str) else list(on), how)
+
+
+def _salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Shuffle join on ``on`` and a salt taken from the row; ``small`` is copied per salt.
+
+    Each row of ``big`` meets one copy, so any join type that keeps to ``big`` is unchanged.
+    """
+    plain = [f.name for f in big.schema.fields
+             if f.name not in on and isinstance(f.dataType, T.AtomicType)][:3]
+    if not plain:
+        return big.join(small, on, how)
+    salted = big.withColumn(_SALT, F.pmod(F.xxhash64(*plain), F.lit(SALTS)))
+    copies = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"),
+                                                          F.lit(SALTS - 1).cast("long"))))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)

@@ -10,7 +10,8 @@ from itemwise.operators.catalog import ITEMS_SUFFIX, MAIN, text_companions
 from itemwise.operators.ranking import global_rank
 
 TABLE = "table_name"
-_SKIP = {TABLE, "row_no"}
+#: Not variables of a study: its name, the load order and the answer before coercion.
+_SKIP = {TABLE, "row_no", "resp_raw"}
 
 
 def union_listings(listing: DataFrame, source: str = MAIN) -> DataFrame:

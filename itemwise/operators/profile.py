@@ -2,8 +2,8 @@
 
 These are the statistics the catalog searches on. ``n_responses`` counts
 readable responses; the distinct counts ignore nulls; ``density`` is the share
-of (respondent, item) pairs with a readable response. One grouped pass with
-partially aggregated distinct counts serves all tables at once.
+of (respondent, item) pairs with a readable response. Responses are first counted
+per (table, respondent, item); respondents, items and pairs follow from these counts.
 """
 
 from __future__ import annotations
@@ -16,20 +16,29 @@ from itemwise.operators.catalog import first_rows, name_key
 from itemwise.sources.versions import publish
 
 TABLE = "table_name"
-_SKIP = {TABLE, "row_no"}
+#: Not variables of a study: its name, the load order and the answer before coercion.
+_SKIP = {TABLE, "row_no", "resp_raw"}
 
 
 def profile_tables(responses: DataFrame) -> DataFrame:
     """The seven published statistics per table, as column ``table``."""
     num = to_number(F.col("resp"), responses.schema["resp"].dataType)
-    answered = num.isNotNull() & F.col("id").isNotNull() & F.col("item").isNotNull()
-    agg = responses.groupBy(TABLE).agg(
-        F.count(num).alias("n_responses"),
-        F.count_distinct(F.col("id")).alias("n_participants"),
-        F.count_distinct(F.col("item")).alias("n_items"),
-        F.count_distinct(num).alias("n_categories"),
-        F.count_distinct(F.when(answered, F.col("id")), F.when(answered, F.col("item")))
-        .alias("_pairs"))
+    slots = responses.groupBy(TABLE, "id", "item").agg(F.count(num).alias("n"))
+
+    def distinct(column: str, name: str) -> DataFrame:
+        return (slots.where(F.col(column).isNotNull()).select(TABLE, column).distinct()
+                .groupBy(TABLE).agg(F.count(F.lit(1)).alias(name)))
+
+    pair = (F.col("n") > 0) & F.col("id").isNotNull() & F.col("item").isNotNull()
+    totals = slots.groupBy(TABLE).agg(F.sum("n").alias("n_responses"),
+                                      F.count_if(pair).alias("_pairs"))
+    categories = (responses.select(TABLE, num.alias("_num")).where("_num is not null").distinct()
+                  .groupBy(TABLE).agg(F.count(F.lit(1)).alias("n_categories")))
+    agg = totals
+    for part in (distinct("id", "n_participants"), distinct("item", "n_items"), categories):
+        part = part.withColumnRenamed(TABLE, "_table")
+        agg = agg.join(part, F.col(TABLE).eqNullSafe(F.col("_table")), "left").drop("_table")
+    agg = agg.fillna(0, ["n_participants", "n_items", "n_categories"])
     cells = F.col("n_participants") * F.col("n_items")
     return agg.select(
         F.col(TABLE).alias("table"), "n_responses", "n_participants", "n_items", "n_categories",

@@ -229,8 +229,10 @@ def layout(cells: DataFrame, label_bytes: int) -> DataFrame:
 
     Each respondent's cells become one ``label -> value`` map (at most the
     table's width), grouped on the ``(table, id)`` partitioning the density
-    step already produced; the map is then read at every label of the table's
-    sorted label list, broadcast only when the labels' measured bytes allow it.
+    step already produced. Its entries are given out as they are, and null cells added
+    for the labels of the table's list that it lacks, so the work grows with the number of
+    cells and not with the square of the width. The list is broadcast only when the labels'
+    measured bytes allow it.
     """
     per_id = respondent_maps(cells, "_cells")
     # Derived from the maps, not from the cells, so both branches share one plan
@@ -238,8 +240,12 @@ def layout(cells: DataFrame, label_bytes: int) -> DataFrame:
     labels = (per_id.select(TABLE, F.explode(F.map_keys("_cells")).alias("label"))
               .groupBy(TABLE).agg(F.array_sort(F.collect_set("label")).alias("_labels")))
     spread = join_measured(per_id, labels, TABLE, size_bytes=label_bytes)
-    return spread.select(TABLE, "id", F.explode("_labels").alias("item"), "_cells") \
-        .select(TABLE, "id", "item", F.col("_cells")[F.col("item")].alias("value"))
+    value = per_id.schema["_cells"].dataType.valueType
+    unanswered = F.transform(F.array_except("_labels", F.map_keys("_cells")), lambda label: F.struct(
+        label.alias("key"), F.lit(None).cast(value).alias("value")))
+    cell = F.explode(F.concat(F.map_entries("_cells"), unanswered)).alias("_cell")
+    return spread.select(TABLE, "id", cell).select(
+        TABLE, "id", F.col("_cell.key").alias("item"), F.col("_cell.value").alias("value"))
 
 
 def response_matrix(responses: DataFrame, method: str = "mean", wave="modal",
@@ -307,12 +313,14 @@ def refused_tables(responses: DataFrame) -> DataFrame:
 def pivot_matrix(matrix: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """Wide layout of one table's long matrix: ``id`` then one column per label.
 
-    Labels are sorted as text (``1, 10, 2``) unless given. Columns are named by
+    Labels are sorted as text (``1, 10, 2``) unless given; to find them, the matrix is stored
+    once and read twice. Columns are named by
     position first and renamed afterwards, so labels such as ``a.b`` or ``id``
     and labels differing only in case stay distinct; a label equal to ``id`` or
     to an earlier column gets a ``_2``, ``_3`` suffix.
     """
     if labels is None:
+        matrix = checkpointed(matrix)
         labels = [r[0] for r in matrix.select("item").distinct().orderBy("item").collect()]
     index = {label: i for i, label in enumerate(labels)}
     slots = F.create_map(*[x for label, i in index.items() for x in (F.lit(label), F.lit(i))]) \

@@ -48,6 +48,13 @@ def fetch_many(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.fetch_many(store.responses(), store.listing(), _main_requests(store))
 
 
+def missing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies with responses that cannot be fetched from main because it does not list them."""
+    store = TableStore(spark, data_dir)
+    asked = store.responses().select(F.col(reshape.TABLE).alias("name")).distinct()
+    return loading.missing_tables(asked, store.listing())
+
+
 def fetch_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default mean matrix of every main-listed, untimestamped table, in long form."""
     store = TableStore(spark, data_dir)
@@ -87,6 +94,9 @@ def export_table_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 _COERCED = f"""SELECT row_no, table_name, id, item, {num_sql()} AS resp, resp AS resp_raw, wave, rater,
        date, CASE WHEN isnan(rt) THEN NULL ELSE rt END AS rt, cov_age, cov_group FROM responses"""
 
+MISSING_TABLES_SQL = """SELECT DISTINCT table_name AS name, 'not found' AS reason FROM responses
+WHERE table_name NOT IN (SELECT name FROM table_listing WHERE source = 'main' AND name IS NOT NULL)"""
+
 INGEST_RESPONSES_SQL = _COERCED
 
 FETCH_TABLE_SQL = _COERCED + f"""

@@ -58,10 +58,10 @@ def refused_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.refused_tables(TableStore(spark, data_dir).responses())
 
 
-def pivot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide mean matrix of the pooled classroom panel: id, then one column per label."""
+def pivot_matrix(spark: SparkSession, data_dir: str, study: str = PIVOT_TABLE) -> DataFrame:
+    """Wide mean matrix of one study: id, then one column per label."""
     responses = TableStore(spark, data_dir).responses()
-    one = responses.where(F.col(reshape.TABLE) == PIVOT_TABLE)
+    one = responses.where(F.col(reshape.TABLE) == study)
     matrix = reshape.response_matrix(one, "mean").drop(reshape.TABLE)
     return reshape.pivot_matrix(matrix)
 

@@ -45,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if not value and spark.sparkContext.master.startswith("local"):
+    if not value and spark.sparkContext.master.split("[")[0] == "local":
         # One machine: its own disk is shared by every executor thread.
         value = tempfile.mkdtemp(prefix="itemwise-")
         spark.sparkContext.setCheckpointDir(value)

@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from itemwise.operators.catalog import name_key
 from itemwise.sources.versions import VERSION, next_version_path, versions
@@ -29,9 +29,9 @@ def _log(spark: SparkSession, path: str, schema) -> DataFrame | None:
     done = versions(spark, path)
     if not done:
         return None
-    parts = [spark.read.schema(schema).parquet(f"{path}/{VERSION}={v}")
-             .withColumn(VERSION, F.lit(v)) for v in done]
-    return reduce(DataFrame.unionByName, parts)
+    numbered = StructType([*schema.fields, StructField(VERSION, IntegerType())])
+    return (spark.read.schema(numbered).option("basePath", path)
+            .parquet(*[f"{path}/{VERSION}={v}" for v in done]))
 
 
 def read_catalog(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -71,7 +71,7 @@ def refresh_catalog(fresh: DataFrame, path: str) -> tuple[DataFrame, int]:
     delta = changes(fresh, current).persist()
     appended = delta.count()
     if appended:
-        delta.coalesce(max(1, min(appended // 100_000, 64))).write.mode("errorifexists") \
+        delta.hint("rebalance").write.mode("errorifexists") \
             .parquet(next_version_path(spark, path))
     delta.unpersist()
     return read_catalog(spark, path, fresh.schema), appended

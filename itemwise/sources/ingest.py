@@ -1,10 +1,10 @@
 """Ingest raw stacked responses into a dataset partitioned by study table.
 
-Only the partitions of tables present in the input are replaced, so
-re-running an interrupted ingest rewrites those tables whole and every input
-row ends up in the dataset exactly once. Replaced partitions are not deleted:
-they are moved to a sibling folder ``<target>.replaced-<id>`` before the new
-rows are appended. Rows are rebalanced by table before writing: small tables
+Only the partitions of tables present in the input are replaced. All new rows are
+first written to a sibling folder ``<target>.incoming-<id>``; only when that has
+succeeded are the partitions swapped, one rename each, so a failed write leaves the
+dataset as it was and a rerun leaves every input row in it exactly once. Replaced
+partitions are not deleted but moved to ``<target>.replaced-<id>``. Rows are rebalanced by table before writing: small tables
 share few files while the adaptive planner splits a very large table over
 several tasks.
 """
@@ -20,34 +20,26 @@ from itemwise.operators.reshape import REQUIRED, check_columns
 from itemwise.sources.loading import TABLE, coerce
 
 
-def _set_aside_partitions(spark: SparkSession, target: str, tables: DataFrame) -> str | None:
-    """Move the existing partitions of ``tables`` out of ``target``; returns where to.
-
-    Only partition folder names are listed (one per stored table) and only the
-    distinct incoming table names reach the driver.
-    """
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(target)
+def _swap_partitions(spark: SparkSession, staged: str, target: str) -> None:
+    """Move every partition folder of ``staged`` into ``target``, and what it replaces aside."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base, source = path(target), path(staged)
+    aside = path(f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}")
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    prefix = f"{TABLE}="
-    stored = {utils.unescapePathName(s.getPath().getName()[len(prefix):]): s.getPath()
-              for s in fs.listStatus(base)
-              if s.isDirectory() and s.getPath().getName().startswith(prefix)}
-    if not stored:
-        return None
-    incoming = {r[0] for r in tables.collect()}
-    moving = [stored[name] for name in sorted(incoming & set(stored))]
-    if not moving:
-        return None
-    aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex}")
-    fs.mkdirs(aside)
-    for path in moving:
-        if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(aside, path.getName())):
-            raise OSError(f"could not move {path.toString()} aside to {aside.toString()}")
-    return aside.toString()
+    fs.mkdirs(base)
+
+    def move(old, new) -> None:
+        if not fs.rename(old, new):
+            raise OSError(f"could not move {old.toString()} to {new.toString()}")
+
+    for status in fs.listStatus(source):
+        name = status.getPath().getName()
+        if not name.startswith(f"{TABLE}="):
+            continue
+        if fs.exists(path(base, name)):
+            fs.mkdirs(aside)
+            move(path(base, name), path(aside, name))
+        move(status.getPath(), path(base, name))
 
 
 def ingest_responses(responses: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
@@ -59,8 +51,8 @@ def ingest_responses(responses: DataFrame, target: str, fmt: str = "parquet") ->
     coerced = coerce(responses)
     spark = responses.sparkSession
     tables = responses.select(TABLE).distinct()
-    _set_aside_partitions(spark, target, tables)
-    (coerced.hint("rebalance", TABLE).write.mode("append")
-     .partitionBy(TABLE).format(fmt).save(target))
+    staged = f"{target.rstrip('/')}.incoming-{uuid.uuid4().hex}"
+    coerced.hint("rebalance", TABLE).write.partitionBy(TABLE).format(fmt).save(staged)
+    _swap_partitions(spark, staged, target)
     written = spark.read.schema(coerced.schema).format(fmt).load(target)
     return join_measured(written, tables, TABLE, "left_semi").select(*coerced.columns)

@@ -8,6 +8,7 @@ single values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemwise.operators import catalog as catalogs
 from itemwise.operators import citations, diagnostics, listing, reshape, search
@@ -15,6 +16,7 @@ from itemwise.operators.dedup import dedup_responses
 from itemwise.operators.joins import join_measured
 from itemwise.sources import TableStore, loading
 from itemwise.sources.export import ExportResult, export_table, write_text_file
+from itemwise.sources.versions import read_latest
 
 # describe() facets: catalog columns counted as whole cells.
 TAG_FACETS = ("age_range", "child_age", "construct_type", "construct_name", "sample",
@@ -23,10 +25,16 @@ NUMERIC_FACETS = search.NUMERIC_CRITERIA + ("density",)
 
 
 class Warehouse:
-    """The tables of one warehouse folder, with search, loading, reshaping and citing."""
+    """The tables of one warehouse folder, with search, loading, reshaping and citing.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    ``statistics`` names a folder of published statistics (``profile.publish_stats``); the
+    catalog then shows the latest of them instead of the warehouse's own table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 statistics: str | None = None):
         self.spark = spark
+        self.statistics = statistics
         self.store = TableStore(spark, root, fmt)
 
     # Discovery -----------------------------------------------------------------------
@@ -39,7 +47,9 @@ class Warehouse:
 
     def catalog(self) -> DataFrame:
         s = self.store
-        return catalogs.build_catalog(s.listing(), s.stats(), s.tags(), s.biblio())
+        published = read_latest(self.spark, self.statistics) if self.statistics else None
+        return catalogs.build_catalog(s.listing(), s.stats() if published is None else published,
+                                      s.tags(), s.biblio())
 
     def search(self, **criteria) -> DataFrame:
         """Names (and rank) of catalog tables meeting all criteria; density 0.5-1 by default."""
@@ -91,8 +101,11 @@ class Warehouse:
     # Loading and reshaping ------------------------------------------------------------
 
     def fetch(self, names, dedup: bool = False, wide: bool = False,
-              layout: str = "long") -> DataFrame:
-        """Coerced rows of the named main tables, stacked; optionally de-duplicated and reshaped.
+              layout: str = "long", source: str = loading.MAIN) -> DataFrame:
+        """Coerced rows of the named tables, stacked; optionally de-duplicated and reshaped.
+
+        ``source`` is ``main``, ``sim`` or ``comp``. Names it does not list give no rows; see
+        :meth:`not_found`.
 
         ``wide=True`` gives the default mean matrix, in long form or, with
         ``layout="map"``, as one label-to-value map per respondent.
@@ -102,8 +115,8 @@ class Warehouse:
         requested = names if isinstance(names, DataFrame) else loading.name_frame(self.spark, names)
         responses, listed = self.store.responses(), self.store.listing()
         if not dedup and not wide:
-            return loading.fetch_many(responses, listed, requested)
-        found = loading.requested_tables(requested, listed).withColumnRenamed("name", reshape.TABLE)
+            return loading.fetch_many(responses, listed, requested, source)
+        found = loading.requested_tables(requested, listed, source).withColumnRenamed("name", reshape.TABLE)
         rows = join_measured(responses, found, reshape.TABLE, "left_semi").select(*responses.columns)
         if dedup:
             rows = dedup_responses(rows)
@@ -113,6 +126,24 @@ class Warehouse:
             return reshape.response_maps(rows, "mean")
         return reshape.response_matrix(rows, "mean")
 
+    def not_found(self, names, source: str = loading.MAIN) -> DataFrame:
+        """The requested names that ``source`` does not list."""
+        requested = names if isinstance(names, DataFrame) else loading.name_frame(self.spark, names)
+        return loading.missing_tables(requested, self.store.listing(), source)
+
+    def wide_table(self, name: str, dedup: bool = False, source: str = loading.MAIN) -> DataFrame:
+        """One table as ``id`` and a column per item, filled with mean responses.
+
+        Raises for a name that is not listed and for a table with timestamped answers.
+        """
+        if self.not_found([name], source).head(1):
+            raise ValueError(f"table {name!r} is not listed in {source!r}")
+        rows = self.store.responses().where(F.col(reshape.TABLE) == name)
+        if reshape.refused_tables(rows).head(1):
+            raise reshape.ReshapeError(f"table {name!r} has timestamped responses (date column)")
+        matrix = reshape.response_matrix(dedup_responses(rows) if dedup else rows, "mean")
+        return reshape.pivot_matrix(matrix.drop(reshape.TABLE))
+
     @staticmethod
     def response_matrix(responses: DataFrame, method: str = "mean", wave="modal",
                         density_threshold: float | None = 0.1) -> DataFrame:

@@ -1,6 +1,7 @@
 """A hot table and a hot respondent: results equal a brute-force computation."""
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -147,3 +148,15 @@ def test_item_profile_on_hot_keys(spark, skewed):
     for key, value in expected.items():
         assert got[key][:4] == value[:4], key
         assert got[key][4] == pytest.approx(value[4]), key
+
+
+def test_rows_of_one_table_are_dealt_out_without_a_broadcast(spark, skewed):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matrix = reshape.response_matrix(skewed, "mean")
+        plan = matrix._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(table_name#\d+, _salt", plan)
+        assert re.search(r"hashpartitioning\(table_name#\d+, id#\d+", plan)
+        assert matrix.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

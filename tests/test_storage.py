@@ -38,6 +38,17 @@ def test_ingest_writes_each_row_once_and_only_its_partitions(spark, scratch, res
     assert row["resp"] == 3.0 and row["rt"] is None
 
 
+def test_failed_ingest_leaves_the_dataset_as_it_was(spark, scratch, responses):
+    target = os.path.join(scratch, "responses")
+    ingest_responses(responses, target)
+    broken = responses.withColumn("item", F.raise_error(F.lit("lost input")).cast("string"))
+    with pytest.raises(Exception, match="lost input"):
+        ingest_responses(broken, target)
+    assert spark.read.parquet(target).count() == 4
+    ingest_responses(responses, target)
+    assert spark.read.parquet(target).count() == 4
+
+
 def test_ingest_names_every_missing_column(spark, scratch, responses):
     target = os.path.join(scratch, "never")
     with pytest.raises(ReshapeError, match="id, resp"):

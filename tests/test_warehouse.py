@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from itemwise.operators.reshape import ReshapeError
+from itemwise.sources.versions import publish
 from itemwise.warehouse import Warehouse
 
 
@@ -65,3 +67,35 @@ def test_waves_coverage_and_maps(wh):
     one = wh.store.responses().where(F.col("table_name") == "pooled_classroom_panel")
     maps = wh.response_maps(one)
     assert maps.count() == wh.response_matrix(one).select("id").distinct().count()
+
+
+def test_other_sources_and_names_not_found(wh):
+    rows = wh.store.responses().select(F.col("table_name").alias("name")).distinct()
+    sim = rows.join(wh.store.listing().where("source = 'sim'"), "name", "left_semi").first()["name"]
+    assert wh.fetch(sim, source="sim").count() > 0
+    assert [r["name"] for r in wh.not_found([sim, "no_such_study"], "sim").collect()] == [
+        "no_such_study"]
+
+
+def test_wide_table(wh):
+    wide = wh.wide_table("pooled_classroom_panel")
+    long_form = wh.fetch("pooled_classroom_panel", wide=True)
+    assert wide.count() == long_form.select("id").distinct().count()
+    assert len(wide.columns) == 1 + long_form.select("item").distinct().count()
+    with pytest.raises(ValueError, match="no_such_study"):
+        wh.wide_table("no_such_study")
+    listed = wh.store.listing().where("source = 'main'").select("name").distinct()
+    timed = (wh.store.responses().where("date is not null")
+             .join(listed, F.col("table_name") == F.col("name"), "left_semi").first())
+    with pytest.raises(ReshapeError, match=timed["table_name"]):
+        wh.wide_table(timed["table_name"])
+
+
+def test_catalog_shows_the_latest_published_statistics(spark, data_root, scratch):
+    folder = os.path.join(scratch, "stats")
+    wh = Warehouse(spark, os.path.join(data_root, "sf0.001"), statistics=folder)
+    own = wh.store.stats()
+    for count in (11, 22):
+        publish(own.withColumn("n_responses", F.lit(count).cast("long")), folder)
+    shown = {r["n_responses"] for r in wh.catalog().select("n_responses").distinct().collect()}
+    assert shown - {None} == {22}
