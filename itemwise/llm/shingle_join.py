@@ -34,6 +34,8 @@ from itemwise.operators.joins import checkpointed
 MAX_FREQUENT = 100_000
 FREQUENT_FROM = 8
 SHARE_OF_SET = 50
+#: Bounds the list of hashed ids sent to every task; it affects speed, not results.
+ID_SLOTS = 1 << 20
 #: Candidates compared with one set in one prefix tree.
 TREE_SETS = 256
 
@@ -96,6 +98,34 @@ def must_share_column(size: Column) -> Column:
     return F.floor(size / SHARE_OF_SET) + 1
 
 
+def prefix_length_column(size: Column, percent: int) -> Column:
+    return F.least(size, size - F.ceil(size * percent / 100) + must_share_column(size))
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar, by their sizes and the n-grams that no other set has.
+
+    ``a`` and ``b`` are prefixes of the columns ``size``, ``own`` and ``whole``. An n-gram that
+    only one set has among its first ones may still be a later one of a set that is not ``whole``.
+    """
+    def others(one: str, two: str) -> Column:
+        return F.col(one + "size") - F.when(F.col(two + "whole"), F.col(one + "own")).otherwise(0)
+
+    most = F.least(others(a, b), others(b, a))
+    return 100 * most >= percent * (F.col(a + "size") + F.col(b + "size") - most)
+
+
+def _share_enough(n: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` that share ``n`` first n-grams can be similar.
+
+    The set whose first n-grams end earlier in the order shares no others of them, so at most
+    ``n`` and all its later ones are common to both.
+    """
+    most = n + F.greatest(a - prefix_length_column(a, percent),
+                          b - prefix_length_column(b, percent))
+    return 100 * most >= percent * (a + b - most)
+
+
 def node_of(shingles: np.ndarray) -> int:
     """Equal for equal sets."""
     return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
@@ -258,7 +288,11 @@ def _packed_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                    if node_of(s) == node]
             yield pd.DataFrame(own, columns=["node", "packed"])
 
-    return (docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text")
+    # Most texts that are not chosen are left out before the shuffle, by a hash of their id.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    slots = chosen.select(slot).distinct()
+    likely = docs.select("doc_id", "text", slot).join(F.broadcast(slots), "slot", "left_semi")
+    return (likely.join(chosen, "doc_id").select("node", "text")
             .mapInPandas(build, "node long, packed binary"))
 
 
@@ -271,29 +305,38 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     """
     described = checkpointed(_with_prefixes(docs, words, percent))
     usable = described.where("size > 0 and doc_id is not null")
-    # One row per set and n-gram that another document has among its first ones, too. Frequent
-    # ones are known to be; what is left to count comes in small groups. Sets that share fewer
-    # with all others together than a similar one would are linked with nothing.
-    others = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    # One row per set and n-gram that another set has among its first ones, too. Frequent ones
+    # are known to be; what is left to count comes in small groups. Sets that share fewer with
+    # all others together than a similar one would are linked with nothing.
+    same = Window.partitionBy("shingle")
     common = (usable.select("node", "size", F.explode("rare").alias("shingle"))
-              .withColumn("n", others).where("n > 1").drop("n")
-              .unionByName(usable.select("node", "size", F.explode("often").alias("shingle")))
+              .withColumn("other", F.min("node").over(same) < F.max("node").over(same))
+              .where("other").select("node", "size", "shingle", F.lit(False).alias("often"))
+              .unionByName(usable.select("node", "size", F.explode("often").alias("shingle"),
+                                         F.lit(True).alias("often")))
               .distinct())
     least = must_share_column(F.floor(F.col("size") * percent / 100))
-    enough = common.groupBy("node", "size").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= least).select("node", (F.col("n") / F.col("size")).alias("shared"))
-    common = checkpointed(common.join(enough, "node"))
+    # Sets whose first n-grams reach the frequent ones have all their rare ones among the first.
+    facts = common.groupBy("node", "size").agg(
+        F.count(F.lit(1)).alias("n"), F.max("often").alias("whole")).where(
+            F.col("n") >= least).select(
+                "node", "whole",
+                (prefix_length_column(F.col("size"), percent) - F.col("n")).alias("own"))
+    common = checkpointed(common.drop("often").join(facts, "node"))
 
     # The set with the fewest n-grams of its own leads: in a group of edited copies, the original.
-    leaders = common.groupBy("shingle").agg(F.max_by("node", F.struct("shared", "node")).alias("a"))
-    tries = (common.join(leaders, "shingle").where("node <> a")
-             .groupBy("node", "size", "a").agg(F.count(F.lit(1)).alias("n")).where(
-                 F.col("n") >= least)
+    leaders = common.groupBy("shingle").agg(F.max(F.struct(
+        (-F.col("own") / F.col("size")).alias("rank"), "node", "size", "own", "whole")).alias("a"))
+    tries = (common.join(leaders, "shingle")
+             .where((F.col("node") != F.col("a.node")) & _may_link("", "a.", percent))
+             .groupBy("node", "size", F.col("a.node").alias("a"), F.col("a.size").alias("size_a"))
+             .agg(F.count(F.lit(1)).alias("n"))
+             .where(_share_enough(F.col("n"), F.col("size"), F.col("size_a"), percent))
              .groupBy("node").agg(F.max_by("a", F.struct("n", "a")).alias("a")))
     chosen = (usable.select("doc_id", "node")
               .join(common.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    sets = checkpointed(_packed_sets(docs, chosen, words))
+    sets = checkpointed(_packed_sets(docs, checkpointed(chosen), words))
     links = checkpointed(_compare(tries.select("a", F.col("node").alias("b")), sets, percent))
     groups = smallest_members(links)
 
@@ -301,14 +344,15 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     open_shingles = (grouped.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h"))
                      .where("g < h").select("shingle"))
     left = checkpointed(grouped.join(open_shingles, "shingle", "left_semi"))
-    right = left.select("shingle", F.col("node").alias("b"), F.col("size").alias("size_b"),
-                        F.col("group").alias("group_b"))
+    right = left.select("shingle", F.struct("node", "size", "own", "whole", "group").alias("b"))
     pairs = (left.join(right, "shingle")
-             .where((F.col("group") != F.col("group_b")) & (F.col("node") < F.col("b"))
-                    & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")))
-             .groupBy(F.col("node").alias("a"), "b", F.least("size", "size_b").alias("size"))
+             .where((F.col("group") != F.col("b.group")) & (F.col("node") < F.col("b.node"))
+                    & _may_link("", "b.", percent))
+             .groupBy(F.col("node").alias("a"), F.col("b.node").alias("b"), "size",
+                      F.col("b.size").alias("size_b"))
              .agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") >= must_share_column(F.col("size"))).select("a", "b"))
+             .where(_share_enough(F.col("n"), F.col("size"), F.col("size_b"), percent))
+             .select("a", "b"))
     pairs = checkpointed(pairs)
     if pairs.head(1):
         groups = smallest_members(links.unionByName(_compare(pairs, sets, percent)))
