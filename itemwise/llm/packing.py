@@ -10,6 +10,7 @@ all pieces.
 from __future__ import annotations
 
 import zlib
+from array import array
 from functools import cache
 
 import numpy as np
@@ -24,19 +25,28 @@ SEPARATOR = 0
 PIECES_PER_GROUP = 8192
 DOCS_AT_ONCE = 200
 
+#: ASCII punctuation, but for apostrophes and the first character of special tokens.
+_PUNCTUATION = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
+
+
+def _only_letters(word: str) -> bool:
+    """Whether all characters are letters in lower case, too."""
+    return word.isalpha() and "\u0130" not in word
+
 
 class WordTokenizer:
     """Token ids of texts, encoding each white-space separated word once.
 
-    For tokenizers that drop white space, where a word's ids do not depend on its
-    neighbours. Ids are little-endian unsigned 32-bit integers. Known words are forgotten
-    when ``max_words`` of them are held.
+    For lower-casing tokenizers that drop white space and split letters from punctuation, so
+    that a word's ids do not depend on its neighbours. Ids are little-endian unsigned 32-bit
+    integers. Known words are forgotten when ``max_words`` of them are held.
     """
 
     def __init__(self, path: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._max_words = max_words
         self._known: dict[bytes, bytes] = {}
 
@@ -50,7 +60,31 @@ class WordTokenizer:
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words as one text; each id belongs to the word it starts in."""
+        """Encode new words; punctuation after letters always gives tokens of its own."""
+        known, other, joined = self._known, set(), []
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            if not stem.isalpha():  # more than ASCII letters
+                if len(stem) == len(word) or not _only_letters(stem.decode()):
+                    other.add(word)
+                    continue
+                if stem not in known:
+                    other.add(stem)
+            elif stem not in known:  # neither normalised nor split any further
+                ids = [token.id for token in self._model.tokenize(stem.lower().decode())]
+                known[stem] = array("I", ids).tobytes()
+            if len(stem) < len(word):
+                end = word[len(stem):]
+                if end not in known:
+                    other.add(end)
+                joined.append((word, stem, end))
+        if other:
+            self._learn_together(list(other))
+        for word, stem, end in joined:
+            known[word] = known[stem] + known[end]
+
+    def _learn_together(self, words: list[bytes]) -> None:
+        """Encode words as one text; each id belongs to the word it starts in."""
         decoded = [word.decode() for word in words]
         found = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
