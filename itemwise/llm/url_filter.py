@@ -1,8 +1,8 @@
 """URL filter: domain rules first, then a word model for hosts that no rule covers.
 
 Host names often join several words. A unigram Viterbi search splits each name into its most
-probable words, counted over the text of all pages, and a multinomial naive Bayes model
-trained on labelled names scores these words together with those of the path.
+probable words, counted over the visible text of all pages, and a multinomial naive Bayes model
+trained on the names listed here scores these words together with those of the path.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,12 @@ free library, free encyclopedia, online dictionary, online course, track and fie
 MAX_NAME = 63  # the longest label a host name may have
 MAX_WORD = 24
 
+MIN_PART = 3  # shorter words than this occur in many longer ones by chance
+
+#: What readers of a page do not see, and addresses such as ``www.example.com/a`` in its text.
+_NOT_PROSE = (r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;"
+              r"|\b[\w-]++[.:/@]++\w[\w.:/@?=&%#-]*+")
+
 _WORD = re.compile("[a-z]+")
 
 
@@ -80,13 +86,15 @@ def train_words(unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES) -> d
     return {w: math.log((bad[w] + 1) / n_bad) - math.log((good[w] + 1) / n_good) for w in known}
 
 
-def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
-    """The most probable words that spell ``name``; unknown ones cost more per letter."""
+def _most_probable(name: str, counts: Mapping[str, int], total: int,
+                   but: str | None = None) -> list[str]:
+    """The most probable words that spell ``name``, with ``but`` taken for an unknown one."""
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
         for start in range(max(0, end - MAX_WORD), end):
-            seen = counts.get(name[start:end], 0)
+            word = name[start:end]
+            seen = counts.get(word, 0) if word != but else 0
             cost = (math.log(total / seen) if seen
                     else math.log(total) + (end - start) * math.log(10))
             options.append((best[start][0] + cost, start))
@@ -99,16 +107,41 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
+def split_name(name: str, counts: Mapping[str, int], total: int,
+               trained: Collection[str] = ()) -> list[str]:
+    """The most probable words that spell ``name``; unknown ones cost more per letter.
+
+    Texts also mention joined names as if they were words. A counted word is therefore split
+    further if it is joined from words that are each ``trained`` or more frequent than itself.
+    """
+    words = []
+    for word in _most_probable(name, counts, total):
+        parts = [word]
+        if word in counts and word not in trained:
+            parts = _most_probable(word, counts, total, but=word)
+        if len(parts) > 1 and all(
+                p in trained or len(p) >= MIN_PART and counts.get(p, 0) > counts[word]
+                for p in parts):
+            words += [w for p in parts for w in split_name(p, counts, total, trained)]
+        else:
+            words.append(word)
+    return words
+
+
 def name_words(names: DataFrame, texts: DataFrame, trained: dict[str, float]) -> DataFrame:
     """``name, words`` for distinct ``names``, split by word counts over all ``texts``.
 
+    ``texts`` have a ``text`` and the names of their ``own`` host, which are not counted in it.
+
     Only the counts of words that occur inside some name are brought together with it, so
     neither the vocabulary nor the names have to fit in one place. A name longer than
     ``MAX_NAME`` cannot be a host's and stays whole.
     """
     spark = names.sparkSession
-    words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
-    counted = words.where(F.length("word").between(1, MAX_WORD)).groupBy("word").agg(
+    prose = F.lower(F.regexp_replace("text", _NOT_PROSE, " "))
+    words = texts.select("own", F.explode(F.split(prose, "[^a-z]+")).alias("word"))
+    counted = words.where(F.length("word").between(1, MAX_WORD)
+                          & ~F.array_contains("own", F.col("word"))).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"))
     # The trained words (a short constant list) are words of the language in any case.
     known = spark.createDataFrame([(w, 1) for w in sorted(trained)], "word string, n long")
@@ -126,7 +159,7 @@ def name_words(names: DataFrame, texts: DataFrame, trained: dict[str, float]) ->
 
     @F.pandas_udf("array<string>")
     def split(name: pd.Series, words: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series([split_name(x, dict(zip(w, c)), total)
+        return pd.Series([split_name(x, dict(zip(w, c)), total, trained)
                           for x, w, c in zip(name, words, counts)])
 
     return found.select("name", split("name", "words", "counts").alias("words"))
@@ -144,10 +177,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     hosts = checkpointed(urls.select("host").distinct())
     # The last label, such as com, is not a name.
-    labels = F.regexp_extract_all(F.regexp_replace("host", r"\.[^.]*$", ""), F.lit("[a-z]+"), F.lit(0))
-    names = hosts.select("host", F.explode(labels).alias("name"))
+    def labels(host: Column) -> Column:
+        return F.regexp_extract_all(F.regexp_replace(host, r"\.[^.]*$", ""), F.lit("[a-z]+"),
+                                    F.lit(0))
+
+    names = hosts.select("host", F.explode(labels(F.col("host"))).alias("name"))
     words = name_words(names.select("name").distinct(),
-                       pages.select(F.col("html").alias("text")), trained)
+                       pages.select(F.col("html").alias("text"), labels(host).alias("own")), trained)
 
     @F.pandas_udf("double")
     def word_odds(words: pd.Series) -> pd.Series:
