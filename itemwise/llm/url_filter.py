@@ -24,22 +24,45 @@ RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 
 #: Names of sites that a text corpus should not take from, in words.
 UNWANTED_NAMES = """
-adult x, adult videos, free adult cams, sex chat, porn tube, xxx movies, hot cams
-casino win, online casino, free bets, sports betting, poker bonus, slots jackpot, lucky spin
-cheap pills, online pharmacy, buy viagra, weight loss pills, discount meds
-spam farm, link farm, seo links, buy followers, traffic exchange, free traffic
-ads track, ad server, click tracker, pixel track, pop ads, banner ads
-free download crack, keygen serial, warez torrents, free money, win prizes, payday loans
+adult videos, adult dating, adult toys, adult chat, adult movies, live sex, sex chat, sex videos, sex dating
+porn tube, porn videos, free porn, xxx movies, xxx tube, hot cams, live cams, cam girls, nude girls
+nude pics, escort service, escort girls, erotic stories, fetish club, hookup tonight, milf tube
+online casino, casino bonus, casino royal, vip casino, casino slots, best bets, sports bets, bets online
+sports betting, betting tips, betting odds, poker bonus, poker room, slots jackpot, jackpot city
+mega jackpot, lucky spin, spin win, win cash, win big, win prizes, roulette table, bingo bonus
+gambling online, lottery winner, bookmaker odds, blackjack online
+diet pills, sleeping pills, pills online, pills shop, cheap meds, cheap viagra, cheap watches
+cheap replica, buy viagra, buy cialis, online pharmacy, discount meds, discount viagra, weight loss
+keto diet, steroids shop, male enhancement, miracle cure
+spam mail, spam bot, spam network, mass spam, link farm, content farm, click farm, seo links
+seo backlinks, buy backlinks, buy followers, buy likes, traffic exchange, free traffic, bot traffic
+ads server, ads network, pop ads, banner ads, ads click, click ads, ad server, ad network, ad click
+click tracker, pixel tracker, track clicks, track pixel, popup banner, affiliate clicks, doubleclick
+free crack, crack serial, keygen serial, warez torrents, free torrents, cracked games, free money
+free cash, free gift cards, free iphone, free spins, free bonus, easy money, fast cash, payday loans
+quick loans, bad credit loans, crypto doubler, forex signals, binary options, replica watches
+fake passports, fake diplomas, essay writers, phishing kit, malware download, hacked accounts
 """
 
-#: Names of ordinary sites, in words.
+#: Names of ordinary sites, in words; among them some that contain an unwanted word by chance.
 WANTED_NAMES = """
-daily news, city times, weather report, science journal, history museum, public library
-state university, open course, math forum, language school, book review, poetry archive
-garden club, cooking recipes, travel guide, mountain hiking, bird watch, music theory
-software docs, code blog, linux help, data portal, health service, medical center
-city council, town hall, law review, parliament records, film archive, art gallery
-free library, free encyclopedia, online dictionary, online course, track and field, farm market
+daily news, city times, weather report, science journal, history museum, public library, evening post
+state university, open course, math forum, language school, book review, poetry archive, world news
+garden club, cooking recipes, travel guide, mountain hiking, bird watch, music theory, chess club
+software docs, code blog, linux help, data portal, health service, medical center, city hospital
+city council, town hall, law review, parliament records, film archive, art gallery, photo blog
+free library, free encyclopedia, free software, online dictionary, online course, online journal
+cheap flights, cheap hotels, free fonts, free recipes, diet advice, healthy diet
+track and field, race track, farm market, family farm, organic farm, farm shop, wind farm, dairy farm
+adult education, student chat, book shop, music shop, coffee shop, school network, research network
+sports club, sports news, football club, swimming club, running club, rail network, hotel guide
+high school, primary school, art school, community college, institute of physics, national park
+animal rescue, car repair, bike shop, wine bar, tea room, bakery, kitchen garden, home design
+church, charity, foundation, theatre, orchestra, observatory, planetarium, aquarium, zoo
+bank, insurance, credit union, student loans, post office, job center, real estate, architects
+essex, sussex, middlesex, wessex, unisex, scunthorpe, analytics, therapist, winter, winner, window
+windows, winchester, darwin, edwin, baldwin, twin, spinning, camera, campus, camping, camp, cambridge
+roads, heads, leads, beads, threads, downloads, uploads, alphabets, tibet, diabetes, sextant, soundtrack
 """
 
 MAX_NAME = 63  # the longest label a host name may have
