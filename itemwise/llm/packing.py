@@ -9,6 +9,7 @@ all pieces.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from array import array
 from functools import cache
@@ -30,8 +31,11 @@ _PUNCTUATION = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 
 
 def _only_letters(word: str) -> bool:
-    """Whether all characters are letters in lower case, too."""
-    return word.isalpha() and "\u0130" not in word
+    """Whether all characters are still letters when normalised and in lower case.
+
+    NFC splits some letters into a letter and a mark, which tokens join with punctuation.
+    """
+    return word.isalpha() and "\u0130" not in word and unicodedata.is_normalized("NFC", word)
 
 
 class WordTokenizer:
