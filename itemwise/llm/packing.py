@@ -2,9 +2,10 @@
 
 Documents are tokenised, closed with a separator and cut only where they exceed a whole
 sequence. The pieces are then packed largest first, each into the fullest sequence that
-still has room. Packing runs independently over groups of some thousand pieces: a group
-wastes less than one sequence more than packing everything at once, and no task has to see
-all pieces.
+still has room. Packing runs independently over groups of some thousand consecutive pieces: a
+group wastes less than one sequence more than packing everything at once, and no task has to
+see all pieces. Sequences are numbered in the order of the documents, so what stands together in
+a mixed stream stays together.
 """
 
 from __future__ import annotations
@@ -105,6 +106,14 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def in_stream_order(bins: list[int], rows: np.ndarray) -> np.ndarray:
+    """Bins numbered anew by the row of the piece that opened each."""
+    _, opened = np.unique(np.array(bins, "i8"), return_index=True)
+    place = np.empty(len(opened), "i8")
+    place[np.argsort(rows[opened], kind="stable")] = np.arange(len(opened))
+    return place[bins]
+
+
 class OpenBins:
     """Open bins by remaining capacity, in a segment tree over the capacities.
 
@@ -186,26 +195,41 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """Every piece with its ``sequence_id`` and ``offset``; sequences have no gaps.
 
     A null or empty text is a single separator. Repeated rows are packed each. ``with_ids``
-    adds the token ids themselves. An empty table gives no rows.
+    adds the token ids themselves. An empty table gives no rows. Sequences follow the order of the
+    rows in ``docs``, as far as packing allows.
     """
-    # Stored once: the number of pieces sets the number of groups, and the row numbers that
-    # deal pieces to groups stay the same if a task runs again.
+    # Stored once: the number of pieces sets the groups, and the row numbers that deal pieces to
+    # groups stay the same if a task runs again.
     pieces = checkpointed(token_pieces(docs, tokenizer_path, capacity, with_ids)
                           .withColumn("_row", F.monotonically_increasing_id()))
-    groups = pieces.count() // PIECES_PER_GROUP + 1
+    # Row numbers have the partition in their upper bits; one count for each closes the gaps.
+    part = F.shiftright("_row", 33)
+    counts = sorted(pieces.groupBy(part.alias("part")).count().collect())
+    ends = np.cumsum([0, *(n for _, n in counts)]).tolist()
+    starts = docs.sparkSession.createDataFrame(
+        [(k, end) for (k, _), end in zip(counts, ends)], "_part long, _before long")
+    per_group = -(-ends[-1] // (ends[-1] // PIECES_PER_GROUP + 1)) or 1
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "_row"], ascending=[False, True])
+        # Pieces of one length come in a mixed order, or the last ones would be left together.
+        mixed = group["_row"].to_numpy("u8") * np.uint64(0x9E3779B97F4A7C15)
+        group = group.assign(_mixed=mixed).sort_values(["length", "_mixed"],
+                                                       ascending=[False, True])
         bins, offsets = best_fit(group["length"].tolist(), capacity)
         first = int(group["_group"].iloc[0]) << 32
-        return group.assign(sequence_id=np.array(bins, "i8") + first,
-                            offset=np.array(offsets, "i8")).drop(columns=["_row", "_group"])
+        return group.assign(sequence_id=in_stream_order(bins, group["_row"].to_numpy()) + first,
+                            offset=np.array(offsets, "i8")).drop(
+                                columns=["_row", "_group", "_mixed"])
 
     own = ", ".join(f"{f.name} {'string' if f.name == 'doc_id' else f.dataType.simpleString()}"
                     for f in pieces.schema if f.name != "_row")
     # Ids travel as text: pandas would turn a column of whole numbers with nulls into floats.
     kind = docs.schema["doc_id"].dataType
-    dealt = pieces.withColumn("doc_id", F.col("doc_id").cast("string")).withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
+    number = F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    dealt = (pieces.withColumn("doc_id", F.col("doc_id").cast("string"))
+             .join(F.broadcast(starts), part == F.col("_part"))
+             .withColumn("_row", number).drop("_part", "_before")
+             .withColumn("_group", F.floor(F.col("_row") / per_group)))
     return dealt.groupBy("_group").applyInPandas(
         pack_group, f"{own}, sequence_id long, offset long").withColumn(
             "doc_id", F.col("doc_id").cast(kind))
