@@ -1,17 +1,20 @@
 """Mixing sources to target weights by proportionate fair scheduling.
 
-Every source's text is cut into blocks of equal size. Block ``j`` of a source with weight
+Every source's text, read over and over, is cut into blocks without gaps between one pass and the
+next. Block ``j`` of a source with weight
 ``w`` may run from slot ``floor(j / w)`` and must run before ``ceil((j + 1) / w)``; in each slot
 the waiting block with the earliest deadline runs. At every point of the resulting stream each
 source is then less than one block away from its target share.
 
-Weights are whole numbers of slots per period, so the schedule repeats: it is worked out for
-one period, and all blocks of any amount of data follow from it.
+Slots are dealt out in whole numbers per period, so the schedule repeats: it is worked out for
+one period, and all blocks of any amount of data follow from it. What rounding to whole slots adds
+to a source's share or takes from it, the size of its blocks makes up for.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +25,8 @@ BLOCK_CHARS = 65_536
 #: Below 1, small sources get more than their share of the text.
 TEMPER = 0.7
 
-_NAMES = ["_size", "_bucket", "_before", "_start", "_turn", "_slot", "_key", "_place", "_blocks",
-          "_slots", "_total", "_at"]
+_NAMES = ["_size", "_bucket", "_before", "_start", "_turn", "_slot", "_key", "_place", "_block",
+          "_slots", "_total", "_at", "_whole", "_passes"]
 
 
 def slots_per_period(weights: Mapping[str | None, float], period: int = PERIOD) -> dict:
@@ -73,6 +76,9 @@ def mix(docs: DataFrame, size: Column, weights: Mapping[str | None, float] | Non
     without a source form one of their own; sources missing in ``weights`` get the smallest
     given weight; without ``weights`` they are ``tempered``. Columns of the same names as
     those added are replaced. The number of sources is expected to fit on the driver.
+
+    ``block`` is the mean size of a source's turn. It is smaller where the stream would not fill a
+    period, so that small tables are not repeated only to fill blocks.
     """
     docs = docs.drop("mix_slot", "mix_pass", *_NAMES)
     source = F.col("source")
@@ -95,15 +101,25 @@ def mix(docs: DataFrame, size: Column, weights: Mapping[str | None, float] | Non
     places: dict = {s: [] for s in slots}
     for slot, s in enumerate(order):
         places[s].append(slot)
-    blocks = {s: -(-n // block) for s, n in totals.items()}
-    last = max((n - 1) // slots[s] * period + places[s][(n - 1) % slots[s]]
-               for s, n in blocks.items())
+    total = sum(wanted.values())
+    # A weight of 0 still gets its one slot, so that every row appears.
+    share = {s: w / total or slots[s] / period for s, w in wanted.items()}
+    stream = max(n / share[s] for s, n in totals.items())
+    block = min(block, stream / period)
+    sizes = {s: block * share[s] * period / slots[s] for s in slots}
+    last = 0
+    for s, n in totals.items():
+        turns, rest = divmod(int((n - 1) / sizes[s]), slots[s])
+        last = max(last, turns * period + places[s][rest])
+    # The passes that begin before the stream ends.
+    passes = {s: int((last // period * slots[s] + bisect_right(places[s], last % period))
+                     * sizes[s] / totals[s]) for s in slots}
     spark = docs.sparkSession
     # One row per source, with at most a period's slots over all of them.
     plan = spark.createDataFrame(
-        [(s, blocks[s], slots[s], places[s]) for s in slots],
-        f"_key {docs.schema['source'].dataType.simpleString()}, _blocks long, _slots long, "
-        "_place array<long>")
+        [(s, sizes[s], totals[s], passes[s], slots[s], places[s]) for s in slots],
+        f"_key {docs.schema['source'].dataType.simpleString()}, _block double, _whole long, "
+        "_passes long, _slots long, _place array<long>")
 
     before = Window.partitionBy("source").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -115,13 +131,11 @@ def mix(docs: DataFrame, size: Column, weights: Mapping[str | None, float] | Non
         .drop("_key")
     placed = started.join(offsets, source.eqNullSafe(F.col("_key"))
                           & (F.col("_bucket") == F.col("_at"))).drop("_key", "_at")
-    number = F.floor((F.col("_before") + F.col("_start")) / block)
-    passes = F.sequence(F.lit(0).cast("long"),
-                        F.floor(F.lit(last) / period * F.col("_slots") / F.col("_blocks")) + 1)
-    turn = F.col("mix_pass") * F.col("_blocks") + number
+    offset = F.col("mix_pass") * F.col("_whole") + F.col("_before") + F.col("_start")
+    turn = F.floor(offset / F.col("_block"))
     slot = (F.floor(turn / F.col("_slots")) * period
             + F.get("_place", (turn % F.col("_slots")).cast("int")))
     return (placed.join(F.broadcast(plan), source.eqNullSafe(F.col("_key")))
-            .withColumn("mix_pass", F.explode(passes))
+            .withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_passes"))))
             .withColumn("mix_slot", slot.cast("long")).where(F.col("mix_slot") <= last)
             .select(*docs.columns, "mix_slot", F.col("mix_pass").cast("int").alias("mix_pass")))
