@@ -2,8 +2,9 @@
 
 A text's prefix hashes answer whether any two spans are equal in constant time, and the
 longest common extension of two positions by binary search. A fingerprint keeps the hashes
-of a few prefixes and suffixes, so two fingerprints alone tell how much two texts share at
-their start and end.
+of a few prefixes and suffixes, and of the prefixes that end at cuts chosen by the text around
+them. Two fingerprints alone then tell how much two texts share at their start and end and in
+equal spans between cuts, wherever these stand.
 """
 
 from __future__ import annotations
@@ -21,22 +22,25 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 BASE = 1_000_003
 #: A fingerprint holds at most this many prefixes and as many suffixes.
 POINTS = 32
+#: Code points that decide on a cut; shorter spans do not count as shared.
+WINDOW = 16
 
 
 class _Powers:
-    """Powers of ``BASE`` modulo a prime, extended as longer texts come."""
+    """Powers of a base modulo a prime, extended as longer texts come."""
 
-    def __init__(self, prime: int):
-        self._prime, self._known = prime, np.ones(1, dtype=np.int64)
+    def __init__(self, prime: int, base: int = BASE):
+        self._prime, self._base, self._known = prime, base, np.ones(1, dtype=np.int64)
 
     def upto(self, n: int) -> np.ndarray:
         while len(self._known) < n:
-            step = pow(BASE, len(self._known), self._prime)
+            step = pow(self._base, len(self._known), self._prime)
             self._known = np.concatenate([self._known, self._known * step % self._prime])
         return self._known[:n]
 
 
 _POWERS = [_Powers(prime) for prime in PRIMES]
+_INVERSE = _Powers(PRIMES[0], pow(BASE, -1, PRIMES[0]))
 
 
 class PrefixHashes:
@@ -73,8 +77,33 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
 
 
+def _cuts(prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions after which spans begin, and their levels: half as many reach the next level.
+
+    A cut's level depends on the ``WINDOW`` code points before it only. The lowest levels are
+    left out, so that spans are not too short and at most ``2 * POINTS`` cuts remain.
+    """
+    n = len(prefixes) - 1
+    if n <= WINDOW:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    windows = ((prefixes[WINDOW:] - prefixes[:-WINDOW]) % PRIMES[0]
+               * _INVERSE.upto(n - WINDOW + 1) % PRIMES[0])
+    least = max(WINDOW, _step(n)).bit_length() - 1
+    # The low bits of a product with an odd number depend on low bits only: take higher ones.
+    mixed = (windows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(
+        np.int64) | 1 << 32
+    at = np.flatnonzero(mixed & ((1 << least) - 1) == 0)
+    levels = np.log2(mixed[at] & -mixed[at]).astype(np.int64)
+    while len(at) > 2 * POINTS:
+        least += 1
+        at, levels = at[levels >= least], levels[levels >= least]
+    return at + WINDOW, levels
+
+
 def fingerprint(text: str) -> str:
-    """``length.whole text's hash.prefix hashes.suffix hashes``, in hexadecimal.
+    """``length.whole text's hash.prefix hashes.suffix hashes.cuts``, in hexadecimal.
+
+    A cut is its position, the hash of the prefix before it and its level, in 8 digits each.
 
     Prefixes and suffixes end at multiples of the smallest power of two that gives at most
     ``POINTS`` of them, so the points of two texts coincide on the coarser of their grids.
@@ -84,31 +113,60 @@ def fingerprint(text: str) -> str:
     at = np.arange(1, len(codes) // _step(len(codes)) + 1) * _step(len(codes))
     whole = "".join(f"{int(h[-1]):08x}" for h in ahead.hashes)
     points = [h[at].astype(">u4").tobytes().hex() for h in (ahead.hashes[0], back.hashes[0])]
-    return f"{len(codes):x}.{whole}.{points[0]}.{points[1]}"
+    places, levels = _cuts(ahead.hashes[0])
+    cuts = np.stack([places, ahead.hashes[0][places], levels], axis=1).astype(">u4").tobytes().hex()
+    return f"{len(codes):x}.{whole}.{points[0]}.{points[1]}.{cuts}"
 
 
 def _step(n: int) -> int:
     return 1 << max(0, (-(-n // POINTS) - 1).bit_length())
 
 
+def _spans(size: int, whole: str, cuts: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """``start, end, hash`` of the spans between the cuts from level ``least`` on."""
+    cuts = cuts[cuts[:, 2] >= least]
+    at = np.concatenate([[0], cuts[:, 0], [size]])
+    hashes = np.concatenate([[0], cuts[:, 1], [int(whole[:8], 16)]])
+    own = np.diff(hashes) % PRIMES[0] * _INVERSE.upto(size + 1)[at[:-1]] % PRIMES[0]
+    return list(zip(at[:-1].tolist(), at[1:].tolist(), own.tolist()))
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text that both have at their start or end, from 0 to 1."""
+    """Share of the longer text that both have in common, from 0 to 1.
+
+    Counted are what they share from their start and up to their end, and equal spans between.
+    """
     if a == b:
         return 1.0
-    (n, _, *own), (m, _, *its) = a.split("."), b.split(".")
+    (n, whole, *own, cuts), (m, its_whole, *its, its_cuts) = a.split("."), b.split(".")
     n, m = int(n, 16), int(m, 16)
     step = max(_step(n), _step(m))
-    shared = 0
+    ends = []
     for x, y in zip(own, its):
         x, y = ([p[k * 8:k * 8 + 8] for k in range(step // _step(size) - 1, len(p) // 8,
                                                    step // _step(size))]
                 for p, size in ((x, n), (y, m)))
         most = min(len(x), len(y))
         # Equal prefixes stay equal when shortened: binary search for the first difference.
-        shared += step * bisect_left(range(most), True, key=lambda k: x[k] != y[k])
+        ends.append(step * bisect_left(range(most), True, key=lambda k: x[k] != y[k]))
+    cuts, its_cuts = (np.frombuffer(bytes.fromhex(c), ">u4").astype(np.int64).reshape(-1, 3)
+                      for c in (cuts, its_cuts))
+    # Spans are comparable on the coarser of the two levels.
+    least = max((int(c[:, 2].min()) for c in (cuts, its_cuts) if len(c)), default=0)
+    spans, others = _spans(n, whole, cuts, least), _spans(m, its_whole, its_cuts, least)
+    shared = min(_covered(n, ends, spans, others), _covered(m, ends, others, spans))
     return min(1.0, shared / max(n, m, 1))
 
 
+def _covered(size: int, ends: list[int], spans: list[tuple], others: list[tuple]) -> int:
+    """Code points in the shared start and end or in a span that the other text has, too."""
+    known = {(end - start, value) for start, end, value in others if end - start >= WINDOW}
+    low, high = ends[0], max(ends[0], size - ends[1])
+    return size - (high - low) + sum(
+        max(0, min(end, high) - max(start, low)) for start, end, value in spans
+        if (end - start, value) in known)
+
+
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every document, an edited version of it, and compare both and its successor.
 
