@@ -296,6 +296,17 @@ def _packed_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
             .mapInPandas(build, "node long, packed binary"))
 
 
+def _shared(usable: DataFrame) -> DataFrame:
+    """``node, size, shingle`` of the ``rare`` n-grams that several sets have.
+
+    Equal sets become one row first: however many copies a text has, they are not gathered.
+    """
+    same = Window.partitionBy("shingle")
+    return (usable.select("node", "size", F.explode("rare").alias("shingle")).distinct()
+            .withColumn("other", F.min("node").over(same) < F.max("node").over(same))
+            .where("other").drop("other"))
+
+
 def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -305,16 +316,12 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     """
     described = checkpointed(_with_prefixes(docs, words, percent))
     usable = described.where("size > 0 and doc_id is not null")
-    # One row per set and n-gram that another set has among its first ones, too. Frequent ones
-    # are known to be; what is left to count comes in small groups. Sets that share fewer with
-    # all others together than a similar one would are linked with nothing.
-    same = Window.partitionBy("shingle")
-    common = (usable.select("node", "size", F.explode("rare").alias("shingle"))
-              .withColumn("other", F.min("node").over(same) < F.max("node").over(same))
-              .where("other").select("node", "size", "shingle", F.lit(False).alias("often"))
+    # One row per set and n-gram that another set has among its first ones, too; frequent ones are
+    # known to be. Sets that share fewer with all others together than a similar one would are
+    # linked with nothing.
+    common = (_shared(usable).withColumn("often", F.lit(False))
               .unionByName(usable.select("node", "size", F.explode("often").alias("shingle"),
-                                         F.lit(True).alias("often")))
-              .distinct())
+                                         F.lit(True).alias("often")).distinct()))
     least = must_share_column(F.floor(F.col("size") * percent / 100))
     # Sets whose first n-grams reach the frequent ones have all their rare ones among the first.
     facts = common.groupBy("node", "size").agg(
