@@ -64,6 +64,12 @@ def to_number(c: Column | str, data_type: DataType | None = None) -> Column:
     return F.when(plain | F.lower(text).isin(INFINITY_WORDS), text.try_cast("double"))
 
 
+def to_finite(c: Column | str, data_type: DataType | None = None) -> Column:
+    """Parse a response like :func:`to_number`; infinity gives null too."""
+    value = to_number(c, data_type)
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def is_missing_marker(c: Column | str) -> Column:
     """True for null or for text that marks a missing answer (``NA``, ``nan``...)."""
     c = _col(c)

@@ -116,6 +116,15 @@ def build_catalog(listing: DataFrame, stats: DataFrame, tags: DataFrame,
         F.coalesce("_has", F.lit(False)).alias("has_item_text"))
 
 
+def catalog_with(stats: DataFrame, listing: DataFrame, tags: DataFrame,
+                 biblio: DataFrame) -> DataFrame:
+    """The catalog with complete statistics of one's own, so tags never stand in for them."""
+    listing = listing.withColumn("name", F.when(F.col("source") == TEXT_SOURCE, F.lower("name"))
+                                 .otherwise(F.col("name")))
+    tags = first_rows(tags).drop(KEY).withColumn("n_categories", F.lit(None).cast("long"))
+    return build_catalog(listing, stats, tags, biblio)
+
+
 def combine_metadata(stats: DataFrame, tags: DataFrame, biblio: DataFrame) -> DataFrame:
     """One row per table with statistics, tags and bibliography attached as stored."""
     s = first_rows(stats)

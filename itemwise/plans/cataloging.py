@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemwise.operators import catalog, listing as listings, profile, reshape
 from itemwise.plans.sql_parts import (BIBLIO_COLUMNS, CATALOG_CTE, STATS_COLUMNS, TAG_COLUMNS,
@@ -14,9 +15,12 @@ from itemwise.plans.reshaping import cells_sql, matrix_sql
 from itemwise.session import fresh_dir, shared_dir
 from itemwise.sources import TableStore, metadata
 from itemwise.sources.catalog_store import refresh_catalog as refresh_store
+from itemwise.sources.versions import publish
 
 INFO_TABLE = "POOLED_CLASSROOM_PANEL"
 ITEM_TEXT_TABLE = "POOLED_classroom_panel"
+#: What a study may record about an answer, in the order that variables are listed.
+RESPONSE_VARIABLES = ["id", "item", "resp", "wave", "rater", "date", "rt", "cov_age", "cov_group"]
 
 
 def _catalog(store: TableStore) -> DataFrame:
@@ -37,6 +41,16 @@ def stored_root(spark: SparkSession, data_dir: str, kind: str) -> str:
     return f"{shared_dir(spark)}/itemwise-{kind}/{slug}"
 
 
+def catalog_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute all statistics from the responses, store them, and store the catalog with them."""
+    store = TableStore(spark, data_dir)
+    responses = store.responses().select(F.lower(reshape.TABLE).alias(reshape.TABLE),
+                                         *RESPONSE_VARIABLES)
+    stats = profile.publish_statistics(responses, stored_root(spark, data_dir, "fresh-stats"))
+    built = catalog.catalog_with(stats, store.listing(), store.tags(), store.biblio())
+    return publish(built, stored_root(spark, data_dir, "fresh-catalog"))
+
+
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored catalog of this warehouse folder up to date; returns current rows.
 
@@ -229,7 +243,7 @@ FROM ml FULL JOIN t ON ml.tk = t.tk AND ml.item = t.item""")
 
 UNION_LISTINGS_SQL = "SELECT dataset_pos, dataset, name FROM table_listing WHERE source = 'main'"
 
-_RESPONSE_VARS = ["id", "item", "resp", "wave", "rater", "date", "rt", "cov_age", "cov_group"]
+_RESPONSE_VARS = RESPONSE_VARIABLES
 
 LIST_TABLES_SQL = f"""WITH sizes AS (SELECT table_name, count(*) AS num_rows,
   ({' + '.join(f'(count({c}) > 0)::INT' for c in _RESPONSE_VARS)})::BIGINT AS variable_count
@@ -273,3 +287,13 @@ SELECT f.table_name, st.n_responses AS pub_n_responses, f.n_responses,
        st.n_participants AS pub_n_participants, f.n_participants,
        st.n_items AS pub_n_items, f.n_items
 FROM f JOIN st ON st.k = lower(f.table_name)"""
+
+# Statistics cover all responses whose table name matches, ignoring case.
+CATALOG_FROM_RESPONSES_SQL = (
+    _PROFILE_CTE.replace("FROM responses", """FROM (
+        SELECT * REPLACE (lower(table_name) AS table_name) FROM responses)""")
+    + """,
+fresh AS (SELECT pt.*, pv.variables, pv.longitudinal FROM pt JOIN pv USING ("table")),
+""" + CATALOG_CTE.replace("FROM table_stats", "FROM fresh").replace(
+        "coalesce(st.n_categories, tg.n_categories)", "st.n_categories")
+    + "\nSELECT * FROM cat")

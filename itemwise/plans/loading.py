@@ -11,7 +11,7 @@ from itemwise.plans.reshaping import cells_sql, matrix_sql
 from itemwise.plans.sql_parts import num_sql
 from itemwise.session import fresh_dir
 from itemwise.sources import TableStore
-from itemwise.sources import export, loading
+from itemwise.sources import export, fetching, loading
 from itemwise.sources.ingest import ingest_responses as ingest
 
 EXAMPLE_TABLE = "pooled_classroom_panel"
@@ -91,6 +91,14 @@ def export_table_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.rows
 
 
+def fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask every source for every study named anywhere; one row per source and name."""
+    store = TableStore(spark, data_dir)
+    names = store.stats().select(F.col("table").alias("name")).union(
+        store.responses().select(reshape.TABLE).distinct())
+    return fetching.fetch_sources(store.responses(), store.listing(), names).report
+
+
 _COERCED = f"""SELECT row_no, table_name, id, item, {num_sql()} AS resp, resp AS resp_raw, wave, rater,
        date, CASE WHEN isnan(rt) THEN NULL ELSE rt END AS rt, cov_age, cov_group FROM responses"""
 
@@ -115,3 +123,15 @@ EXPORT_TABLE_SQL = f"""SELECT * FROM responses WHERE table_name = '{EXAMPLE_TABL
 
 EXPORT_TABLE_PARQUET_SQL = """SELECT * FROM responses
 WHERE table_name = (SELECT min(name) FROM table_listing WHERE source = 'sim')"""
+
+FETCH_SOURCES_SQL = f"""WITH n AS (
+  SELECT "table" AS name FROM table_stats UNION SELECT table_name FROM responses),
+l AS (SELECT source, name, first(dataset ORDER BY dataset_pos) AS dataset FROM table_listing
+      GROUP BY source, name),
+c AS (SELECT table_name AS name, count(*) AS rows, count({num_sql()}) AS readable FROM responses
+      GROUP BY table_name)
+SELECT s.source, n.name, l.name IS NOT NULL AS found, l.dataset,
+       CASE WHEN l.name IS NOT NULL THEN coalesce(c.rows, 0) END AS rows,
+       CASE WHEN l.name IS NOT NULL THEN coalesce(c.readable, 0) END AS readable
+FROM n CROSS JOIN (VALUES ('main'), ('sim'), ('comp')) AS s (source)
+LEFT JOIN l ON l.source = s.source AND l.name = n.name LEFT JOIN c ON c.name = n.name"""
