@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemwise.llm import (fingerprints, license_scan, packing, quality_classifier, quality_rules,
+from itemwise.llm import (byte_pairs, fingerprints, license_scan, packing, quality_classifier, quality_rules,
                           shingle_join, source_mixing, toxicity, url_filter, warc)
 from itemwise.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,6 +80,17 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.fingerprint_edits(_table(spark, data_dir, "documents"))
 
 
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    tokens = byte_pairs.decode_documents(
+        byte_pairs.encode_documents(_table(spark, data_dir, "documents"), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(ids, 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document under links of 85 % shared four-word shingles."""
     return shingle_join.link_documents(_table(spark, data_dir, "documents"), words=4, percent=85)
