@@ -12,16 +12,16 @@ import heapq
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 #: Words that a Python worker remembers.
-MAX_WORDS = 500_000
+MAX_WORDS = 400_000
 TEXTS_AT_ONCE = 200
 #: Words of more bytes are merged with a queue.
 LONG_WORD = 200
@@ -231,38 +231,27 @@ def _tokenizer(path: str) -> BytePairTokenizer:
     return BytePairTokenizer(path)
 
 
-def token_ids(text: Column | str, path: str) -> Column:
-    """Token ids of a text column; null counts as empty."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        out, tokenizer = [], _tokenizer(path)
-        for k in range(0, len(texts), TEXTS_AT_ONCE):
-            out += tokenizer.encode([t or "" for t in texts.iloc[k:k + TEXTS_AT_ONCE]])
-        return pd.Series(out, dtype=object)
-
-    return encode(text)
-
-
-def token_text(ids: Column | str, path: str) -> Column:
-    """The text of a column of token ids."""
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([_tokenizer(path).decode(ids) for ids in rows], dtype=object)
-
-    return decode(ids)
-
-
-def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, with_text: bool = False) -> DataFrame:
     """``doc_id, ids`` of every whole text, for the byte-level BPE tokenizer file at ``path``.
 
-    Null and empty texts give no ids. Repeated rows are encoded each; an empty table gives no
-    rows. Other columns are ignored.
+    ``with_text`` adds the text that the ids ``decoded`` to. Null and empty texts give no ids.
+    Repeated rows are encoded each; an empty table gives no rows. Other columns are ignored.
     """
-    return docs.select("doc_id", token_ids("text", path).alias("ids"))
-
 
-def decode_documents(tokens: DataFrame, path: str) -> DataFrame:
-    """``tokens`` (``ids``) with the ``decoded`` text added."""
-    return tokens.withColumn("decoded", token_text("ids", path))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(path)
+        for batch in batches:
+            # Small batches go out, so that no task holds the ids of many texts.
+            for k in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(k, TEXTS_AT_ONCE)
+                ids = tokenizer.encode([t or "" for t in part.column("text").to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)]).astype("i4")
+                columns = [part.column("doc_id"),
+                           pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))]
+                if with_text:
+                    columns.append(pa.array(map(tokenizer.decode, ids), pa.string()))
+                yield pa.record_batch(columns, names=["doc_id", "ids", "decoded"][:len(columns)])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>" + ", decoded string" * with_text)

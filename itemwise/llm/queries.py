@@ -83,8 +83,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level tokens and of the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
-    tokens = byte_pairs.decode_documents(
-        byte_pairs.encode_documents(_table(spark, data_dir, "documents"), path), path)
+    tokens = byte_pairs.encode_documents(_table(spark, data_dir, "documents"), path, with_text=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(ids, 256).alias("ids_sha256"),
