@@ -8,6 +8,11 @@ their first n-grams, so only documents that do are compared:
    n-grams. Groups of near copies are mostly joined by this alone, however large.
 2. Documents of different groups that still share enough of their first n-grams are compared.
 
+Where very many documents meet under their first n-grams, such as edited copies of one text, all
+of their n-grams are counted. The leader is then the document whose n-grams are the most common,
+mostly the original, and the others are joined by a new order that has n-grams of few documents first.
+What each edit added then leads its set, so that copies which differ too much no longer meet.
+
 A comparison takes one set and a prefix tree of its candidates' sets: sets that start alike
 share a path and its partial overlap, and a branch is left as soon as what remains of it cannot
 reach the similarity. No link is missed, and no group of documents has to fit in one task.
@@ -36,6 +41,10 @@ FREQUENT_FROM = 8
 SHARE_OF_SET = 50
 #: Bounds the list of hashed ids sent to every task; it affects speed, not results.
 ID_SLOTS = 1 << 20
+#: Sets with more meetings than this under their first n-grams are crowded (see step 3).
+CROWDED = 64
+#: Most common n-grams of a crowded set by which it finds its leader.
+MOST_COMMON = 16
 #: Candidates compared with one set in one prefix tree.
 TREE_SETS = 256
 
@@ -307,6 +316,92 @@ def _shared(usable: DataFrame) -> DataFrame:
             .where("other").drop("other"))
 
 
+def _crowded_entries(common: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest and the most common n-grams of crowded sets, of those that several of them have.
+
+    A set is crowded if more than ``CROWDED`` others meet it under its first n-grams, so the sets
+    that aren't bring few rows to any join. Returns ``node, size, rank, shingle, at, last``: places
+    from the rare and from the common end, and how common all n-grams of the set are.
+    """
+    met = common.groupBy("shingle").agg(F.count(F.lit(1)).alias("met"))
+    crowded = (common.join(met, "shingle").groupBy("node", "size").agg(F.sum("met").alias("met"))
+               .where(F.col("met") > CROWDED))
+
+    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, size, packed in batch.itertuples(index=False):
+                yield pd.DataFrame({"node": node, "size": size, "shingle": unpack_set(packed)})
+
+    chosen = checkpointed(crowded.select("node", "size"))
+    listed = (sets.join(chosen, "node").select("node", "size", "packed")
+              .mapInPandas(unpacked, "node long, size long, shingle long"))
+    counts = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    one = Window.partitionBy("node")  # as many rows as the text has n-grams
+    # N-grams of a single set come first of all, but nothing can meet under them.
+    alone = F.col("size") - F.count(F.lit(1)).over(one)
+    rarest = F.row_number().over(one.orderBy("n", "shingle"))
+    return checkpointed(listed.join(counts, "shingle").select(
+        "node", "size", "shingle", (F.sum("n").over(one) / F.col("size")).alias("rank"),
+        (alone + rarest).alias("at"), (F.col("size") - alone - rarest).alias("last"))
+        .where((F.col("at") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+               | (F.col("last") < MOST_COMMON)))
+
+
+def _central(entries: DataFrame) -> DataFrame:
+    """``a, b``: for every crowded set ``b``, the one to compare it with first.
+
+    Of the sets that have an n-gram, the one whose n-grams are in the most sets stands for it.
+    """
+    ranked = entries.where(F.col("last") < MOST_COMMON).select("node", "shingle", "rank")
+    leaders = ranked.groupBy("shingle").agg(F.max(F.struct("rank", "node")).alias("a"))
+    return (ranked.join(leaders, "shingle").where(F.col("node") != F.col("a.node"))
+            .groupBy("node", F.col("a.node").alias("a")).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("node").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
+            .select("a", F.col("node").alias("b")))
+
+
+def _open_pairs(grouped: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets of different groups that may be similar, unless both are ``crowded``."""
+    several = (grouped.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h"))
+               .where("g < h").select("shingle"))
+    left = checkpointed(grouped.join(several, "shingle", "left_semi")
+                        .join(crowded.withColumn("crowded", F.lit(True)), "node", "left")
+                        .withColumn("crowded", F.coalesce("crowded", F.lit(False))))
+    right = left.select("shingle", F.struct("node", "size", "own", "whole", "group", "crowded")
+                        .alias("b"))
+    return (left.where("not crowded").join(right, "shingle")
+            .where((F.col("group") != F.col("b.group"))
+                   & (F.col("b.crowded") | (F.col("node") < F.col("b.node")))
+                   & _may_link("", "b.", percent))
+            .groupBy(F.col("node").alias("a"), F.col("b.node").alias("b"), "size",
+                     F.col("b.size").alias("size_b"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where(_share_enough(F.col("n"), F.col("size"), F.col("size_b"), percent))
+            .select("a", "b"))
+
+
+def _crowded_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """``a, b`` of the crowded sets of different groups that meet under their rarest n-grams.
+
+    Of two similar sets, the smaller has one of those both have among its first few, as many as
+    it may miss of an equally large set plus one, and the larger among those it may miss of a
+    smaller one plus one. Rows are joined by group, so that sets of one group never meet.
+    """
+    size, at = F.col("size"), F.col("at")
+    first = entries.where(at <= size - F.ceil(size * percent / 100) + 1)
+    equal = size - F.ceil(size * 2 * percent / (100 + percent) - 1e-6) + 1
+    others = first.select("shingle", F.col("group").alias("other")).distinct()
+    small = first.where(at <= equal).join(others, "shingle").where("group <> other")
+    large = first.select("shingle", F.col("group").alias("other"),
+                         F.struct("node", "size", "at").alias("b"))
+    reach = 1 + F.least(size - at, F.col("b.size") - F.col("b.at"))
+    return (small.join(large, ["shingle", "other"])
+            .where((F.struct("size", "node") < F.struct("b.size", "b.node"))
+                   & (100 * size >= percent * F.col("b.size"))
+                   & ((100 + percent) * reach >= percent * (size + F.col("b.size"))))
+            .select(F.col("node").alias("a"), F.col("b.node").alias("b")).distinct())
+
+
 def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -344,23 +439,13 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
               .join(common.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     sets = checkpointed(_packed_sets(docs, checkpointed(chosen), words))
-    links = checkpointed(_compare(tries.select("a", F.col("node").alias("b")), sets, percent))
+    entries = _crowded_entries(common, sets, percent)
+    crowded = entries.select("node").distinct()
+    tries = tries.join(crowded, "node", "left_anti").select("a", F.col("node").alias("b"))
+    links = checkpointed(_compare(tries.unionByName(_central(entries)), sets, percent))
     groups = smallest_members(links)
-
-    grouped = _with_group(common, groups)
-    open_shingles = (grouped.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h"))
-                     .where("g < h").select("shingle"))
-    left = checkpointed(grouped.join(open_shingles, "shingle", "left_semi"))
-    right = left.select("shingle", F.struct("node", "size", "own", "whole", "group").alias("b"))
-    pairs = (left.join(right, "shingle")
-             .where((F.col("group") != F.col("b.group")) & (F.col("node") < F.col("b.node"))
-                    & _may_link("", "b.", percent))
-             .groupBy(F.col("node").alias("a"), F.col("b.node").alias("b"), "size",
-                      F.col("b.size").alias("size_b"))
-             .agg(F.count(F.lit(1)).alias("n"))
-             .where(_share_enough(F.col("n"), F.col("size"), F.col("size_b"), percent))
-             .select("a", "b"))
-    pairs = checkpointed(pairs)
+    pairs = checkpointed(_open_pairs(_with_group(common, groups), crowded, percent).unionByName(
+        _crowded_pairs(_with_group(entries, groups), percent)))
     if pairs.head(1):
         groups = smallest_members(links.unionByName(_compare(pairs, sets, percent)))
 
