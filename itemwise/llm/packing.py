@@ -44,7 +44,8 @@ class WordTokenizer:
 
     For lower-casing tokenizers that drop white space and split letters from punctuation, so
     that a word's ids do not depend on its neighbours. Ids are little-endian unsigned 32-bit
-    integers. Known words are forgotten when ``max_words`` of them are held.
+    integers. Once ``max_words`` are known, they become the earlier ones, and of these only
+    words that are met again are kept when that happens next.
     """
 
     def __init__(self, path: str, max_words: int = 400_000):
@@ -54,14 +55,19 @@ class WordTokenizer:
         self._model = self._tokenizer.model
         self._max_words = max_words
         self._known: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode("utf-8", "replace").split() for text in texts]
         distinct = set().union(*split)
-        if len(self._known) + len(distinct) > self._max_words:
-            self._known.clear()
-        if new := [word for word in distinct if word not in self._known]:
-            self._learn(new)
+        new = [word for word in distinct if word not in self._known]
+        if new and len(self._known) + len(new) > self._max_words:
+            self._earlier, self._known = self._known, {}
+            new = distinct
+        if new:
+            earlier = self._earlier
+            self._known.update((word, earlier[word]) for word in new if word in earlier)
+            self._learn([word for word in new if word not in earlier])
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
@@ -167,8 +173,11 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-                 with_ids: bool = False) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` (and ``ids``) of every piece."""
+                 with_ids: bool = False, other: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, piece, start, length, ids_crc32`` (and ``ids``) of every piece.
+
+    ``other`` columns of ``docs`` are kept.
+    """
     kind = "piece:int,start:long,length:long,ids_crc32:long" + ",ids:binary" * with_ids
     names = [part.split(":")[0] for part in kind.split(",")]
     close = np.array([SEPARATOR], "<u4").tobytes()
@@ -187,21 +196,25 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                 out.append(pieces)
         return pd.Series(out)
 
-    return docs.select("doc_id", F.explode(cut("text")).alias("p")).select("doc_id", "p.*")
+    return docs.select("doc_id", *other, F.explode(cut("text")).alias("p")).select(
+        "doc_id", *other, "p.*")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-         with_ids: bool = False) -> DataFrame:
+         with_ids: bool = False, order: tuple[str, ...] = ()) -> DataFrame:
     """Every piece with its ``sequence_id`` and ``offset``; sequences have no gaps.
 
     A null or empty text is a single separator. Repeated rows are packed each. ``with_ids``
     adds the token ids themselves. An empty table gives no rows. Sequences follow the order of the
-    rows in ``docs``, as far as packing allows.
+    rows in ``docs``, as far as packing allows, or that of its columns ``order``. Files are not read
+    in the order of their names, so rows of several files need such columns.
     """
     # Stored once: the number of pieces sets the groups, and the row numbers that deal pieces to
     # groups stay the same if a task runs again.
-    pieces = checkpointed(token_pieces(docs, tokenizer_path, capacity, with_ids)
-                          .withColumn("_row", F.monotonically_increasing_id()))
+    pieces = token_pieces(docs, tokenizer_path, capacity, with_ids, order)
+    if order:
+        pieces = checkpointed(pieces).orderBy(*order, "piece").drop(*order)
+    pieces = checkpointed(pieces.withColumn("_row", F.monotonically_increasing_id()))
     # Row numbers have the partition in their upper bits; one count for each closes the gaps.
     part = F.shiftright("_row", 33)
     counts = sorted(pieces.groupBy(part.alias("part")).count().collect())
