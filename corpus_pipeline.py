@@ -40,8 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
-    return packing.pack(docs, tokenizer_path())
+    """Place every document in training sequences, in the order in which they were written."""
+    ordered = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"),
+                          F.col("_metadata.row_index").alias("row"))
+    return packing.pack(ordered, tokenizer_path(), order=("file", "row"))
 
 
 STAGES = [
