@@ -41,8 +41,9 @@ FREQUENT_FROM = 8
 SHARE_OF_SET = 50
 #: Bounds the list of hashed ids sent to every task; it affects speed, not results.
 ID_SLOTS = 1 << 20
-#: Sets with more meetings than this under their first n-grams are crowded (see step 3).
-CROWDED = 64
+#: Sets are crowded if others meet them more than this many times per n-gram. Counting all of
+#: their n-grams then takes fewer rows than the meetings would.
+CROWDED = 1.0
 #: Most common n-grams of a crowded set by which it finds its leader.
 MOST_COMMON = 16
 #: Candidates compared with one set in one prefix tree.
@@ -319,13 +320,13 @@ def _shared(usable: DataFrame) -> DataFrame:
 def _crowded_entries(common: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rarest and the most common n-grams of crowded sets, of those that several of them have.
 
-    A set is crowded if more than ``CROWDED`` others meet it under its first n-grams, so the sets
-    that aren't bring few rows to any join. Returns ``node, size, rank, shingle, at, last``: places
+    Others meet a set under its first n-grams. Those that aren't crowded bring no more rows to
+    any join than they have n-grams. Returns ``node, size, rank, shingle, at, last``: places
     from the rare and from the common end, and how common all n-grams of the set are.
     """
     met = common.groupBy("shingle").agg(F.count(F.lit(1)).alias("met"))
     crowded = (common.join(met, "shingle").groupBy("node", "size").agg(F.sum("met").alias("met"))
-               .where(F.col("met") > CROWDED))
+               .where(F.col("met") > F.col("size") * CROWDED))
 
     def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -385,18 +386,16 @@ def _crowded_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
     Of two similar sets, the smaller has one of those both have among its first few, as many as
     it may miss of an equally large set plus one, and the larger among those it may miss of a
-    smaller one plus one. Rows are joined by group, so that sets of one group never meet.
+    smaller one plus one.
     """
     size, at = F.col("size"), F.col("at")
     first = entries.where(at <= size - F.ceil(size * percent / 100) + 1)
     equal = size - F.ceil(size * 2 * percent / (100 + percent) - 1e-6) + 1
-    others = first.select("shingle", F.col("group").alias("other")).distinct()
-    small = first.where(at <= equal).join(others, "shingle").where("group <> other")
-    large = first.select("shingle", F.col("group").alias("other"),
-                         F.struct("node", "size", "at").alias("b"))
+    large = first.select("shingle", F.struct("size", "node", "group", "at").alias("b"))
     reach = 1 + F.least(size - at, F.col("b.size") - F.col("b.at"))
-    return (small.join(large, ["shingle", "other"])
+    return (first.where(at <= equal).join(large, "shingle")
             .where((F.struct("size", "node") < F.struct("b.size", "b.node"))
+                   & (F.col("group") != F.col("b.group"))
                    & (100 * size >= percent * F.col("b.size"))
                    & ((100 + percent) * reach >= percent * (size + F.col("b.size"))))
             .select(F.col("node").alias("a"), F.col("b.node").alias("b")).distinct())
