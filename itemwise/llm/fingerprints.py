@@ -24,6 +24,8 @@ BASE = 1_000_003
 POINTS = 32
 #: Code points that decide on a cut; shorter spans do not count as shared.
 WINDOW = 16
+#: Mean size of the texts that one task compares.
+RANGE_BYTES = 128 << 20
 
 
 class _Powers:
@@ -175,13 +177,15 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     without an id come first; rows that share an id are ordered by text.
 
     Rows are dealt into ranges of ids, and the first document of a range also goes to the
-    range before it: one shuffle brings every document next to its successor.
+    range before it: one shuffle brings every document next to its successor. Each range has a
+    task of its own, and there are more of them for more text.
     """
     spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = -(1 << 63)
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(smallest)).cast("long").alias("_key"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     steps = F.array(*[F.lit(k / ranges) for k in range(1, ranges)] or [F.lit(0.5)])
     low, inner = rows.agg(F.min("_key"), F.percentile_approx("_key", steps, 20 * ranges)).first()
     cuts = np.array(sorted({low or 0, *(inner or [])}), dtype=np.int64)
@@ -196,7 +200,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     placed = (rows.withColumn("_at", F.explode(places("_key")))
               .select("text", "_key", "_at.slot", "_at.guest")
-              .repartition(ranges, "slot").sortWithinPartitions("slot", "guest", "_key", "text"))
+              .repartitionById(ranges, "slot").sortWithinPartitions("slot", "guest", "_key", "text"))
     own_id = F.nullif("doc_id", F.lit(smallest)).cast(docs.schema["doc_id"].dataType)
     return placed.mapInPandas(_compare_neighbours, _RESULT).withColumn("doc_id", own_id)
 

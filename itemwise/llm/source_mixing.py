@@ -67,7 +67,7 @@ def tempered(sizes: Mapping[str | None, int], temper: float = TEMPER) -> dict:
 
 
 def mix(docs: DataFrame, size: Column, weights: Mapping[str | None, float] | None = None,
-        block: int = BLOCK_CHARS) -> DataFrame:
+        block: int = BLOCK_CHARS, max_passes: int | None = None) -> DataFrame:
     """The rows of ``docs`` in a mixed stream, with their ``mix_slot`` and ``mix_pass``.
 
     Every row appears at least once. The stream ends when the last source has been read whole;
@@ -77,6 +77,9 @@ def mix(docs: DataFrame, size: Column, weights: Mapping[str | None, float] | Non
     given weight; without ``weights`` they are ``tempered``. Columns of the same names as
     those added are replaced. The number of sources is expected to fit on the driver.
 
+    A source far smaller than its weight is thus repeated many times. ``max_passes`` bounds that: a
+    source read so often is used up, and the others go on without it; with 1 nothing is repeated.
+
     ``block`` is the mean size of a source's turn. It is smaller where the stream would not fill a
     period, so that small tables are not repeated only to fill blocks.
     """
@@ -114,6 +117,8 @@ def mix(docs: DataFrame, size: Column, weights: Mapping[str | None, float] | Non
     # The passes that begin before the stream ends.
     passes = {s: int((last // period * slots[s] + bisect_right(places[s], last % period))
                      * sizes[s] / totals[s]) for s in slots}
+    if max_passes is not None:
+        passes = {s: min(n, max_passes - 1) for s, n in passes.items()}
     spark = docs.sparkSession
     # One row per source, with at most a period's slots over all of them.
     plan = spark.createDataFrame(

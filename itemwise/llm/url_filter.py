@@ -1,8 +1,8 @@
-"""URL filter: domain rules first, then a word model for hosts that no rule covers.
+"""URL filter: domain rules first, then a word model for addresses that no rule covers.
 
-Host names often join several words. A unigram Viterbi search splits each name into its most
-probable words, counted over the visible text of all pages, and a multinomial naive Bayes model
-trained on the names listed here scores these words together with those of the path.
+Host names and paths often join several words. A unigram Viterbi search splits each name in them
+into its most probable words, counted over the visible text of all pages, and a multinomial naive
+Bayes model trained on lists of site names scores these words together.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ windows, winchester, darwin, edwin, baldwin, twin, spinning, camera, campus, cam
 roads, heads, leads, beads, threads, downloads, uploads, alphabets, tibet, diabetes, sextant, soundtrack
 """
 
-MAX_NAME = 63  # the longest label a host name may have
+MAX_LABEL = 63  # letters that a part of a host name may have by the rules of domain names
 MAX_WORD = 24
 
 MIN_PART = 3  # shorter words than this occur in many longer ones by chance
@@ -157,8 +157,7 @@ def name_words(names: DataFrame, texts: DataFrame, trained: dict[str, float]) ->
     ``texts`` have a ``text`` and the names of their ``own`` host, which are not counted in it.
 
     Only the counts of words that occur inside some name are brought together with it, so
-    neither the vocabulary nor the names have to fit in one place. A name longer than
-    ``MAX_NAME`` cannot be a host's and stays whole.
+    neither the vocabulary nor the names have to fit in one place.
     """
     spark = names.sparkSession
     prose = F.lower(F.regexp_replace("text", _NOT_PROSE, " "))
@@ -174,7 +173,7 @@ def name_words(names: DataFrame, texts: DataFrame, trained: dict[str, float]) ->
     start = F.explode(F.sequence(F.lit(1), F.length("name")))
     size = F.explode(F.sequence(F.lit(1), F.least(F.lit(MAX_WORD),
                                                   F.length("name") - F.col("start") + 1)))
-    parts = (names.where(F.length("name") <= MAX_NAME).withColumn("start", start)
+    parts = (names.withColumn("start", start)
              .withColumn("size", size)
              .select("name", F.expr("substring(name, start, size)").alias("word")).distinct())
     found = parts.join(counted, "word").groupBy("name").agg(
@@ -188,23 +187,35 @@ def name_words(names: DataFrame, texts: DataFrame, trained: dict[str, float]) ->
     return found.select("name", split("name", "words", "counts").alias("words"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
+               unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES) -> DataFrame:
     """``page_id, host, path, rule, verdict, odds`` for every page.
 
     ``odds`` are the log-odds of an unwanted site, with both kinds equally likely at first, and
-    decide where no rule fits; a site of unknown words only is allowed. A null url or one
-    without ``://`` has an empty host and path and is allowed.
+    decide where no rule fits; an address of unknown words only is allowed, and parts too long
+    for a domain name say nothing. The model learns from
+    the names of ``unwanted`` and ``wanted`` sites, given in words. A null url or one without
+    ``://`` has an empty host and path and is allowed. Repeated rows are judged each; a table
+    without rows gives none.
     """
-    trained = train_words()
+    trained = train_words(unwanted, wanted)
     host, path = host_and_path(F.coalesce("url", F.lit("")))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    hosts = checkpointed(urls.select("host").distinct())
-    # The last label, such as com, is not a name.
+
     def labels(host: Column) -> Column:
+        # The last label, such as com, is not a name.
         return F.regexp_extract_all(F.regexp_replace(host, r"\.[^.]*$", ""), F.lit("[a-z]+"),
                                     F.lit(0))
 
-    names = hosts.select("host", F.explode(labels(F.col("host"))).alias("name"))
+    path_names = F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))
+    # Each distinct host and path is one row, however many pages have it.
+    names = checkpointed(
+        urls.select(F.lit("host").alias("part"), F.col("host").alias("value")).distinct()
+        .select("part", "value", F.explode(labels(F.col("value"))).alias("name"))
+        .where(F.length("name") <= MAX_LABEL)
+        .unionByName(urls.select("path").distinct().select(
+            F.lit("path").alias("part"), F.col("path").alias("value"),
+            F.explode(path_names).alias("name"))))
     words = name_words(names.select("name").distinct(),
                        pages.select(F.col("html").alias("text"), labels(host).alias("own")), trained)
 
@@ -212,13 +223,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     def word_odds(words: pd.Series) -> pd.Series:
         return pd.Series([float(sum(trained.get(w, 0.0) for w in own)) for own in words])
 
-    host_odds = (names.join(words, "name").groupBy("host")
-                 .agg(F.sum(word_odds("words")).alias("_host_odds")))
-    path_words = F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
-    return (join_measured(urls, host_odds, "host", "left")
-            .withColumn("odds", F.coalesce("_host_odds", F.lit(0.0)) + word_odds(path_words))
-            .withColumn("_rule", rule)
+    # Most names have no trained word: only the others go back to the addresses.
+    telling = words.select("name", word_odds("words").alias("_odds")).where("_odds != 0")
+    odds = checkpointed(join_measured(names, telling, "name").groupBy("part", "value")
+                        .agg(F.sum("_odds").alias("_odds")))
+
+    def odds_of(part: str) -> DataFrame:
+        return odds.where(F.col("part") == part).select(
+            F.col("value").alias(part), F.col("_odds").alias(f"_{part}_odds"))
+
+    judged = join_measured(join_measured(urls, odds_of("host"), "host", "left"),
+                           odds_of("path"), "path", "left")
+    return (judged.withColumn("odds", F.coalesce("_host_odds", F.lit(0.0))
+                              + F.coalesce("_path_odds", F.lit(0.0)))
+            .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
             .select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
                     F.coalesce("_rule.verdict", F.when(F.col("odds") > 0, "block")
                                .otherwise("allow")).alias("verdict"), "odds"))

@@ -29,6 +29,8 @@ MAX_FILE_BYTES = 1 << 30
 READ_BYTES = 1 << 18
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Names of object stores in Hadoop and in Arrow.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ID = re.compile(r"<urn:page:(-?\d+)>")
 
 
@@ -102,10 +104,16 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         yield Record(headers, _headers(http.decode("utf-8", "replace").split("\r\n")), payload)
 
 
+def arrow_uri(folder: str) -> str:
+    """The address by which Arrow knows a folder that Spark names by a Hadoop scheme."""
+    scheme, found, rest = folder.partition("://")
+    return f"{_ARROW_SCHEMES.get(scheme.lower(), scheme)}{found}{rest}"
+
+
 def _open_folder(folder: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
@@ -129,7 +137,11 @@ def with_originals(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
-    """Write one record per row of ``pages`` below ``folder``; return ``path, records``."""
+    """Write one record per row of ``pages`` below ``folder``; return ``path, records``.
+
+    Null pages have an empty payload and repeated rows a record each; without rows no file is
+    written. ``folder`` may lie on local disks that all tasks share, HDFS, S3, Google or Azure storage.
+    """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
