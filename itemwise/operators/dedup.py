@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemwise.operators.joins import join_measured, materialize
+
 TABLE = "table_name"
 KEYS = ("id", "item", "wave")
 
@@ -44,14 +46,12 @@ def dedup_responses(responses: DataFrame, order_col: str = "row_no") -> DataFram
 
     if "date" not in cols:
         return survivors(responses)
-    # Table names only (one per timestamped table) reach the driver. As a literal
-    # filter on table_name they prune partitions of a table-partitioned dataset,
-    # so the two branches read disjoint parts of the input.
-    dated = sorted(r[0] for r in _dated_tables(responses).collect())
-    if not dated:
+    dated, tables = materialize(_dated_tables(responses))
+    if not tables:
         return survivors(responses)
-    is_dated = F.coalesce(F.col(TABLE).isin(dated), F.lit(False))
-    return responses.where(is_dated).unionByName(survivors(responses.where(~is_dated)))
+    undated = join_measured(responses, dated, TABLE, "left_anti", rows=tables)
+    return (join_measured(responses, dated, TABLE, "left_semi", rows=tables).select(*cols)
+            .unionByName(survivors(undated)))
 
 
 def dedup_report(responses: DataFrame) -> DataFrame:

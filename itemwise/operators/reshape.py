@@ -322,10 +322,9 @@ def pivot_matrix(matrix: DataFrame, labels: list[str] | None = None) -> DataFram
     if labels is None:
         matrix = checkpointed(matrix)
         labels = [r[0] for r in matrix.select("item").distinct().orderBy("item").collect()]
-    index = {label: i for i, label in enumerate(labels)}
-    slots = F.create_map(*[x for label, i in index.items() for x in (F.lit(label), F.lit(i))]) \
-        if labels else F.create_map().cast("map<string,int>")
-    slotted = matrix.withColumn("_slot", slots[F.col("item")])
+    places = matrix.sparkSession.createDataFrame(
+        list({label: i for i, label in enumerate(labels)}.items()), "item string, _slot int")
+    slotted = join_measured(matrix, places, "item", "left", rows=len(labels))
     wide = slotted.groupBy("id").pivot("_slot", list(range(len(labels)))).agg(F.first("value"))
     names, seen = ["id"], {"id"}
     for label in labels:

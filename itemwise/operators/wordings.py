@@ -86,3 +86,32 @@ def shared_wordings(item_texts: DataFrame, similarity: float = 0.5) -> DataFrame
     return (pairs.join(side("a"), "words_a").join(side("b"), "words_b").where("study_a < study_b")
             .groupBy("study_a", "item_a", "study_b", "item_b")
             .agg(F.max("similarity").alias("similarity")))
+
+
+#: How soon repeated words stop adding to a score, and how much long texts are marked down (BM25).
+SATURATION, LENGTH_SHARE = 1.2, 0.75
+
+
+def search_wordings(item_texts: DataFrame, phrase: str) -> DataFrame:
+    """Texts with at least one word of ``phrase``, and their BM25 ``score``.
+
+    Only whole words match, in any order and case; rare words count more. Repeated rows are one
+    text. Null texts, a phrase without words and an empty table give no rows.
+    """
+    wanted = [r for r in item_texts.sparkSession.range(1).select(word_set(F.lit(phrase))).first()[0]]
+    words = F.filter(F.split(F.lower("item_text"), SEPARATORS), lambda w: w != "")
+    texts = item_texts.distinct().withColumn("_words", words).where(F.size("_words") > 0)
+
+    def uses(word: str) -> Column:
+        return F.size(F.filter("_words", lambda w: w == word))
+
+    total, mean, *having = texts.agg(
+        F.count(F.lit(1)), F.avg(F.size("_words")),
+        *[F.count_if(F.array_contains("_words", word)) for word in wanted]).first()
+    score = F.lit(0.0)
+    for word, n in zip(wanted, having):
+        rarity = F.log(F.lit(1 + (total - n + 0.5) / (n + 0.5)))
+        damping = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.size("_words") / F.lit(mean))
+        score += rarity * (SATURATION + 1) * uses(word) / (uses(word) + damping)
+    return (texts.where(F.arrays_overlap("_words", F.array(*map(F.lit, wanted)).cast("array<string>")))
+            .withColumn("score", score).drop("_words"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemwise.operators import comoments, effects, rasch, wordings
+from itemwise.operators import codebook as codebooks
+from itemwise.operators import comoments, effects, histories, rasch, wordings
 from itemwise.plans.cataloging import stored_root
 from itemwise.plans.reshaping import cells_sql, matrix_sql
 from itemwise.plans.sql_parts import (TAG_COLUMNS, first_row_sql, label_sql, num_sql, strip_sql,
@@ -68,6 +69,31 @@ def latest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_answers(spark, f"{folder}/answers")
 
 
+def practice_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated answer with its respondent's history up to that moment."""
+    return histories.practice_history(_responses(spark, data_dir))
+
+
+def wave_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change and stability of respondents' scores from each wave to the next."""
+    return histories.wave_change(_responses(spark, data_dir))
+
+
+def codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wordings and answer counts of all items, stored with a folder per study."""
+    store = TableStore(spark, data_dir)
+    return publish(codebooks.codebook(store.responses(), store.item_texts()),
+                   stored_root(spark, data_dir, "codebook"), by="table_name")
+
+
+def search_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item wordings that mention children, reading or school, with a score."""
+    return wordings.search_wordings(TableStore(spark, data_dir).item_texts(), SEARCHED)
+
+
+#: Phrase that the wording search looks for.
+SEARCHED = "Child reading, school"
+
 _FINITE = f"CASE WHEN isfinite({num_sql()}) THEN {num_sql()} END"
 _FINITE_RESPONSES = f"""(SELECT * REPLACE (CASE WHEN isfinite({num_sql()}) THEN resp END AS resp)
         FROM responses)"""
@@ -176,3 +202,58 @@ SELECT table_name, id, label AS item, first(num ORDER BY date DESC, row_no DESC)
        max(date) AS date, first(row_no ORDER BY date DESC, row_no DESC) AS row_no,
        count(DISTINCT row_no) AS answers
 FROM r GROUP BY table_name, id, label"""
+
+PRACTICE_HISTORY_SQL = f"""WITH r AS (
+  SELECT DISTINCT row_no, table_name, id, {label_sql()} AS item, date, {_FINITE} AS resp
+  FROM responses WHERE date IS NOT NULL AND id IS NOT NULL AND item IS NOT NULL AND {_FINITE} IS NOT NULL)
+SELECT row_no, table_name, id, item, date, resp, count(*) OVER p AS earlier,
+       avg(resp) OVER p AS earlier_mean,
+       (epoch_us(date) - max(epoch_us(date)) OVER p) / 1e6 AS gap_seconds,
+       count(*) OVER i AS item_earlier, last_value(resp) OVER i AS item_last,
+       (epoch_us(date) - max(epoch_us(date)) OVER i) / 1e6 AS item_gap_seconds
+FROM r
+WINDOW p AS (PARTITION BY table_name, id ORDER BY date, row_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       i AS (PARTITION BY table_name, id, item ORDER BY date, row_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+WAVE_CHANGE_SQL = f"""WITH c AS (
+  SELECT table_name, wave, id, {label_sql()} AS label, avg({_FINITE}) AS value FROM responses
+  WHERE id IS NOT NULL AND item IS NOT NULL AND wave IS NOT NULL AND {_FINITE} IS NOT NULL GROUP BY ALL),
+w AS (SELECT a.table_name, a.wave, min(b.wave) AS next_wave
+      FROM (SELECT DISTINCT table_name, wave FROM c) AS a
+      JOIN (SELECT DISTINCT table_name, wave FROM c) AS b
+        ON a.table_name = b.table_name AND a.wave < b.wave GROUP BY ALL),
+p AS (SELECT w.table_name, w.wave, next_wave, a.id, avg(a.value) AS before, avg(b.value) AS after
+      FROM w JOIN c AS a ON a.table_name = w.table_name AND a.wave = w.wave
+      JOIN c AS b ON b.table_name = w.table_name AND b.wave = next_wave AND b.id = a.id
+        AND b.label = a.label GROUP BY ALL)
+SELECT table_name, wave, next_wave, count(*) AS n, avg(before) AS mean_before,
+       avg(after) AS mean_after, stddev_samp(after - before) AS sd_change,
+       CASE WHEN {_varies_sql('before')} AND {_varies_sql('after')} THEN corr(before, after) END
+         AS retest_r
+FROM p GROUP BY ALL"""
+
+CODEBOOK_SQL = f"""WITH a AS (
+  SELECT table_name, {label_sql()} AS item, {num_sql()} AS answer, count(*) AS count
+  FROM responses WHERE item IS NOT NULL GROUP BY ALL),
+t AS (SELECT regexp_replace(lower(items_table), '__items$', '') AS study, {label_sql()} AS item,
+             item_text AS wording, lang FROM item_texts WHERE item_text IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY study, {label_sql()}
+                                 ORDER BY item_text, lang NULLS FIRST) = 1)
+SELECT a.table_name, a.item, wording, lang, answer, count
+FROM a LEFT JOIN t ON t.study = lower(a.table_name) AND t.item = a.item"""
+
+SEARCH_WORDINGS_SQL = f"""WITH t AS (
+  SELECT DISTINCT items_table, item, item_text, lang,
+         list_filter(string_split_regex(lower(item_text),
+           '[\\s\\x0B\\x{{85}}\\p{{Z}}!-/:-@\\[-`{{-~]+'), lambda w: w <> '') AS words FROM item_texts),
+k AS (SELECT * FROM t WHERE len(words) > 0),
+s AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM k),
+q AS (SELECT DISTINCT unnest(string_split_regex(lower('{SEARCHED}'), '[ ,]+')) AS word),
+n AS (SELECT word, count(*) AS n FROM q JOIN k ON list_contains(words, word) GROUP BY word)
+SELECT items_table, item, item_text, lang, sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f
+         / (f + 0.3 + 0.9 * len(words) / mean)) AS score
+FROM (SELECT k.*, n, total, mean, len(list_filter(words, lambda w: w = word)) AS f
+      FROM k JOIN n ON list_contains(words, word) CROSS JOIN s)
+GROUP BY ALL"""

@@ -8,6 +8,7 @@ are not disturbed and an interrupted write is simply skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION = "version"
 
@@ -39,11 +40,17 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return f"{root}/{VERSION}={(max(done) + 1) if done else 1}"
 
 
-def publish(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of ``root``; returns the stored rows."""
+def publish(df: DataFrame, root: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` as the next version of ``root``; returns the stored rows.
+
+    With ``by``, rows of each value of that column get a folder, to be read alone.
+    """
     path = next_version_path(df.sparkSession, root)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    if by is None:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.hint("rebalance", F.col(by)).write.partitionBy(by).mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
