@@ -175,6 +175,24 @@ def test_wordings_equal_brute_force(spark):
     assert found == pytest.approx(expected)
 
 
+def test_wordings_of_few_common_words_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(wordings, "SETS_PER_BLOCK", 40)
+    monkeypatch.setattr(wordings, "WORDS_AT_ONCE", 5)
+    rng = random.Random(5)
+    sets = sorted({tuple(sorted(rng.sample("abcdefghijklmnopqrst", rng.randrange(1, 14))))
+                   for _ in range(400)})
+    found = wordings.similar_sets(spark.createDataFrame(
+        list(enumerate(sets)), "set_id long, words array<string>"), 0.6).collect()
+    expected = {}
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            share = len({*a} & {*b}) / len({*a} | {*b})
+            if share >= 0.6:
+                expected[j, i] = share
+    assert len(found) == len(expected)
+    assert {(min(a, b), max(a, b)): share for a, b, share in found} == expected
+
+
 def test_treatment_effect_by_hand(spark):
     arms = {"1": (" Treatment ", [4, 6]), "2": ("TREATMENT", [7]), "3": ("control", [1]),
             "4": ("control", [3])}
