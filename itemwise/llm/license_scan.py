@@ -1,10 +1,10 @@
 """License scan: a trained paragraph classifier confirmed by comparison with templates.
 
 Each line of a text is a paragraph, and so are a few lines together, as notices are often wrapped.
-A multinomial logistic regression over hashed word
-n-grams gives the probability of each licence family and of "unknown", which is trained on
-ordinary paragraphs of the corpus. The probability that a family must reach is calibrated on
-further ordinary paragraphs, and the paragraph must then share enough word pairs with a
+A multinomial logistic regression over the words
+and word pairs of known notices gives the probability of each licence family and of "unknown", which
+is trained on half of the ordinary paragraphs of the corpus. The probability that a family must
+reach is calibrated on the other half, and the paragraph must then share enough word pairs with a
 notice of the predicted family, and have no word that makes it the name of another licence, such
 as "Lesser" or "NonCommercial". Training and scanning use DataFrame operations only.
 """
@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,8 +104,8 @@ OTHER_NOTICES = [
     "Terms of use and privacy policy.", "Subject to the terms of the agreement.",
 ]
 
+#: Weight of all ordinary paragraphs together, once there are as many.
 BACKGROUND = 4_000
-FEATURES = 1 << 14
 FALSE_ALARMS = 0.001
 MIN_OVERLAP = 0.5
 #: Numbers of lines that are read together. More than four only follow lines so short that the
@@ -184,32 +184,40 @@ def _notices(spark: SparkSession) -> DataFrame:
                                  "label int, family string, text string")
 
 
+def _like_notice(notices: DataFrame) -> Column:
+    """Whether a paragraph shares two word pairs with the notices, as every found one must.
+
+    The shortest notices have three pairs, of which ``MIN_OVERLAP`` demands two.
+    """
+    known = {pair for r in notices.where("label > 0").select(pairs_of(F.col("words"))).collect()
+             for pair in r[0]}
+    return F.size(F.array_intersect("terms", F.array(*map(F.lit, sorted(known))))) >= 2
+
+
 def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     """The classifier, and the probability from which a family counts as found.
 
-    It learns from the notices and from at most ``BACKGROUND`` paragraphs of the corpus. As many
-    others set the threshold: at most a share of ``FALSE_ALARMS`` of them may pass. Paragraphs
-    that share two word pairs with a notice are not used as background.
+    It learns from the notices and from half of the paragraphs of the corpus. The other half
+    sets the threshold: at most a share of ``FALSE_ALARMS`` of them may pass. Paragraphs
+    that share two word pairs with a notice are used for neither.
     """
     notices = _with_terms(_notices(docs.sparkSession))
-    known = F.array(*[F.lit(p) for p in sorted(
-        {pair for r in notices.where("label > 0").select(pairs_of(F.col("words"))).collect()
-         for pair in r[0]})])
-    drawn = checkpointed(_with_terms(
-        paragraphs(docs).orderBy(F.xxhash64("text"), "text").limit(2 * BACKGROUND))
-        .where(F.size(F.array_intersect(pairs_of(F.col("words")), known)) < 2)
-        .select("terms", (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("learn")))
-    examples = (notices.select("label", "terms", F.lit(50.0).alias("weight"))
-                .unionByName(drawn.where("learn").select(F.lit(0).alias("label"), "terms",
-                                                         F.lit(1.0).alias("weight"))))
-    model = Pipeline(stages=[
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1e-3, weightCol="weight", maxIter=60),
-    ]).fit(checkpointed(examples))
+    vocabulary = sorted({term for r in notices.select("terms").collect() for term in r[0]})
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    ordinary = checkpointed(vectorizer.transform(_with_terms(paragraphs(docs)).select(
+        "terms", _like_notice(notices).alias("notice"),
+        (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("learn"))).drop("terms")).where("not notice")
+    learnt = ordinary.where("learn")
+    weight = min(1.0, BACKGROUND / max(1, learnt.count()))
+    examples = (vectorizer.transform(notices).select("label", "features", F.lit(50.0).alias("weight"))
+                .unionByName(learnt.select(F.lit(0).alias("label"), "features",
+                                           F.lit(weight).alias("weight"))))
+    classifier = LogisticRegression(family="multinomial", regParam=1e-3, weightCol="weight",
+                                    maxIter=60).fit(examples)
     known_share = F.array_max(F.slice(_probabilities(), 2, len(NOTICES)))
-    found = model.transform(drawn.where("not learn")).agg(
+    found = classifier.transform(ordinary.where("not learn")).agg(
         F.percentile_approx(known_share, 1 - FALSE_ALARMS)).first()[0]
-    return model, max(0.5, found or 0.0)
+    return PipelineModel([vectorizer, classifier]), max(0.5, found or 0.0)
 
 
 def _probabilities() -> Column:
@@ -230,13 +238,15 @@ def scan(docs: DataFrame) -> DataFrame:
                                    .alias("doc_id"), "text"))
     lines = lines.select("doc_id.doc_id", "paragraph", F.lit(1).alias("lines"), "text",
                          "doc_id._text")
-    scored = model.transform(_with_terms(lines.unionByName(wrapped_paragraphs(docs))).select(
+    notices = _with_terms(_notices(docs.sparkSession))
+    scored = model.transform(_with_terms(lines.unionByName(wrapped_paragraphs(docs)))
+                             .where(_like_notice(notices)).select(
         "doc_id", "paragraph", "lines", "text", "_text", "words", "terms"))
     likely = scored.where("prediction > 0").select(
         "doc_id", "paragraph", "lines", "text", "_text", "words", F.col("prediction").cast("int").alias("label"),
         F.array_max(_probabilities()).alias("probability")).where(F.col("probability") >= threshold)
     qualifiers = F.array(*map(F.lit, QUALIFIERS))
-    templates = _with_terms(_notices(docs.sparkSession)).where("label > 0").groupBy("label").agg(
+    templates = notices.where("label > 0").groupBy("label").agg(
         F.collect_list(pairs_of(F.col("words"))).alias("templates"),
         F.array_except(qualifiers, F.flatten(F.collect_list("terms"))).alias("foreign"))
     own = pairs_of(F.col("words"))

@@ -398,6 +398,18 @@ def test_licenses_are_named_and_other_lines_left(spark):
         (5, 2, "apache-2.0"), (9, 0, "mit")]
 
 
+def test_license_classifier_learns_from_every_paragraph(spark, monkeypatch):
+    monkeypatch.setattr(license_scan, "BACKGROUND", 5)
+    # Of many paragraphs, made up for the test, some have one word of a notice.
+    texts = [f"{prose(k, 8)} {'warranty apache' if k % 2 else ''}" for k in range(400)]
+    seen = []
+    fit = license_scan.LogisticRegression.fit
+    monkeypatch.setattr(license_scan.LogisticRegression, "fit", lambda self, rows: (
+        seen.append(rows.where("label = 0").count()), fit(self, rows))[1])
+    license_scan.train(docs_of(spark, texts))
+    assert 150 < seen[0] - len(license_scan.OTHER_NOTICES) < 250
+
+
 def test_wrapped_licenses_are_found_once(spark):
     gpl = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
