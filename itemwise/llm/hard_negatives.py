@@ -181,7 +181,10 @@ def _joined(anchors: DataFrame, n_anchors: int, rows: DataFrame, n_rows: int,
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"),
                                       F.lit(n_rows // ROWS_PER_BLOCK).cast("long")))
     asked = side(_blocks(anchors, ANCHORS_PER_BLOCK, n_anchors), "a").withColumn("block", everywhere)
-    pairs = asked.join(side(_blocks(rows, ROWS_PER_BLOCK, n_rows), "b"), "block").drop("block")
+    compared = side(_blocks(rows, ROWS_PER_BLOCK, n_rows), "b")
+    # Blocks look small to Spark, as it can't tell the length of their bytes. Shuffled on both sides,
+    # they never pass through the driver.
+    pairs = asked.join(compared.hint("merge"), "block").drop("block")
     return pairs.mapInPandas(compare, "anchor_id long, positive int, vec_id long, score long")
 
 

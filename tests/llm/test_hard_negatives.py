@@ -60,3 +60,14 @@ def test_threshold_join_finds_every_pair():
     exact = queries @ rows.T
     assert set(zip(query, row)) == set(zip(*np.nonzero(exact >= least[:, None])))
     assert (exact[query, row] == score).all()
+
+
+def test_blocks_are_shuffled_and_not_broadcast(spark):
+    rng = np.random.default_rng(3)
+    rows = spark.createDataFrame([(i, i % 2, rng.normal(size=4).tolist()) for i in range(60)],
+                                 "vec_id long, label long, vector array<double>")
+    found = hard_negatives._joined(rows.where("vec_id < 9"), 9, rows, 60,
+                                   lambda a, b: hard_negatives.nearest_alike(a, b, 2))
+    assert len(found.collect()) == 18
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan and "BroadcastHashJoin" not in plan
