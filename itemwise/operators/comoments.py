@@ -20,8 +20,8 @@ from itemwise.operators.cells import TABLE, answer_cells
 from itemwise.operators.joins import checkpointed, join_measured
 
 BLOCK = 64
-#: Block pairs whose sums a task holds before it passes them on.
-HELD_PAIRS = 256
+#: Block pairs whose sums a task holds before it passes them on. Rows come sorted by block pair.
+HELD_PAIRS = 16
 #: Spread below this share of the largest value is rounding, so the values count as constant.
 ROUNDING = 1e-12
 
@@ -96,9 +96,9 @@ def _block_sums(block: int):
                 if key in held:
                     held[key] += sums
                 else:
+                    if len(held) >= HELD_PAIRS:
+                        yield passed_on()
                     held[key] = sums
-                if len(held) >= HELD_PAIRS:
-                    yield passed_on()
         yield passed_on()
 
     return sums_of
@@ -122,7 +122,7 @@ def comoments(cells: DataFrame, block: int = BLOCK) -> DataFrame:
         TABLE, "id", F.least("own", "other").alias("low"),
         F.greatest("own", "other").alias("high")).agg(
             F.collect_list(F.struct("position", "x")).alias("entries"))
-    sums = (rows.select(TABLE, "low", "high", "entries")
+    sums = (rows.select(TABLE, "low", "high", "entries").sortWithinPartitions(TABLE, "low", "high")
             .mapInArrow(_block_sums(block), f"{TABLE} string, a int, b int, {_SUMS}")
             .groupBy(TABLE, "a", "b")
             .agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]))

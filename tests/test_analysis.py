@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from compare import duck, duck_rows, spark_rows
@@ -239,3 +240,17 @@ def test_effort_by_hand(spark):
             ("t", "3", "q", "1")]
     found = {r["id"]: tuple(r)[2:] for r in effects.response_effort(responses(spark, rows)).collect()}
     assert found == {"1": (2, 1, 0.5), "2": (2, 0, 1.0)}
+
+
+def test_sums_of_few_tables_are_held_at_once():
+    entry = pa.struct([("position", pa.int32()), ("x", pa.float64())])
+    rows = pa.record_batch(
+        [pa.array([f"t{k // 2:03}" for k in range(200)]), pa.array([0] * 200, pa.int32()),
+         pa.array([0] * 200, pa.int32()),
+         pa.array([[{"position": 0, "x": 1.0}, {"position": 1, "x": 2.0}]] * 200, pa.list_(entry))],
+        names=["table_name", "low", "high", "entries"])
+    passed = list(comoments._block_sums(4)(iter([rows.slice(0, 101), rows.slice(101)])))
+    assert max(len(set(b.column(0).to_pylist())) for b in passed) <= 16
+    # Three pairs of labels per table, each once, though one table is split over two batches.
+    assert sum(b.num_rows for b in passed) == 300
+    assert {n for b in passed for n in b.column("n").to_pylist()} == {2.0}
