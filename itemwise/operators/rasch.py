@@ -37,7 +37,10 @@ class Calibration:
 
 
 def two_category_answers(cells: DataFrame) -> DataFrame:
-    """``table_name, id, label, right`` (0 or 1) of the tables with exactly two values."""
+    """``table_name, id, label, right`` (0 or 1) of the tables with exactly two values.
+
+    ``cells`` is read twice, so pass a stored frame.
+    """
     values = cells.groupBy(TABLE, "value").agg(F.count(F.lit(1)).alias("n"))
     two = values.groupBy(TABLE).agg(F.count(F.lit(1)).alias("k"), F.max("value").alias("high")) \
         .where("k = 2").select(TABLE, "high")
@@ -153,7 +156,7 @@ def calibrate(responses: DataFrame) -> Calibration:
     difficulty: it gets null and tells nothing about abilities. Respondents without any
     readable answer have no ability. Studies with other than two values are left out.
     """
-    answers = checkpointed(two_category_answers(answer_cells(responses, "first")))
+    answers = two_category_answers(checkpointed(answer_cells(responses, "first")))
     labels = answers.groupBy(TABLE, "label").agg(F.count(F.lit(1)).alias("n"),
                                                  F.sum("right").alias("right"))
     mixed = (F.col("right") > 0) & (F.col("right") < F.col("n"))

@@ -254,3 +254,17 @@ def test_sums_of_few_tables_are_held_at_once():
     # Three pairs of labels per table, each once, though one table is split over two batches.
     assert sum(b.num_rows for b in passed) == 300
     assert {n for b in passed for n in b.column("n").to_pylist()} == {2.0}
+
+
+def test_calibration_computes_its_cells_once(spark, monkeypatch):
+    plans = []
+
+    def noted(cells, original=rasch.two_category_answers):
+        plans.append(cells._jdf.queryExecution().optimizedPlan().toString())
+        return original(cells)
+
+    monkeypatch.setattr(rasch, "two_category_answers", noted)
+    rows = [("t", f"p{k}", item, str(int(k % n == 0))) for k in range(12) for n, item in
+            ((2, "a"), (3, "b"))]
+    assert rasch.calibrate(responses(spark, rows)).difficulties.count() == 2
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
