@@ -33,16 +33,16 @@ def dedup_responses(responses: DataFrame, order_col: str = "row_no") -> DataFram
     if "id" not in responses.columns or "item" not in responses.columns:
         return responses
     cols = responses.columns
-    rest = [c for c in cols if c not in keys]
-    if order_col in cols:
-        rank = [F.xxhash64(F.col(order_col)).alias("_h"), F.col(order_col).alias("_o")]
-    else:
-        rank = [F.xxhash64(*[F.col(c) for c in cols]).alias("_h")]
-    pick = F.min(F.struct(*rank, *[F.col(c) for c in rest])).alias("_s")
+    # Only rows of tables without any date are compared, so dates need not be carried along.
+    rest = sorted((c for c in cols if c not in keys and c != "date"), key=lambda c: c != order_col)
+    seed = [order_col] if order_col in cols else cols
+    pick = F.min(F.struct(F.xxhash64(*seed).alias("_h"), *rest)).alias("_s")
+    found = {c: F.col(f"_s.{c}") for c in rest} | {k: F.col(k) for k in keys}
+    if "date" in cols:
+        found["date"] = F.lit(None).cast(responses.schema["date"].dataType)
 
     def survivors(df: DataFrame) -> DataFrame:
-        return (df.groupBy(*keys).agg(pick)
-                .select(*keys, *[F.col(f"_s.{c}").alias(c) for c in rest]).select(*cols))
+        return df.groupBy(*keys).agg(pick).select(*[found[c].alias(c) for c in cols])
 
     if "date" not in cols:
         return survivors(responses)

@@ -68,7 +68,8 @@ def fetch_dedup_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, data_dir)
     names = loading.listed_names(store.listing()).select(F.col("name").alias(reshape.TABLE))
     rows = store.responses().join(names, reshape.TABLE, "left_semi")
-    return reshape.response_matrix(dedup_responses(rows), "mean")
+    used = rows.select("row_no", reshape.TABLE, "id", "item", "resp", "wave", "date")
+    return reshape.response_matrix(dedup_responses(used), "mean")
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:

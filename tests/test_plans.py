@@ -3,9 +3,12 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
+from itemwise.operators import reshape
+from itemwise.operators.dedup import dedup_responses
 from itemwise.plans import diagnosing, loading, reshaping
 
 
@@ -76,3 +79,20 @@ def test_quality_report_scans_responses_twice_at_most(spark, data_root):
     from itemwise.sources import TableStore
     responses = TableStore(spark, os.path.join(data_root, "sf0.001")).responses()
     assert len(_scans(final_plan(table_quality_report(responses)))) <= 2
+
+
+UNDATED = ("row_no long, table_name string, id string, item string, resp string, wave int, "
+           "date timestamp")
+
+
+def executed(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profile_of_deduplicated_rows_compares_keys_only(spark):
+    rows = spark.createDataFrame([(1, "t", "a", "1", "2", 1, None), (2, "t", "a", "1", "3", 1, None)],
+                                 UNDATED)
+    profile = reshape.shape(reshape.prepared(dedup_responses(rows)))
+    assert [tuple(r) for r in profile.collect()] == [("t", 1, "1", 1, False)]
+    assert "min(struct" not in executed(profile)
