@@ -6,15 +6,17 @@ of the key). One whole row of each group survives: the one with the smallest
 seeded hash of its load position, then the smallest position and content. The
 choice depends only on the rows, never on partitioning or arrival order.
 
-The survivor is picked by a ``min`` over a struct, which Spark aggregates
-partially before the shuffle; a group of millions of copies therefore reaches
-the final task as one row per map task. Tables with timestamped answers keep
-all rows, because their repeats are distinct events.
+Most groups have a single row, so rows are dealt to tasks by group before any
+are compared: a task then holds its share of the groups, however much input one
+file split has. Rows without an id or an item can form very large groups. They are
+aggregated partially before the shuffle and reach the final task as one row per
+map task. Tables with timestamped answers keep all rows, because their repeats
+are distinct events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemwise.operators.joins import join_measured, materialize
@@ -27,6 +29,19 @@ def _dated_tables(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("date").isNotNull()).select(TABLE).distinct()
 
 
+def _per_group(responses: DataFrame, keys: list[str], value: Column) -> DataFrame:
+    """``value`` aggregated over the rows with equal ``keys``."""
+    named = F.lit(True)
+    for key in ("id", "item"):
+        if key in keys:
+            named = named & F.col(key).isNotNull()
+    # A fixed number of parts: those merged by size would hold too many groups, as keys compress well.
+    parts = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = responses.where(named).repartition(parts, *keys)
+    return dealt.groupBy(*keys).agg(value).unionByName(
+        responses.where(~named).groupBy(*keys).agg(value))
+
+
 def dedup_responses(responses: DataFrame, order_col: str = "row_no") -> DataFrame:
     """One row per (table, id, item, wave) of tables without timestamps; others unchanged."""
     keys = [TABLE] + [k for k in KEYS if k in responses.columns]
@@ -57,7 +72,7 @@ def dedup_responses(responses: DataFrame, order_col: str = "row_no") -> DataFram
 def dedup_report(responses: DataFrame) -> DataFrame:
     """Per table: rows, rows kept by ``dedup_responses`` and whether any went."""
     keys = [TABLE] + [k for k in KEYS if k in responses.columns]
-    groups = responses.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    groups = _per_group(responses, keys, F.count(F.lit(1)).alias("n"))
     per_table = groups.groupBy(TABLE).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("groups"))
     if "date" in responses.columns:
         dated = _dated_tables(responses).withColumn("_dated", F.lit(True))

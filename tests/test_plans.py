@@ -8,7 +8,7 @@ import re
 import pytest
 
 from itemwise.operators import reshape
-from itemwise.operators.dedup import dedup_responses
+from itemwise.operators.dedup import dedup_report, dedup_responses
 from itemwise.plans import diagnosing, loading, reshaping
 
 
@@ -96,3 +96,14 @@ def test_profile_of_deduplicated_rows_compares_keys_only(spark):
     profile = reshape.shape(reshape.prepared(dedup_responses(rows)))
     assert [tuple(r) for r in profile.collect()] == [("t", 1, "1", 1, False)]
     assert "min(struct" not in executed(profile)
+
+
+@pytest.mark.parametrize("operator", [dedup_report])
+def test_rows_are_dealt_by_group_before_they_are_compared(spark, operator):
+    rows = spark.createDataFrame(
+        [(1, "t", "a", "1", "2", 1, None), (2, "t", "a", "1", "3", 1, None),
+         (3, "t", None, "1", "2", 1, None), (4, "t", None, "1", "2", 1, None)], UNDATED)
+    found = operator(rows)
+    assert found.count() == (2 if operator is dedup_responses else 1)
+    assert re.search(r"hashpartitioning\(table_name#\d+, id#\d+, item#\d+, wave#\d+, 8\), "
+                     "REPARTITION_BY_NUM", executed(found))
