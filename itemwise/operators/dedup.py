@@ -57,7 +57,7 @@ def dedup_responses(responses: DataFrame, order_col: str = "row_no") -> DataFram
         found["date"] = F.lit(None).cast(responses.schema["date"].dataType)
 
     def survivors(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(pick).select(*[found[c].alias(c) for c in cols])
+        return _per_group(df, keys, pick).select(*[found[c].alias(c) for c in cols])
 
     if "date" not in cols:
         return survivors(responses)

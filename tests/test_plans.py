@@ -98,7 +98,7 @@ def test_profile_of_deduplicated_rows_compares_keys_only(spark):
     assert "min(struct" not in executed(profile)
 
 
-@pytest.mark.parametrize("operator", [dedup_report])
+@pytest.mark.parametrize("operator", [dedup_responses, dedup_report])
 def test_rows_are_dealt_by_group_before_they_are_compared(spark, operator):
     rows = spark.createDataFrame(
         [(1, "t", "a", "1", "2", 1, None), (2, "t", "a", "1", "3", 1, None),
