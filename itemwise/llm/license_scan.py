@@ -114,14 +114,14 @@ WRAPPED = (2, 3, 4, 6, 9, 14, 21, 32, 48)
 LONGEST = max(len(text) for texts in NOTICES.values() for text in texts)
 
 #: Every line of a notice, but for a short last one, has one of the notices' longer words.
-_HINT = r"(?i)\b(?:" + "|".join(sorted({
+_HINT = r"(?i)\b(?=[a-z]{7})(?:" + "|".join(sorted({
     word for texts in NOTICES.values() for text in texts
     for word in re.findall("[a-z]{7,}", text.lower())})) + r")\b"
 
 
 def words_of(text: Column) -> Column:
     """Lower-cased letters and digits, as words."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def pairs_of(words: Column) -> Column:
@@ -172,9 +172,26 @@ def _apart(found: DataFrame) -> DataFrame:
     return found.withColumn("_kept", kept).where(F.array_contains("_kept", rank))
 
 
+def _once(value: Column) -> Column:
+    """The value, computed once a row: filters on a plain column would compute it again for each use."""
+    return F.explode(F.array(value))
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("words", _once(words_of(F.col("text"))))
+
+
 def _with_terms(rows: DataFrame) -> DataFrame:
-    words = rows.withColumn("words", words_of(F.col("text")))
-    return words.withColumn("terms", F.concat("words", pairs_of(F.col("words"))))
+    return _with_words(rows).withColumn("terms", F.concat("words", pairs_of(F.col("words"))))
+
+
+def _with_known_terms(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Like ``_with_terms``, but only with the terms in ``vocabulary``, so few pairs are built."""
+    starts = sorted({term.split(" ")[0] for term in vocabulary if " " in term})
+    pairs = F.transform("words", lambda w, i: F.when(
+        w.isin(starts), F.concat_ws(" ", w, F.get("words", i + 1))))
+    return _with_words(rows).withColumn("terms", F.filter(
+        F.concat("words", pairs), lambda term: term.isin(vocabulary)))
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -184,6 +201,10 @@ def _notices(spark: SparkSession) -> DataFrame:
                                  "label int, family string, text string")
 
 
+def _vocabulary(notices: DataFrame) -> list[str]:
+    return sorted({term for r in notices.select("terms").collect() for term in r[0]})
+
+
 def _like_notice(notices: DataFrame) -> Column:
     """Whether a paragraph shares two word pairs with the notices, as every found one must.
 
@@ -191,7 +212,7 @@ def _like_notice(notices: DataFrame) -> Column:
     """
     known = {pair for r in notices.where("label > 0").select(pairs_of(F.col("words"))).collect()
              for pair in r[0]}
-    return F.size(F.array_intersect("terms", F.array(*map(F.lit, sorted(known))))) >= 2
+    return F.size(F.array_distinct(F.filter("terms", lambda term: term.isin(sorted(known))))) >= 2
 
 
 def train(docs: DataFrame) -> tuple[PipelineModel, float]:
@@ -202,9 +223,9 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     that share two word pairs with a notice are used for neither.
     """
     notices = _with_terms(_notices(docs.sparkSession))
-    vocabulary = sorted({term for r in notices.select("terms").collect() for term in r[0]})
+    vocabulary = _vocabulary(notices)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    ordinary = checkpointed(vectorizer.transform(_with_terms(paragraphs(docs)).select(
+    ordinary = checkpointed(vectorizer.transform(_with_known_terms(paragraphs(docs), vocabulary).select(
         "terms", _like_notice(notices).alias("notice"),
         (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("learn"))).drop("terms")).where("not notice")
     learnt = ordinary.where("learn")
@@ -239,9 +260,11 @@ def scan(docs: DataFrame) -> DataFrame:
     lines = lines.select("doc_id.doc_id", "paragraph", F.lit(1).alias("lines"), "text",
                          "doc_id._text")
     notices = _with_terms(_notices(docs.sparkSession))
-    scored = model.transform(_with_terms(lines.unionByName(wrapped_paragraphs(docs)))
+    scored = model.transform(_with_known_terms(lines.unionByName(wrapped_paragraphs(docs)),
+                                               _vocabulary(notices))
                              .where(_like_notice(notices)).select(
-        "doc_id", "paragraph", "lines", "text", "_text", "words", "terms"))
+        "doc_id", "paragraph", "lines", "text", "_text", "words",
+        _once(F.col("terms")).alias("terms")))  # or else the model would see every line
     likely = scored.where("prediction > 0").select(
         "doc_id", "paragraph", "lines", "text", "_text", "words", F.col("prediction").cast("int").alias("label"),
         F.array_max(_probabilities()).alias("probability")).where(F.col("probability") >= threshold)

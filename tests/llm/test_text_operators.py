@@ -410,6 +410,29 @@ def test_license_classifier_learns_from_every_paragraph(spark, monkeypatch):
     assert 150 < seen[0] - len(license_scan.OTHER_NOTICES) < 250
 
 
+def test_license_filters_split_no_text_and_spare_the_model(spark):
+    found = license_scan.scan(docs_of(spark, [prose(k, 30) for k in range(40)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert any("INSET" in line for line in filters) and any("UDF(" in line for line in filters)
+    assert not any("split(lower(" in line for line in filters)
+    # The model only sees what the comparison with the notices' terms has left.
+    assert not any("INSET" in line and "UDF(" in line for line in filters)
+
+
+def test_known_terms_are_those_of_the_vocabulary(spark):
+    texts = [t for t in ODD_TEXTS if t is not None] + [
+        "", "License", "of the\tof", "under the MIT license", "The GNU, GPL v3 -- or LATER",
+        "license license version 2.0 of"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
+    vocabulary = license_scan._vocabulary(license_scan._with_terms(license_scan._notices(spark)))
+    full = {r["k"]: set(r["terms"]) & set(vocabulary)
+            for r in license_scan._with_terms(rows).collect()}
+    known = {r["k"]: set(r["terms"])
+             for r in license_scan._with_known_terms(rows, vocabulary).collect()}
+    assert known == full and {"mit license", "of the", "or later"} <= set().union(*known.values())
+
+
 def test_wrapped_licenses_are_found_once(spark):
     gpl = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
