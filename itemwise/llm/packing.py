@@ -10,13 +10,16 @@ a mixed stream stays together.
 
 from __future__ import annotations
 
-import unicodedata
+import re
 import zlib
 from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +28,16 @@ from itemwise.operators.joins import checkpointed
 CAPACITY = 2048
 SEPARATOR = 0
 PIECES_PER_GROUP = 8192
-DOCS_AT_ONCE = 200
+#: Texts are encoded together up to about this many characters; a longer one is encoded alone.
+CHARS_AT_ONCE = 4_000_000
 
-#: ASCII punctuation, but for apostrophes and the first character of special tokens.
-_PUNCTUATION = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
-
-
-def _only_letters(word: str) -> bool:
-    """Whether all characters are still letters when normalised and in lower case.
-
-    NFC splits some letters into a letter and a mark, which tokens join with punctuation.
-    """
-    return word.isalpha() and "\u0130" not in word and unicodedata.is_normalized("NFC", word)
+#: Latin letters beyond ASCII that normalising leaves whole, also in lower case.
+_LETTERS = "".join(map(chr, range(0xC0, 0x180))).translate(dict.fromkeys(map(ord, "×÷İ")))
+#: Such letters, then ASCII punctuation but for apostrophes and the first character of special
+#: tokens. The two always give tokens of their own.
+_PLAIN_WORD = (rf"^(?P<stem>[A-Za-z{_LETTERS}]+)"
+               r"(?P<end>[!\"#$%&()*+,\-./:;=>?@\[\\\]^_`{|}~]*)$")
+_STEM = re.compile(f"[a-z{_LETTERS}]+")
 
 
 class WordTokenizer:
@@ -44,66 +45,83 @@ class WordTokenizer:
 
     For lower-casing tokenizers that drop white space and split letters from punctuation, so
     that a word's ids do not depend on its neighbours. Ids are little-endian unsigned 32-bit
-    integers. Once ``max_words`` are known, they become the earlier ones, and of these only
-    words that are met again are kept when that happens next.
+    integers. Words are known without their case and the punctuation after them. Once ``max_words``
+    are known, they become the earlier ones, and of these only words that are met again are kept
+    when that happens next.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 150_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._as_bytes = {ord(letter): as_bytes(letter)[0][0] for letter in _LETTERS}
         self._max_words = max_words
-        self._known: dict[bytes, bytes] = {}
-        self._earlier: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {"": b""}
+        self._earlier: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode("utf-8", "replace").split() for text in texts]
-        distinct = set().union(*split)
-        new = [word for word in distinct if word not in self._known]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, _PLAIN_WORD)
+        stems = pc.coalesce(pc.utf8_lower(pc.struct_field(parts, "stem")), words.dictionary)
+        ends = pc.fill_null(pc.struct_field(parts, "end"), "")
+        keys = pa.concat_arrays([stems, ends]).dictionary_encode()
+        found = pa.array(self._ids_of(keys.dictionary.to_pylist()), pa.large_binary())
+        found = found.take(keys.indices)
+        ids = pc.binary_join_element_wise(found[:len(stems)], found[len(stems):],
+                                          pa.scalar(b"", found.type)).take(words.indices)
+        _, starts, raw = ids.buffers()
+        cuts = np.frombuffer(starts, "i8")[split.offsets.to_numpy()].tolist()
+        raw = memoryview(raw or b"")
+        return [bytes(raw[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
+        new = [word for word in words if word not in self._known]
         if new and len(self._known) + len(new) > self._max_words:
-            self._earlier, self._known = self._known, {}
-            new = distinct
+            self._earlier, self._known = self._known, {"": b""}
+            new = words
         if new:
             earlier = self._earlier
             self._known.update((word, earlier[word]) for word in new if word in earlier)
-            self._learn([word for word in new if word not in earlier])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            self._learn([word for word in new if word not in self._known])
+        return [self._known[word] for word in words]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; punctuation after letters always gives tokens of its own."""
-        known, other, joined = self._known, set(), []
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: letters in lower case by the model alone, all others together."""
+        known, other = self._known, []
         for word in words:
-            stem = word.rstrip(_PUNCTUATION)
-            if not stem.isalpha():  # more than ASCII letters
-                if len(stem) == len(word) or not _only_letters(stem.decode()):
-                    other.add(word)
-                    continue
-                if stem not in known:
-                    other.add(stem)
-            elif stem not in known:  # neither normalised nor split any further
-                ids = [token.id for token in self._model.tokenize(stem.lower().decode())]
-                known[stem] = array("I", ids).tobytes()
-            if len(stem) < len(word):
-                end = word[len(stem):]
-                if end not in known:
-                    other.add(end)
-                joined.append((word, stem, end))
+            if _STEM.fullmatch(word):  # as the model takes them, neither normalised nor split
+                found = self._model.tokenize(word.translate(self._as_bytes))
+                known[word] = array("I", [token.id for token in found]).tobytes()
+            else:
+                other.append(word)
         if other:
-            self._learn_together(list(other))
-        for word, stem, end in joined:
-            known[word] = known[stem] + known[end]
+            known.update(self._encode_together(other))
 
-    def _learn_together(self, words: list[bytes]) -> None:
+    def _encode_together(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Encode words as one text; each id belongs to the word it starts in."""
-        decoded = [word.decode() for word in words]
-        found = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        starts = np.cumsum([0, *(len(word) + 1 for word in decoded)])
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
         cuts = np.searchsorted([start for start, _ in found.offsets], starts).tolist()
-        raw = ids.tobytes()
-        self._known.update((word, raw[4 * a:4 * b])
-                           for word, a, b in zip(words, cuts, cuts[1:]))
+        raw = np.array(found.ids, "<u4").tobytes()
+        return ((word, raw[4 * a:4 * b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
+
+def in_portions(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``CHARS_AT_ONCE`` characters."""
+    portion, size = [], 0
+    for text in texts:
+        if portion and size + len(text) > CHARS_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+        portion.append(text)
+        size += len(text)
+    if portion:
+        yield portion
 
 
 @cache
@@ -185,8 +203,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     @F.pandas_udf(f"array<struct<{kind}>>")
     def cut(texts: pd.Series) -> pd.Series:
         tokenizer, out = _tokenizer(tokenizer_path), []
-        for k in range(0, len(texts), DOCS_AT_ONCE):
-            for ids in tokenizer.encode([t or "" for t in texts.iloc[k:k + DOCS_AT_ONCE]]):
+        for portion in in_portions([t or "" for t in texts]):
+            for ids in tokenizer.encode(portion):
                 ids += close
                 pieces = []
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):

@@ -158,6 +158,28 @@ def test_words_met_again_are_encoded_once():
     assert len(learnt) == 20 + 300
 
 
+def test_case_and_punctuation_make_no_new_words():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, words, learnt = Tokenizer.from_file(path), packing.WordTokenizer(path), []
+    learn = words._learn
+    words._learn = lambda new: (learnt.extend(new), learn(new))
+    texts = ["Été, été ÉTÉ. Word", "word. WORD, wOrd été", "", "<|ENDOFTEXT|> <|endoftext|>, it's"]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(
+            text, add_special_tokens=False).ids
+    assert sorted(learnt) == sorted(
+        ["été", "word", ",", ".", "<|ENDOFTEXT|>", "<|endoftext|>,", "it's"])
+
+
+def test_long_texts_are_encoded_in_portions(monkeypatch):
+    monkeypatch.setattr(packing, "CHARS_AT_ONCE", 10)
+    texts = ["", "abcd", "efgh", "ijkl", "m" * 30, "n", ""]
+    assert list(packing.in_portions(texts)) == [texts[:3], texts[3:4], texts[4:5], texts[5:]]
+    assert list(packing.in_portions([])) == []
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
