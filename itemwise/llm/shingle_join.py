@@ -48,6 +48,8 @@ CROWDED = 1.0
 MOST_COMMON = 16
 #: Candidates compared with one set in one prefix tree.
 TREE_SETS = 256
+#: Whole sets that a task holds before it passes them on.
+SETS_AT_ONCE = 500
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -201,8 +203,9 @@ def _frequent(docs: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np
     def first_ones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = _shingler(words)
         for batch in batches:
-            sets = [shingle(text) for text in batch["text"]]
-            parts = [s[:prefix_length(len(s), percent)] for s in sets if len(s)]
+            sets = map(shingle, batch["text"])
+            # Copied, as a slice would keep its whole set in memory.
+            parts = [s[:prefix_length(len(s), percent)].copy() for s in sets if len(s)]
             if parts:
                 values, counts = np.unique(np.concatenate(parts), return_counts=True)
                 yield pd.DataFrame({"shingle": values, "n": counts})
@@ -287,23 +290,26 @@ def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         yield key, query, members, packed
 
 
-def _packed_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """``node, packed`` of the ``chosen`` documents (``doc_id, node``)."""
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingle = _shingler(words)
-        for batch in batches:
-            sets = [shingle(text) for text in batch["text"]]
+def pack_texts(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+    """``node, packed`` of ``node, text``, at most ``SETS_AT_ONCE`` at a time."""
+    shingle = _shingler(words)
+    for batch in batches:
+        for k in range(0, len(batch), SETS_AT_ONCE):
+            part = batch.iloc[k:k + SETS_AT_ONCE]
             # Of rows that share an id, only those with the set looked for count.
-            own = [(node, pack_set(s)) for node, s in zip(batch["node"], sets)
-                   if node_of(s) == node]
+            own = [(node, pack_set(s)) for node, s in zip(
+                part["node"], map(shingle, part["text"])) if node_of(s) == node]
             yield pd.DataFrame(own, columns=["node", "packed"])
 
+
+def _packed_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """``node, packed`` of the ``chosen`` documents (``doc_id, node``)."""
     # Most texts that are not chosen are left out before the shuffle, by a hash of their id.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
     slots = chosen.select(slot).distinct()
     likely = docs.select("doc_id", "text", slot).join(F.broadcast(slots), "slot", "left_semi")
     return (likely.join(chosen, "doc_id").select("node", "text")
-            .mapInPandas(build, "node long, packed binary"))
+            .mapInPandas(lambda batches: pack_texts(batches, words), "node long, packed binary"))
 
 
 def _shared(usable: DataFrame) -> DataFrame:

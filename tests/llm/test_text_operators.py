@@ -6,6 +6,7 @@ import random
 import unicodedata
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,6 +213,19 @@ def test_sequences_keep_a_mixed_stream_mixed(spark, monkeypatch):
         assert ids[-1] - ids[0] < 2100  # two groups at most
 
 
+def test_sets_are_passed_on_in_small_portions(monkeypatch):
+    monkeypatch.setattr(shingle_join, "SETS_AT_ONCE", 4)
+    texts, shingle = [prose(k, 20) for k in range(10)], shingle_join.Shingler(3)
+    nodes = [shingle_join.node_of(shingle(text)) for text in texts]
+    batch = pd.DataFrame({"node": [*nodes[:9], 0], "text": texts})  # the last one is another text's
+    parts = list(shingle_join.pack_texts(iter([batch]), 3))
+    assert [len(part) for part in parts] == [4, 4, 1]
+    found = pd.concat(parts)
+    assert found["node"].tolist() == nodes[:9]
+    for text, packed in zip(texts, found["packed"]):
+        assert shingle_join.unpack_set(packed).tolist() == shingle(text).tolist()
+
+
 def test_prefix_hashes_match_direct_comparison():
     rng = random.Random(2)
     a, b = ("".join(rng.choice("ab") for _ in range(60)) for _ in range(2))
