item_analysis: average each respondent's other answers before storing them

Symptom: item_analysis shuffled and sorted all answers by respondent a second time after storing them, only to average each respondent's other answers.
Evidence: Over 10.5 million responses it wrote 531 MB of shuffle. The plan had an exchange and a sort by respondent on both sides of the stored table.
Fix: The averages are taken before the answers are stored, while they are still grouped and sorted by respondent, and are stored along with them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2086 -> 2065 s, shuffle 7.86 -> 5.65 GB, spill 0.15 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1007 -> 1007 MB; at 6 GB of input CPU 15688 -> 9488 s, shuffle 82.08 -> 42.57 GB, spill 20.45 -> 1.05 GB, read 2.41 -> 2.41 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 1216 -> 940 MB; with hot keys, at 1 GB of input CPU 1688 -> 1734 s, shuffle 6.17 -> 4.52 GB, spill 0.12 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -164,13 +164,17 @@ def correlation(a: str, b: str) -> Column:
         F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
 
 
-def _rest_correlations(cells: DataFrame) -> DataFrame:
-    """Per label: number of cells, and their correlation with the mean of the others' values."""
+def with_rest(cells: DataFrame) -> DataFrame:
+    """``cells`` with ``rest``, the mean of the respondent's other values; null without others."""
     person = Window.partitionBy(TABLE, "id")  # as many rows as the table has labels
     others = F.count(F.lit(1)).over(person) - 1
-    rest = F.when(others > 0, (F.sum("value").over(person) - F.col("value")) / others)
-    together = cells.select(TABLE, "label", "value", rest.alias("rest")).withColumn(
-        "own", F.when(F.col("rest").isNotNull(), F.col("value")))
+    return cells.withColumn("rest", F.when(
+        others > 0, (F.sum("value").over(person) - F.col("value")) / others))
+
+
+def _rest_correlations(cells: DataFrame) -> DataFrame:
+    """Per label: number of cells, and the correlation of their ``value`` with their ``rest``."""
+    together = cells.withColumn("own", F.when(F.col("rest").isNotNull(), F.col("value")))
     return together.groupBy(TABLE, "label").agg(F.count(F.lit(1)).alias("n"),
                                                 correlation("own", "rest").alias("rest_r"))
 
@@ -187,7 +191,8 @@ def item_analysis(responses: DataFrame) -> DataFrame:
     Returns ``table_name, item, n, rest_r, alpha, alpha_without``. Covariances are taken over the
     respondents who have both labels; alpha is null if two of its labels share fewer than two.
     """
-    cells = checkpointed(answer_cells(responses))
+    # The cells come grouped by respondent, which the stored frame no longer tells.
+    cells = checkpointed(with_rest(answer_cells(responses)))
     cov = comoments(cells).select(
         TABLE, "item_a", "item_b",
         F.when(F.col("n") > 1, F.col("sp") / (F.col("n") - 1)).alias("cov"))

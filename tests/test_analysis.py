@@ -6,6 +6,7 @@ All responses here are made up for the tests.
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -99,6 +100,20 @@ def test_reliability_by_hand(spark):
     assert found["gap", "z"]["alpha_without"] is None
 
 
+def test_rest_of_repeated_missing_and_single_answers(spark):
+    rows = [("t", "1", "a", "1"), ("t", "1", "a", "3"), ("t", "1", "b", "2"), ("t", "2", "a", "4"),
+            ("t", "2", "b", "5"), ("t", "3", "a", "6"), ("t", "3", "b", "9"), ("t", "5", "a", "7"),
+            ("t", None, "a", "9"), ("t", "1", None, "9"), ("t", "4", "a", None)]
+    found = comoments.item_analysis(responses(spark, rows))
+    by_item = {r["item"]: (r["n"], r["rest_r"]) for r in found.collect()}
+    r = pytest.approx(np.corrcoef([2, 4, 6], [2, 5, 9])[0, 1])
+    assert by_item == {"a": (4, r), "b": (3, r)}
+    assert comoments.item_analysis(responses(spark, rows).where("false")).count() == 0
+    # The stored answers aren't dealt out by respondent once more.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(table_name#\d+, id#\d+, \d+\)", plan)
+
+
 def fit_directly(answers):
     """Difficulties that maximise the marginal likelihood, by plain Newton steps on a fine grid."""
     grid = np.linspace(-9, 9, 1201)
