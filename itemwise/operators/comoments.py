item_correlations: deal parts of a study's respondents to tasks

Symptom: item_correlations held all answers of a few large partitions at once, first to list them by respondent before the shuffle, then again to sum them after it. Every task also sent on sums for nearly every pair of items.
Evidence: Over 10.5 million responses the two steps held up to 101 and 78 MB in a task and sent on 2,833,214 rows of sums. The query took 1276 CPU seconds a GB and wrote 461 MB of shuffle.
Fix: Answers go straight to the task that sums them, dealt by pair of item blocks and part of a study's respondents, in as many tasks as the number of answers asks for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2024 -> 1974 s, shuffle 7.22 -> 5.43 GB, spill 0.16 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1007 -> 1007 MB; at 6 GB of input CPU 13957 -> 9244 s, shuffle 80.92 -> 37.54 GB, spill 25.77 -> 0.80 GB, read 2.41 -> 2.41 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 1317 -> 974 MB; with hot keys, at 1 GB of input CPU 1539 -> 1667 s, shuffle 5.68 -> 4.40 GB, spill 0.12 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,14 +1,17 @@
 """Correlations and reliability of items, from the co-moments of item pairs.
 
 Two items of a study are compared over the respondents who have both. The sums that this takes
-can be added up in any order, so every task sums over the respondents it happens to hold and
+can be added up in any order, so every task sums over the respondents it holds and
 only one row per pair and task is shuffled, however many respondents a study has. Items are
 dealt to blocks of labels and each pair of blocks is summed on its own: a respondent
-with thousands of answers is spread over many rows, each of bounded length.
+with thousands of answers is spread over many rows, each of bounded length. Tasks get whole parts
+of a study's respondents, so few tasks have sums of the same pair, and there are as many tasks as
+the number of answers asks for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,9 @@ from itemwise.operators.joins import checkpointed, join_measured
 BLOCK = 64
 #: Block pairs whose sums a task holds before it passes them on. Rows come sorted by block pair.
 HELD_PAIRS = 16
+#: Answers that a task groups by respondent, and those in one part of a study's respondents.
+TASK_ANSWERS = 250_000
+PART_ANSWERS = 25_000
 #: Spread below this share of the largest value is rounding, so the values count as constant.
 ROUNDING = 1e-12
 
@@ -29,17 +35,21 @@ _SUMS = "n double, sa double, sb double, saa double, sbb double, sab double"
 
 
 def label_positions(cells: DataFrame, block: int = BLOCK) -> DataFrame:
-    """``table_name, label, position, n_blocks, shift``: labels numbered in text order.
+    """``table_name, label, position, n_blocks, shift, answers, n_parts``: labels in text order.
 
     ``shift`` is a whole number near the label's mean; sums taken from there keep their
-    precision, and those of whole-numbered answers are exact.
+    precision, and those of whole-numbered answers are exact. ``answers`` counts the label's cells,
+    and ``n_parts`` is the number of parts that the table's respondents are dealt to.
     """
-    labels = cells.groupBy(TABLE, "label").agg(F.round(F.avg("value")).alias("shift"))
+    labels = cells.groupBy(TABLE, "label").agg(F.round(F.avg("value")).alias("shift"),
+                                               F.count(F.lit(1)).alias("answers"))
     table = Window.partitionBy(TABLE)  # as many rows as the table has labels
+    n_blocks = F.ceil(F.count(F.lit(1)).over(table) / block).cast("int")
     return labels.select(
-        TABLE, "label", "shift",
+        TABLE, "label", "shift", "answers",
         (F.row_number().over(table.orderBy("label")) - 1).alias("position"),
-        F.ceil(F.count(F.lit(1)).over(table) / block).cast("int").alias("n_blocks"))
+        n_blocks.alias("n_blocks"),
+        F.ceil(F.sum("answers").over(table) / n_blocks / PART_ANSWERS).alias("n_parts"))
 
 
 def _block_sums(block: int):
@@ -112,16 +122,21 @@ def comoments(cells: DataFrame, block: int = BLOCK) -> DataFrame:
     also paired with itself. ``cells`` is read twice, so pass a stored frame.
     """
     positions = checkpointed(label_positions(cells, block))
-    n_labels = positions.count()
-    placed = join_measured(cells, positions, [TABLE, "label"], rows=n_labels)
+    n_labels, answers = positions.agg(
+        F.count(F.lit(1)), F.sum(F.col("answers") * F.col("n_blocks"))).first()
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism,
+                math.ceil((answers or 0) / TASK_ANSWERS))
+    placed = join_measured(cells, positions.drop("answers"), [TABLE, "label"], rows=n_labels)
     own = F.floor(F.col("position") / block).cast("int")
     partner = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     spread = placed.select(TABLE, "id", "position", (F.col("value") - F.col("shift")).alias("x"),
-                           own.alias("own"), partner.alias("other"))
-    rows = spread.groupBy(
-        TABLE, "id", F.least("own", "other").alias("low"),
-        F.greatest("own", "other").alias("high")).agg(
-            F.collect_list(F.struct("position", "x")).alias("entries"))
+                           own.alias("own"), partner.alias("other"),
+                           F.pmod(F.xxhash64("id"), F.col("n_parts")).alias("part"))
+    dealt = spread.select(
+        TABLE, "id", "part", "position", "x", F.least("own", "other").alias("low"),
+        F.greatest("own", "other").alias("high")).repartition(tasks, TABLE, "low", "high", "part")
+    rows = dealt.groupBy(TABLE, "low", "high", "part", "id").agg(
+        F.collect_list(F.struct("position", "x")).alias("entries"))
     sums = (rows.select(TABLE, "low", "high", "entries").sortWithinPartitions(TABLE, "low", "high")
             .mapInArrow(_block_sums(block), f"{TABLE} string, a int, b int, {_SUMS}")
             .groupBy(TABLE, "a", "b")

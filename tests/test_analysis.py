@@ -70,6 +70,25 @@ def test_a_wide_respondent_is_dealt_to_many_rows(spark):
     assert pairs.where("n = 3").count() == 100 * 99 // 2
 
 
+def test_respondents_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    rows = random_study(3, 60, 9, 4) + [("t3", None, "q1", "2"), ("t3", "p1", None, "2"),
+                                        ("t3", "p1", "q1", "3"), ("t3", "p1", "q1", "3")]
+
+    def found():
+        pairs = comoments.item_correlations(responses(spark, rows), block=4)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        tasks = re.search(r"hashpartitioning\(table_name#\d+, low#\d+, high#\d+, part#\d+L?, "
+                          r"(\d+)\)", plan)
+        return int(tasks[1]), {tuple(r)[:4]: r["r"] for r in pairs.collect()}
+
+    few, expected = found()
+    monkeypatch.setattr(comoments, "TASK_ANSWERS", 10)
+    monkeypatch.setattr(comoments, "PART_ANSWERS", 7)
+    many, pairs = found()
+    assert few == spark.sparkContext.defaultParallelism < many
+    assert pairs == pytest.approx(expected) and len(pairs) == 9 * 8 // 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reliability_equals_direct_computation(spark, data_root, folder):
     path = os.path.join(data_root, folder)
