@@ -18,7 +18,7 @@ from itemwise.session import shared_dir
 _FALLBACK_LIMIT = 10 * 1024 * 1024
 
 
-#: Tasks that share the rows of one key when both sides are shuffled.
+#: Tasks that share the rows of one key when both sides are shuffled; a power of two.
 SALTS = 16
 _SALT = "_salt"
 
@@ -91,12 +91,14 @@ def _salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str) -> D
     """Shuffle join on ``on`` and a salt taken from the row; ``small`` is copied per salt.
 
     Each row of ``big`` meets one copy, so any join type that keeps to ``big`` is unchanged.
+    The salt is never null by its type. Otherwise Spark would filter ``big`` for it down at the scan,
+    and no longer share what ``big`` and ``small`` are both computed from.
     """
     plain = [f.name for f in big.schema.fields
              if f.name not in on and isinstance(f.dataType, T.AtomicType)][:3]
     if not plain:
         return big.join(small, on, how)
-    salted = big.withColumn(_SALT, F.pmod(F.xxhash64(*plain), F.lit(SALTS)))
+    salted = big.withColumn(_SALT, F.xxhash64(*plain).bitwiseAND(SALTS - 1))
     copies = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"),
                                                           F.lit(SALTS - 1).cast("long"))))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)

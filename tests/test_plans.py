@@ -74,6 +74,19 @@ def test_matrix_scans_responses_once(spark, data_root):
     assert len(_scans(text)) == 1
 
 
+@pytest.mark.parametrize("query", [reshaping.response_matrix_mode, reshaping.response_matrix_mean])
+def test_matrix_scans_responses_once_without_a_broadcast(spark, data_root, query):
+    path = os.path.join(data_root, "sf0.001")
+    expected = sorted(map(str, query(spark, path).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matrix = query(spark, path)
+        assert len(_scans(final_plan(matrix))) == 1
+        assert sorted(map(str, matrix.collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_quality_report_scans_responses_twice_at_most(spark, data_root):
     from itemwise.operators.diagnostics import table_quality_report
     from itemwise.sources import TableStore
